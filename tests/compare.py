@@ -46,7 +46,7 @@ def _norm(v):
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return _norm(v.tolist())
     if isinstance(v, dict):
-        return ("map", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+        return ("seq", tuple(_norm(x) for x in v.values()))
     if isinstance(v, pd.Timestamp):
         return ("ts", v.to_pydatetime().replace(tzinfo=None))
     if isinstance(v, datetime.datetime):
