@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankmart.operators import ranking, stats
+from rankmart.operators import graph, ranking, stats
 from rankmart.plans import CURRENT_RELEASE
 from rankmart.sources.tables import read_associations
 
@@ -74,3 +74,21 @@ def score_histogram_by_disease(spark: SparkSession, data_dir: str, release: str
 def explode_score_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested yearly score history as one row per association row and year point."""
     return stats.explode_timeseries(read_associations(spark, data_dir), ["diseaseId", "targetId", "release"])
+
+
+def qualifying_edges(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE) -> DataFrame:
+    """Distinct (disease_id, target_id) pairs of one release that pass the evidence filter,
+    weighted by their largest score (NaN scores left out)."""
+    q = _qualifying(spark, data_dir, release).where(~F.isnan("association_score"))
+    return q.groupBy("disease_id", "target_id").agg(F.max("association_score").alias("weight"))
+
+
+def target_components(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE) -> DataFrame:
+    """Connected components of the qualifying disease-target graph of one release."""
+    edges = _qualifying(spark, data_dir, release).select("disease_id", "target_id")
+    return graph.bipartite_components(edges)
+
+
+def disease_target_pagerank(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE, tol: float = 1e-10) -> DataFrame:
+    """Score-weighted PageRank of diseases and targets over the qualifying graph of one release."""
+    return graph.bipartite_pagerank(qualifying_edges(spark, data_dir, release), tol=tol)
