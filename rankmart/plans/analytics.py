@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankmart.operators import graph, ranking, stats
-from rankmart.plans import CURRENT_RELEASE
+from rankmart.operators import graph, learn, ranking, stats
+from rankmart.plans import CURRENT_RELEASE, PREVIOUS_RELEASE
 from rankmart.sources.tables import read_associations
 
 SCORE_HISTOGRAM_BY_DISEASE_SQL = """
@@ -92,3 +92,26 @@ def target_components(spark: SparkSession, data_dir: str, release: str = CURRENT
 def disease_target_pagerank(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE, tol: float = 1e-10) -> DataFrame:
     """Score-weighted PageRank of diseases and targets over the qualifying graph of one release."""
     return graph.bipartite_pagerank(qualifying_edges(spark, data_dir, release), tol=tol)
+
+
+def predict_missing_associations(
+    spark: SparkSession, data_dir: str, train_release: str = PREVIOUS_RELEASE, target_release: str = CURRENT_RELEASE
+) -> DataFrame:
+    """Scores predicted for disease-target pairs not observed when the model was trained.
+
+    Factors are learned from the pair scores of ``train_release``; every pair that appears in
+    ``target_release`` but was unobserved in training gets a predicted score (baseline offsets
+    plus latent factors), next to the score later observed, so the prediction quality can be
+    measured on held-out data.
+    """
+    train = learn.pair_scores(read_associations(spark, data_dir, train_release))
+    later = learn.pair_scores(read_associations(spark, data_dir, target_release))
+    unseen = later.join(train.select("disease_id", "target_id"), ["disease_id", "target_id"], "left_anti")
+    predicted = learn.predict_unobserved(train, unseen.select("disease_id", "target_id"))
+    return predicted.join(unseen.withColumnRenamed("score", "observed_score"), ["disease_id", "target_id"])
+
+
+def cluster_diseases(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE, k: int = 8) -> DataFrame:
+    """Diseases grouped into ``k`` clusters by the similarity of their target score profiles."""
+    model, diseases, _ = learn.fit_factors(learn.pair_scores(read_associations(spark, data_dir, release)))
+    return learn.cluster_profiles(model, diseases, k)
