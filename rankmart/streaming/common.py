@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 def read_landing(
     spark: SparkSession, source_dir: str, schema: T.StructType, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files landing in ``source_dir`` (matching ``file_glob``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A stream of the Parquet files landing anywhere under ``source_dir`` (matching ``file_glob``),
+    e.g. one sub-folder per release."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source_dir)
