@@ -55,18 +55,18 @@ def parse_answer(answer: Column | str) -> Column:
     ('' if none); notes are the other non-target lines: short lines before the first target and
     every non-target line after it (earlier long lines are superseded and dropped).
     """
-    lines = answer_lines(answer)
-    first = F.array_position(F.transform(lines, is_target_line), True)
+    # Each line is matched once; later steps read the flag.
+    tagged = F.transform(answer_lines(answer), lambda x: F.struct(x.alias("line"), is_target_line(x).alias("hit")))
+    first = F.array_position(F.transform(tagged, lambda e: e["hit"]), True)
 
     def before_first(i: Column) -> Column:
         return (first == 0) | (i < first - 1)
 
-    candidates = F.filter(
-        lines, lambda x, i: before_first(i) & ~is_target_line(x) & (F.length(x) > SUMMARY_MIN_LENGTH)
-    )
+    def other(keep):
+        return F.transform(F.filter(tagged, lambda e, i: ~e["hit"] & keep(e["line"], i)), lambda e: e["line"])
+
+    candidates = other(lambda x, i: before_first(i) & (F.length(x) > SUMMARY_MIN_LENGTH))
     summary = F.coalesce(F.try_element_at(candidates, F.lit(-1)), F.lit(""))
-    notes = F.filter(
-        lines,
-        lambda x, i: ~is_target_line(x) & (~before_first(i) | (F.length(x) <= SUMMARY_MIN_LENGTH)),
-    )
-    return F.struct(summary.alias("summary"), targets(lines).alias("targets"), notes.alias("notes"))
+    notes = other(lambda x, i: ~before_first(i) | (F.length(x) <= SUMMARY_MIN_LENGTH))
+    found = F.transform(F.filter(tagged, lambda e: e["hit"]), lambda e: target_of(e["line"]))
+    return F.struct(summary.alias("summary"), found.alias("targets"), notes.alias("notes"))

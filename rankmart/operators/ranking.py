@@ -102,11 +102,11 @@ def write_mart(mart: DataFrame, path: str) -> None:
     """Replace the mart table at ``path`` in full, clustered by disease then rank.
 
     Range partitioning plus a sort within partitions gives globally ordered part files, so Parquet
-    min/max statistics let lookups of one disease skip most files.
+    min/max statistics let lookups of one disease skip most files. No partition count is fixed,
+    so adaptive execution sizes the files from the data.
     """
-    n = int(mart.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     (
-        mart.repartitionByRange(n, "disease_id", "rank_within_disease")
+        mart.repartitionByRange("disease_id", "rank_within_disease")
         .sortWithinPartitions("disease_id", "rank_within_disease", "target_id")
         .write.mode("overwrite")
         .parquet(path)

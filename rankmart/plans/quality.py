@@ -194,9 +194,60 @@ def association_checks(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     }
 
 
+def association_failure_counts(spark: SparkSession, data_dir: str, as_of: str = RECENCY_AS_OF) -> DataFrame:
+    """Failure counts of the association data tests with three scans of the association table.
+
+    The row-level tests (not null, accepted range, expression) and the per-release tests (at
+    least one, not-null proportion, recency) share one aggregation by release; not constant and
+    unique combination need their own keys. Each count equals the number of rows the
+    corresponding check returns.
+    """
+    a = _assoc(spark, data_dir)
+    score, novelty = F.col("associationScore"), F.col("currentNovelty")
+    per_release = a.groupBy("release").agg(
+        F.count_if(score.isNull()).alias("null_scores"),
+        F.count_if((score < 0) | (score > 1)).alias("out_of_range"),
+        F.count_if(~(F.col("evidenceCount") >= 1)).alias("false_expr"),
+        F.count(novelty).alias("nn"),
+        F.count(F.lit(1)).alias("n"),
+        F.max("landedAt").alias("newest"),
+    )
+    threshold = F.timestamp_add("DAY", F.lit(-400), F.lit(as_of).cast("timestamp_ntz"))
+    proportion = F.col("nn").cast("double") / F.col("n").cast("double")
+    shared = per_release.agg(
+        F.sum("null_scores").alias("check_not_null"),
+        F.sum("out_of_range").alias("check_accepted_range"),
+        F.sum("false_expr").alias("check_expression_is_true"),
+        F.count_if(F.col("nn") == 0).alias("check_at_least_one"),
+        F.count_if((proportion < 0.5) | (proportion > 1.0)).alias("check_not_null_proportion"),
+        F.count_if(F.col("newest") < threshold).alias("check_recency"),
+    )
+    names = [
+        "check_not_null",
+        "check_accepted_range",
+        "check_expression_is_true",
+        "check_at_least_one",
+        "check_not_null_proportion",
+        "check_recency",
+    ]
+    long = shared.select(
+        F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("failures")) for n in names])).alias("c")
+    ).select("c.*")
+    separate = {
+        "check_unique_combination": check_unique_combination(spark, data_dir),
+        "check_not_accepted_values": check_not_accepted_values(spark, data_dir),
+        "check_not_empty_string": check_not_empty_string(spark, data_dir),
+        "check_not_constant": check_not_constant(spark, data_dir),
+    }
+    for name, df in separate.items():
+        long = long.unionByName(df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures"))
+    return long
+
+
 def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One audit row per data test: failures and 'pass' or 'error'."""
-    return checks.check_report(association_checks(spark, data_dir), error_if="!= 0", warn_if="!= 0")
+    """One audit row per data test: failures and 'pass' or 'error' (error_if and warn_if '!= 0')."""
+    counts = association_failure_counts(spark, data_dir)
+    return counts.withColumn("status", F.when(F.col("failures") != 0, "error").otherwise("pass"))
 
 
 def check_relationships_where(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE) -> DataFrame:

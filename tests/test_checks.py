@@ -147,3 +147,12 @@ def test_report_statuses(spark):
     assert report == {"a": (0, "pass"), "b": (2, "error")}
     warned = {r.check_name: r.status for r in checks.check_report({"b": two}, error_if=">5", warn_if=">1").collect()}
     assert warned == {"b": "warn"}
+
+
+def test_fused_report_counts_equal_each_check(spark, odd, sf001):
+    from rankmart.plans import quality
+
+    for d in (odd, sf001):
+        fused = {r.check_name: r.failures for r in quality.check_report(spark, d).collect()}
+        generic = {r.check_name: r.failures for r in checks.check_report(quality.association_checks(spark, d)).collect()}
+        assert fused == generic
