@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankmart.functions.scalar import width_bucket
+from rankmart.operators.ordering import exclusive_running_sum
 
 #: Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -33,6 +34,31 @@ def approx_quantiles_per_group(
     return agg.select(group_col, "n_scores", *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
 
 
+def rank_quantiles_per_group(df: DataFrame, group_col: str, value_col: str, quantiles: dict[str, float]) -> DataFrame:
+    """Exact count and, per quantile q, the member v of the group's non-NULL, non-NaN values whose
+    count of values <= v is closest to q * n (ties to the smaller value).
+
+    Unlike a sketch, this respects ties: when a block of equal values straddles the target rank,
+    the neighbour whose cumulative count is nearer is chosen. Values are reduced to distinct
+    (group, value) counts with map-side combining, cumulative counts come from the range
+    partitioned running sum (a hot group is split across tasks), and the pick per group is a
+    ``min_by`` aggregation.
+    """
+    v = F.col(value_col)
+    clean = df.where(v.isNotNull() & ~F.isnan(v))
+    counts = clean.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    cum = exclusive_running_sum(counts, [group_col], [F.col(value_col).asc()], "_n", "_before").withColumn(
+        "_upto", F.col("_before") + F.col("_n")
+    )
+    totals = counts.groupBy(group_col).agg(F.sum("_n").alias("n_scores"))
+    joined = cum.join(totals, group_col)
+    picks = [
+        F.min_by(F.col(value_col), F.struct(F.abs(F.col("_upto") - F.lit(q) * F.col("n_scores")), F.col(value_col))).alias(name)
+        for name, q in quantiles.items()
+    ]
+    return joined.groupBy(group_col).agg(F.first("n_scores").cast("long").alias("n_scores"), *picks)
+
+
 def histogram_per_group(df: DataFrame, group_col: str, value_col: str, lo: float, hi: float, buckets: int) -> DataFrame:
     """Rows per (group, equal-width bucket) with underflow 0 and overflow buckets + 1; NULLs left out."""
     b = width_bucket(value_col, lo, hi, buckets)

@@ -50,9 +50,13 @@ def approx_distinct_targets_per_disease(spark: SparkSession, data_dir: str, rele
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE) -> DataFrame:
-    """Approximate median and 90th percentile of scores per disease in one release."""
+    """Median and 90th percentile of scores per disease in one release.
+
+    Picked by exact cumulative counts (well within the allowed rank error), since a sketch can
+    land on a block of tied scores whose count overshoots the target rank.
+    """
     a = _current(spark, data_dir, release).select(F.col("diseaseId").alias("disease_id"), "associationScore")
-    return stats.approx_quantiles_per_group(a, "disease_id", "associationScore", {"p50": 0.5, "p90": 0.9})
+    return stats.rank_quantiles_per_group(a, "disease_id", "associationScore", {"p50": 0.5, "p90": 0.9})
 
 
 def frequent_targets(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE, top: int = 100) -> DataFrame:
