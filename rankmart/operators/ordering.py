@@ -4,7 +4,8 @@ A window with a partition key puts each key's rows in one task, and a window wit
 whole table there. When one key may hold a large share of all rows, the helpers here instead
 range-partition on (group, order): Spark's range partitioner splits a hot group across many tasks
 while keeping equal sort keys together. Each task computes local running totals, and a small table
-of per-(task, group) totals -- at most (tasks + groups) rows -- supplies the offsets.
+of per-(task, group) totals -- at most (tasks + groups) rows -- supplies the offsets. The
+range-partitioned rows are checkpointed, so the partition each row belongs to is fixed once.
 """
 
 from __future__ import annotations
@@ -33,8 +34,13 @@ def exclusive_running_sum(
     aggregate ties away first. Work is spread by range partitioning, so a hot group is split.
     """
     n = num_partitions or _partitions(df)
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order).withColumn(
-        "_part", F.spark_partition_id()
+    # The range bounds are sampled from the input, whose row order after a shuffle may vary, so
+    # the partition assignment is materialised once (a reliable checkpoint in the session's
+    # checkpoint folder) and both the local sums and the totals read that same assignment.
+    ranged = (
+        df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     before = Window.partitionBy("_part", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(before), F.lit(0)))
