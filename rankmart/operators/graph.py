@@ -85,52 +85,66 @@ def bipartite_pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tol: float = 1e-10,
-    steps_per_round: int = 10,
+    sweeps_per_round: int = 5,
 ) -> DataFrame:
     """Weighted PageRank of an undirected bipartite graph: the stationary p with sum 1 of
     p(v) = (1 - d) / N + d * sum_u p(u) w(u, v) / W(u), W(u) the total weight at u.
 
-    Power iteration from the weighted-degree distribution until the L1 change of an iteration
-    is below ``tol``; ``steps_per_round`` steps are planned together between writes. Every node has an edge, so no mass is lost. Output
-    ``(node_kind, node_id, pagerank)``.
+    Every neighbour of a disease is a target and vice versa, so each sweep updates the targets
+    from the diseases and then the diseases from the fresh targets (Gauss-Seidel): the same
+    fixed point, reached in about half the edge passes of updating both sides from the previous
+    step. Iteration starts from the weighted-degree distribution and stops when a sweep's L1
+    change is below ``tol``; ``sweeps_per_round`` sweeps are planned together between writes.
+    Every node has an edge, so no mass is lost. Output ``(node_kind, node_id, pagerank)``.
     """
     spark = edges.sparkSession
     root = work_path(spark, "pagerank")
-    directed = _directed(edges.select(left, right, weight), left, right, [F.col(weight).alias("w")])
-    out_weight = directed.groupBy("src_kind", "src").agg(F.sum("w").alias("wsum"))
+    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r"), F.col(weight).alias("w"))
+    wl = e.groupBy("l").agg(F.sum("w").alias("wl"))
+    wr = e.groupBy("r").agg(F.sum("w").alias("wr"))
+    # Transition weights in both directions, computed once.
     trans = _persist(
         spark,
-        directed.join(out_weight, ["src_kind", "src"]).select("src_kind", "src", "dst_kind", "dst", (F.col("w") / F.col("wsum")).alias("t")),
+        e.join(wl, "l").join(wr, "r").select("l", "r", (F.col("w") / F.col("wl")).alias("l2r"), (F.col("w") / F.col("wr")).alias("r2l")),
         root,
         "edges",
     )
-    nodes = _persist(spark, out_weight.select(F.col("src_kind").alias("kind"), F.col("src").alias("id"), "wsum"), root, "nodes")
-    sizes = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum("wsum").alias("total")).first()
+    sides = _persist(
+        spark,
+        wl.select(F.lit("disease").alias("kind"), F.col("l").alias("id"), F.col("wl").alias("wsum")).unionByName(
+            wr.select(F.lit("target").alias("kind"), F.col("r").alias("id"), F.col("wr").alias("wsum"))
+        ),
+        root,
+        "nodes",
+    )
+    sizes = sides.agg(F.count(F.lit(1)).alias("n"), F.sum("wsum").alias("total")).first()
     n, total = sizes["n"], sizes["total"]
     base = (1.0 - damping) / n
-    ranks = _persist(spark, nodes.select("kind", "id", (F.col("wsum") / F.lit(total)).alias("p")), root, "p0")
+    ranks = _persist(spark, sides.select("kind", "id", (F.col("wsum") / F.lit(total)).alias("p")), root, "p0")
 
-    def step(current: DataFrame) -> DataFrame:
-        src = _maybe_broadcast(current.select(F.col("kind").alias("src_kind"), F.col("id").alias("src"), "p"), n)
-        flow = trans.join(src, ["src_kind", "src"]).groupBy(F.col("dst_kind").alias("kind"), F.col("dst").alias("id")).agg(
-            F.sum(F.col("p") * F.col("t")).alias("s")
-        )
-        # Every node has an edge, so every node receives flow: no join back to the node list.
-        return flow.select("kind", "id", (F.lit(base) + F.lit(damping) * F.col("s")).alias("p"))
+    def spread(values: DataFrame, src: str, dst: str, share: str) -> DataFrame:
+        vec = _maybe_broadcast(values.select(F.col("id").alias(src), "p"), n)
+        flow = trans.join(vec, src).groupBy(dst).agg(F.sum(F.col("p") * F.col(share)).alias("s"))
+        return flow.select(F.col(dst).alias("id"), (F.lit(base) + F.lit(damping) * F.col("s")).alias("p"))
+
+    def sweep(pl: DataFrame) -> tuple[DataFrame, DataFrame]:
+        pr = spread(pl, "l", "r", "l2r")
+        return spread(pr, "r", "l", "r2l"), pr
 
     round_no = 0
     while True:
         round_no += 1
-        previous, current = None, ranks
-        for _ in range(steps_per_round):
-            previous, current = current, step(current)
-        # The last step's input is a shared subtree, so its exchanges are reused for the change.
-        change = current.join(previous.withColumnRenamed("p", "p_prev"), ["kind", "id"]).select(
-            "kind", "id", "p", F.abs(F.col("p") - F.col("p_prev")).alias("d")
-        )
-        written = _persist(spark, change, root, f"p{round_no}")
+        pl = ranks.where(F.col("kind") == "disease").select("id", "p")
+        pr = ranks.where(F.col("kind") == "target").select("id", "p")
+        for _ in range(sweeps_per_round):
+            prev_l, prev_r = pl, pr
+            pl, pr = sweep(pl)
+        # The last sweep's inputs are shared subtrees, so their exchanges are reused for the change.
+        dl = pl.join(prev_l.withColumnRenamed("p", "q"), "id").select(F.lit("disease").alias("kind"), "id", "p", F.abs(F.col("p") - F.col("q")).alias("d"))
+        dr = pr.join(prev_r.withColumnRenamed("p", "q"), "id").select(F.lit("target").alias("kind"), "id", "p", F.abs(F.col("p") - F.col("q")).alias("d"))
+        written = _persist(spark, dl.unionByName(dr), root, f"p{round_no}")
         delta = written.agg(F.sum("d")).first()[0] or 0.0
-        log.info("pagerank round %d (%d steps): L1 change %.3g", round_no, steps_per_round, delta)
+        log.info("pagerank round %d (%d sweeps): L1 change %.3g", round_no, sweeps_per_round, delta)
         ranks = written.select("kind", "id", "p")
         if delta < tol:
             break

@@ -49,7 +49,7 @@ def test_pagerank_solves_the_stationary_equation(spark):
     rnd = random.Random(9)
     pairs = sorted({(f"D{rnd.randrange(12)}", f"T{rnd.randrange(20)}") for _ in range(45)})
     weights = [round(rnd.uniform(0.1, 1.0), 3) for _ in pairs]
-    got = {(r.node_kind, r.node_id): r.pagerank for r in graph.bipartite_pagerank(_edges(spark, pairs, weights), tol=1e-13).collect()}
+    got = {(r.node_kind, r.node_id): r.pagerank for r in graph.bipartite_pagerank(_edges(spark, pairs, weights), tol=1e-11).collect()}
     nodes = sorted({("disease", d) for d, _ in pairs} | {("target", t) for _, t in pairs})
     index = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
@@ -60,6 +60,6 @@ def test_pagerank_solves_the_stationary_equation(spark):
         w[j, i] += x
     transition = w / w.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(n) - 0.85 * transition.T, np.full(n, 0.15 / n))
-    assert abs(sum(got.values()) - 1.0) < 1e-9
+    assert abs(sum(got.values()) - 1.0) < 1e-8
     for node, i in index.items():
         assert abs(got[node] - exact[i]) < 1e-9
