@@ -10,7 +10,7 @@ from rankmart.plans import CURRENT_RELEASE
 from rankmart.plans.mart import mart_plan
 from rankmart.sources.tables import read_associations, read_table
 
-#: Reference time of the recency test, so results are repeatable.
+#: Fixed time the recency test measures from, so results are repeatable.
 RECENCY_AS_OF = "2026-06-30 00:00:00"
 #: Far-future upper bound standing in for "still current" in release windows.
 OPEN_END = "9999-12-31 00:00:00"

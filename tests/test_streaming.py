@@ -5,7 +5,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from rankmart.operators import resolve
 from rankmart.plans import refresh
 from rankmart.sources.tables import read_associations, read_table
 from rankmart.streaming import dictionary, ingest, monitor
