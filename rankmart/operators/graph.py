@@ -1,10 +1,11 @@
 """Iterative algorithms on the bipartite disease-target graph, run as Spark joins and
 aggregations.
 
-Nodes of both kinds live in one table keyed by (kind, id), and every undirected edge appears
-once per direction, so each iteration is a single join of the edges with the current node
-values plus one map-side combined aggregation per destination node (a hub with a large share of
-all edges is reduced per task before the shuffle). The node table is broadcast into the join
+Nodes of both kinds live in one table keyed by (kind, id). Every neighbour of a disease is a
+target and vice versa, so an iteration updates the targets from the diseases and then the
+diseases from the fresh targets; each half is a join of the edges with the current node values
+plus one map-side combined aggregation per destination node (a hub with a large share of all
+edges is reduced per task before the shuffle). The node table is broadcast into the join
 only when its checked size is under a bound; otherwise the join shuffles. Node values are
 written under the session's checkpoint folder every iteration and read back, which cuts the
 lineage and lets a lost executor recompute only the current step.
@@ -31,13 +32,6 @@ def _persist(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFr
     return spark.read.parquet(path)
 
 
-def _directed(edges: DataFrame, left: str, right: str, extra: list[str]) -> DataFrame:
-    """Both directions of each (left, right) edge as (src_kind, src, dst_kind, dst, *extra)."""
-    fwd = edges.select(F.lit("disease").alias("src_kind"), F.col(left).alias("src"), F.lit("target").alias("dst_kind"), F.col(right).alias("dst"), *extra)
-    back = edges.select(F.lit("target").alias("src_kind"), F.col(right).alias("src"), F.lit("disease").alias("dst_kind"), F.col(left).alias("dst"), *extra)
-    return fwd.unionByName(back)
-
-
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_NODES else df
 
@@ -47,24 +41,42 @@ def bipartite_components(edges: DataFrame, left: str = "disease_id", right: str
 
     Output ``(node_kind, node_id, component_id, component_size)`` with kind 'disease' for the
     left side and 'target' for the right; component_id is the smallest node ID (code-point
-    order) in the component. Min-label propagation runs until no label changes.
+    order) in the component. Min-label propagation runs until no label changes; each step
+    updates the targets from the diseases and then the diseases from the fresh targets, so a
+    label crosses two edges per step.
     """
     spark = edges.sparkSession
     root = work_path(spark, "components")
-    e = _persist(spark, _directed(edges.select(left, right).distinct(), left, right, []), root, "edges")
+    e = _persist(spark, edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct(), root, "edges")
     labels = _persist(
-        spark, e.select(F.col("src_kind").alias("kind"), F.col("src").alias("id")).distinct().withColumn("label", F.col("id")), root, "n0"
+        spark,
+        e.select(F.lit("disease").alias("kind"), F.col("l").alias("id")).distinct().unionByName(
+            e.select(F.lit("target").alias("kind"), F.col("r").alias("id")).distinct()
+        ).withColumn("label", F.col("id")),
+        root,
+        "n0",
     )
     n = labels.count()
+
+    def relabel(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+        best = incoming.groupBy(key).agg(F.min("label").alias("m"))
+        return current.join(best, current["id"] == best[key], "left").select(
+            "id",
+            F.least("label", F.coalesce("m", "label")).alias("label"),
+            F.coalesce(F.col("m") < F.col("label"), F.lit(False)).alias("changed"),
+        )
+
     step = 0
     while True:
         step += 1
-        src = _maybe_broadcast(labels.select(F.col("kind").alias("src_kind"), F.col("id").alias("src"), "label"), n)
-        best = e.join(src, ["src_kind", "src"]).groupBy(F.col("dst_kind").alias("kind"), F.col("dst").alias("id")).agg(
-            F.min("label").alias("m")
-        )
-        new = labels.join(best, ["kind", "id"], "left").select(
-            "kind", "id", F.least("label", F.coalesce("m", "label")).alias("label"), F.coalesce(F.col("m") < F.col("label"), F.lit(False)).alias("changed")
+        ll = labels.where(F.col("kind") == "disease").select("id", "label")
+        rl = labels.where(F.col("kind") == "target").select("id", "label")
+        from_l = e.join(_maybe_broadcast(ll.select(F.col("id").alias("l"), "label"), n), "l").select("r", "label")
+        new_r = relabel(rl, from_l, "r")
+        from_r = e.join(_maybe_broadcast(new_r.select(F.col("id").alias("r"), "label"), n), "r").select("l", "label")
+        new_l = relabel(ll, from_r, "l")
+        new = new_l.select(F.lit("disease").alias("kind"), "id", "label", "changed").unionByName(
+            new_r.select(F.lit("target").alias("kind"), "id", "label", "changed")
         )
         new = _persist(spark, new, root, f"n{step}")
         changed = new.where("changed").count()
