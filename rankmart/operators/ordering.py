@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankmart.session import checkpoint_root
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -34,6 +36,7 @@ def exclusive_running_sum(
     aggregate ties away first. Work is spread by range partitioning, so a hot group is split.
     """
     n = num_partitions or _partitions(df)
+    checkpoint_root(df.sparkSession)
     # The range bounds are sampled from the input, whose row order after a shuffle may vary, so
     # the partition assignment is materialised once (a reliable checkpoint in the session's
     # checkpoint folder) and both the local sums and the totals read that same assignment.

@@ -33,12 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when neither is
     set, as in a local test session, a fresh local folder is created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="rankmart-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint() needs the context's folder; use the one named above.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
