@@ -6,7 +6,7 @@ are parsed where they are read, with no shuffle, and line order is kept by const
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankmart.functions.scalar import strip_unicode
@@ -48,25 +48,31 @@ def targets(lines: Column) -> Column:
     return F.transform(F.filter(lines, is_target_line), target_of)
 
 
-def parse_answer(answer: Column | str) -> Column:
-    """struct<summary, targets, notes> of one answer.
+def parse_answers(df: DataFrame, answer: str, out: str = "parsed") -> DataFrame:
+    """Add ``out`` = struct<summary, targets, notes> parsed from the text column ``answer``.
 
     summary is the last non-target line longer than 20 characters before the first target line
     ('' if none); notes are the other non-target lines: short lines before the first target and
     every non-target line after it (earlier long lines are superseded and dropped).
+
+    Each line is matched once, and the tagged lines and the first target position are columns of
+    their own, so the per-line filters read them instead of recomputing them for every line.
     """
-    # Each line is matched once; later steps read the flag.
-    tagged = F.transform(answer_lines(answer), lambda x: F.struct(x.alias("line"), is_target_line(x).alias("hit")))
-    first = F.array_position(F.transform(tagged, lambda e: e["hit"]), True)
+    tagged = df.withColumn(
+        "_tagged", F.transform(answer_lines(answer), lambda x: F.struct(x.alias("line"), is_target_line(x).alias("hit")))
+    )
+    tagged = tagged.withColumn("_first", F.array_position(F.transform("_tagged", lambda e: e["hit"]), True))
+    first = F.col("_first")
 
     def before_first(i: Column) -> Column:
         return (first == 0) | (i < first - 1)
 
     def other(keep):
-        return F.transform(F.filter(tagged, lambda e, i: ~e["hit"] & keep(e["line"], i)), lambda e: e["line"])
+        return F.transform(F.filter("_tagged", lambda e, i: ~e["hit"] & keep(e["line"], i)), lambda e: e["line"])
 
     candidates = other(lambda x, i: before_first(i) & (F.length(x) > SUMMARY_MIN_LENGTH))
     summary = F.coalesce(F.try_element_at(candidates, F.lit(-1)), F.lit(""))
     notes = other(lambda x, i: ~before_first(i) | (F.length(x) <= SUMMARY_MIN_LENGTH))
-    found = F.transform(F.filter(tagged, lambda e: e["hit"]), lambda e: target_of(e["line"]))
-    return F.struct(summary.alias("summary"), found.alias("targets"), notes.alias("notes"))
+    found = F.transform(F.filter("_tagged", lambda e: e["hit"]), lambda e: target_of(e["line"]))
+    parsed = F.struct(summary.alias("summary"), found.alias("targets"), notes.alias("notes"))
+    return tagged.withColumn(out, parsed).drop("_tagged", "_first")

@@ -6,17 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmart.functions.answers import answer_lines, parse_answer, targets
+from rankmart.functions.answers import answer_lines, parse_answers, targets
 from rankmart.plans.mart import mart_plan
 from rankmart.sources.tables import read_table
 
 
 def parse_agent_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per answer: summary line, numbered targets and remaining notes."""
-    answers = read_table(spark, data_dir, "agent_answers")
-    return answers.select("answer_id", parse_answer("answer").alias("p")).select(
-        "answer_id", "p.summary", "p.targets", "p.notes"
-    )
+    answers = read_table(spark, data_dir, "agent_answers").select("answer_id", "answer")
+    return parse_answers(answers, "answer", "p").select("answer_id", "p.summary", "p.targets", "p.notes")
 
 
 def answer_targets(answers: DataFrame, keep: list[str] | None = None) -> DataFrame:
