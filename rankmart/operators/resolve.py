@@ -83,7 +83,9 @@ def gene_entries(final: DataFrame) -> DataFrame:
     A 200 with a JSON object body gives one row per key (a JSON null entry gives ''); IDs absent
     from the body get none. A non-200, or a NULL or non-object body, gives '' to every requested ID.
     """
-    parsed = F.from_json(F.col("body"), GENE_BODY_TYPE)
+    # Parse each body once, in its own projection, before the entries are derived from it.
+    final = final.withColumn("_parsed", F.from_json(F.col("body"), GENE_BODY_TYPE))
+    parsed = F.col("_parsed")
     decoded = F.transform(
         F.map_entries(parsed), lambda e: F.struct(e["key"].alias("id"), _gene_name(e["key"], e["value"]).alias("name"), F.lit(0).alias("pos"))
     )
@@ -102,10 +104,17 @@ def disease_entries(final: DataFrame) -> DataFrame:
     returned get ''; unrequested returned IDs are kept. ``pos`` is the item's place, so a later
     duplicate of an ID wins. A non-200 gives '' to every requested ID.
     """
-    items = F.filter(
-        F.coalesce(F.from_json(F.col("body"), DISEASE_BODY_TYPE)["data"]["diseases"], F.array().cast("array<struct<id:string,name:string>>")),
-        lambda x: x.isNotNull() & x["id"].isNotNull(),
+    # Parse each body once, in its own projection, before the entries are derived from it.
+    final = final.withColumn(
+        "_items",
+        F.filter(
+            F.coalesce(
+                F.from_json(F.col("body"), DISEASE_BODY_TYPE)["data"]["diseases"], F.array().cast("array<struct<id:string,name:string>>")
+            ),
+            lambda x: x.isNotNull() & x["id"].isNotNull(),
+        ),
     )
+    items = F.col("_items")
     returned = F.transform(items, lambda x, i: F.struct(x["id"].alias("id"), F.coalesce(x["name"], F.lit("")).alias("name"), i.alias("pos")))
     requested = F.coalesce(F.col("requested_ids"), F.array().cast("array<string>"))
     missing = F.transform(
