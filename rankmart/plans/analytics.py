@@ -24,6 +24,23 @@ select diseaseId, targetId, release, cast(t.pos as integer) as pos, t.p.year as
 from associations,
      unnest(list_transform(timeseries, lambda x, i: {'pos': i, 'p': x})) as u(t)
 """
+TARGET_COMPONENTS_SQL = """
+with recursive e as (
+    select distinct diseaseId as d, targetId as t from associations
+    where release = '26.03' and associationScore > 0.1 and evidenceCount > 2
+), nodes as (
+    select 'disease' as kind, d as id from e union select 'target', t from e
+), adj as (
+    select 'disease' as k1, d as i1, 'target' as k2, t as i2 from e
+    union all select 'target', t, 'disease', d from e
+), reach(kind, id, rkind, rid) as (
+    select kind, id, kind, id from nodes
+    union
+    select r.kind, r.id, a.k2, a.i2 from reach r join adj a on r.rkind = a.k1 and r.rid = a.i1
+)
+select kind as node_kind, id as node_id, min(rid) as component_id, count(*) as component_size
+from reach group by kind, id
+"""
 FREQUENT_TARGETS_SQL = """
 with c as (
     select targetId as target_id, count(distinct diseaseId) as n_diseases from associations
