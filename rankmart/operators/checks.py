@@ -150,8 +150,8 @@ def _group_counts(df: DataFrame, group_by: Sequence[str], suffix: str) -> DataFr
 def _compare_counts(a: DataFrame, b: DataFrame, group_by: Sequence[str]) -> DataFrame:
     ca, cb = _group_counts(a, group_by, "a"), _group_counts(b, group_by, "b")
     if not group_by:
-        # Two one-row aggregates, matched on a constant key.
-        return ca.withColumn("_one", F.lit(1)).join(cb.withColumn("_one", F.lit(1)), "_one", "full").drop("_one")
+        # Two one-row aggregates: the second comes in as a scalar subquery, not a join.
+        return ca.withColumn("count_b", cb.select("count_b").scalar())
     cond = [ca[f"{g}_a"] == cb[f"{g}_b"] for g in group_by]
     return ca.join(cb, cond, "full")
 

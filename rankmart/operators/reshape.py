@@ -153,10 +153,11 @@ def attach_scalar(df: DataFrame, query: DataFrame, name: str, default=None) -> D
     """Put the first cell of ``query`` on every row of ``df``; ``default`` when it has no rows.
 
     A NULL cell stays NULL. ``query`` should be ordered when more than one row may qualify. The
-    scalar side is at most one row (``limit(1)``), so broadcasting it is safe at any scale.
+    value is a scalar subquery (evaluated once, then a constant of the projection), so no join
+    is planned. The subquery returns a (present, value) pair so an empty query and a NULL cell
+    can be told apart.
     """
-    first = query.select(F.col(query.columns[0]).alias("_scalar")).limit(1)
-    one = first.select("_scalar", F.lit(True).alias("_present"), F.lit(1).alias("_k"))
-    joined = df.withColumn("_k", F.lit(1)).join(F.broadcast(one), "_k", "left")
-    value = F.when(F.col("_present"), F.col("_scalar")).otherwise(F.lit(default))
-    return joined.withColumn(name, value.cast(query.schema[0].dataType)).drop("_k", "_scalar", "_present")
+    first = query.select(F.struct(F.lit(True).alias("present"), F.col(query.columns[0]).alias("value")).alias("s")).limit(1)
+    cell = first.scalar()
+    value = F.when(cell.isNull(), F.lit(default)).otherwise(cell["value"])
+    return df.withColumn(name, value.cast(query.schema[0].dataType))
