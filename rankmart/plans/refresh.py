@@ -34,6 +34,52 @@ select g.kind, g.run_id, g.batch_no, g.attempts, g.rate_limited, f.status as fin
 from g join f on g.kind = f.kind and g.run_id = f.run_id and g.batch_no = f.batch_no and f.rn = 1
 """
 
+#: DuckDB statement of the decoded disease dictionary (last attempt per batch, latest response per ID).
+DECODED_DISEASE_NAMES_SQL = """
+with f as (
+    select * from (
+        select *, row_number() over (partition by run_id, batch_no order by attempt desc, response_id desc) as rn
+        from disease_responses) where rn = 1
+), p as (
+    select f.*, case when status = 200 and json_valid(body) then json_extract(body, '$.data.diseases') end as ds from f
+), idx as (
+    select p.response_id, p.fetched_at, p.requested_ids, p.status, p.ds, unnest(range(cast(coalesce(json_array_length(p.ds), 0) as bigint))) as pos from p
+), items as (
+    select response_id, fetched_at, pos, json_extract(ds, '$[' || pos || ']') as item from idx
+), returned as (
+    select response_id, fetched_at, pos, item ->> 'id' as id, coalesce(item ->> 'name', '') as name
+    from items where json_type(item) = 'OBJECT' and item ->> 'id' is not null
+), requested as (
+    select response_id, fetched_at, status, unnest(requested_ids) as id from p
+), missing as (
+    select q.response_id, q.fetched_at, -1 as pos, q.id, '' as name from requested q
+    where q.status <> 200 or not exists (select 1 from returned r where r.response_id = q.response_id and r.id = q.id)
+), entries as (
+    select response_id, fetched_at, pos, id, name from returned
+    union all select response_id, fetched_at, pos, id, name from missing
+)
+select id as disease_id, name as disease_name from (
+    select *, row_number() over (partition by id order by fetched_at desc, response_id desc, pos desc) as k from entries
+) where k = 1
+"""
+REFRESH_DISEASE_NAMES_SQL = DECODED_DISEASE_NAMES_SQL
+DISEASE_COVERAGE_SQL = """
+with decoded as (""" + DECODED_DISEASE_NAMES_SQL + """),
+ids as (
+    select distinct diseaseId as disease_id from associations
+    where release = '26.03' and associationScore > 0.1 and evidenceCount > 2
+)
+select cast(count(*) filter (where d.disease_name is not null and d.disease_name <> '') as bigint) as found,
+       cast(count(*) as bigint) as total
+from ids left join decoded d on ids.disease_id = d.disease_id
+"""
+CHECK_CARDINALITY_EQUALITY_SQL = """
+with decoded as (""" + DECODED_DISEASE_NAMES_SQL + """),
+a as (select disease_id as value, count(*) as num_rows from disease_names group by 1),
+b as (select disease_id as value, count(*) as num_rows from decoded group by 1)
+(select * from a except select * from b) union all (select * from b except select * from a)
+"""
+
 BATCH_IDS_SQL = """
 with kept as (
     select diseaseId as disease_id, targetId as target_id, associationScore as s from associations
