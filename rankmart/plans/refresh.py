@@ -34,6 +34,53 @@ select g.kind, g.run_id, g.batch_no, g.attempts, g.rate_limited, f.status as fin
 from g join f on g.kind = f.kind and g.run_id = f.run_id and g.batch_no = f.batch_no and f.rn = 1
 """
 
+#: DuckDB statement of the decoded gene dictionary (last attempt per batch, latest response per ID).
+#: The strip class lists the characters Python counts as whitespace.
+DECODED_GENE_SYMBOLS_SQL = r"""
+with f as (
+    select * from (
+        select *, row_number() over (partition by run_id, batch_no order by attempt desc, response_id desc) as rn
+        from gene_responses) where rn = 1
+), p as (
+    select f.*, coalesce(status = 200 and case when json_valid(body) then json_type(body) = 'OBJECT' end, false) as is_obj from f
+), pairs as (
+    select p.response_id, p.fetched_at, e.key as id, e.value as v from p, json_each(case when p.is_obj then p.body else '{}' end) as e where p.is_obj
+), decoded as (
+    select response_id, fetched_at, id,
+           case when json_type(v) = 'NULL' then ''
+                else coalesce(
+                    nullif(regexp_replace(split_part(coalesce(v ->> 'display_name', ''), ' [', 1), '^[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+|[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g'), ''),
+                    nullif(coalesce(v ->> 'external_name', ''), ''),
+                    id) end as name
+    from pairs
+), blank as (
+    select response_id, fetched_at, unnest(requested_ids) as id, '' as name from p where not is_obj
+), entries as (select * from decoded union all select * from blank)
+select id as ensembl_id, name as gene_symbol from (
+    select *, row_number() over (partition by id order by fetched_at desc, response_id desc) as k from entries
+) where k = 1
+"""
+REFRESH_GENE_SYMBOLS_SQL = DECODED_GENE_SYMBOLS_SQL
+GENE_COVERAGE_SQL = """
+with decoded as (""" + DECODED_GENE_SYMBOLS_SQL + """),
+ranked as (
+    select targetId as target_id,
+           rank() over (partition by diseaseId order by associationScore desc) as r
+    from associations where release = '26.03' and associationScore > 0.1 and evidenceCount > 2
+), ids as (select distinct target_id from ranked where r <= 20)
+select cast(count(*) filter (where d.gene_symbol <> '' and not starts_with(d.gene_symbol, 'ENSG')) as bigint) as found,
+       cast(count(*) as bigint) as total
+from ids left join decoded d on ids.target_id = d.ensembl_id
+"""
+CHECK_EQUALITY_SQL = """
+with decoded as (""" + DECODED_GENE_SYMBOLS_SQL + """),
+a as (select ensembl_id, gene_symbol from gene_symbols),
+b as (select ensembl_id, gene_symbol from decoded)
+(select 'a_minus_b' as which_diff, * from (select * from a except select * from b))
+union all
+(select 'b_minus_a', * from (select * from b except select * from a))
+"""
+
 #: DuckDB statement of the decoded disease dictionary (last attempt per batch, latest response per ID).
 DECODED_DISEASE_NAMES_SQL = """
 with f as (
