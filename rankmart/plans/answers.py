@@ -7,10 +7,73 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.functions.answers import answer_lines, parse_answers, targets
+from rankmart.plans.lookups import MART_CTE_SQL
 from rankmart.plans.mart import mart_plan
 from rankmart.sources.tables import read_table
 
 
+#: DuckDB statements of the answer queries. DuckDB's regular expressions are ASCII by default,
+#: so the Unicode classes are spelled out: digits are \p{Nd}, word characters [\p{L}\p{N}_], and
+#: whitespace the characters Python counts as whitespace.
+ANSWER_LINES_SQL = r"""
+lines as (
+    select answer_id, disease_id,
+           list_filter(
+               list_transform(string_split(coalesce(answer, ''), chr(10)), lambda x: regexp_replace(x, '^[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+|[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g')),
+               lambda x: x <> '') as lines
+    from agent_answers
+), tagged as (
+    select answer_id, disease_id, lines, list_transform(lines, lambda x: regexp_matches(x, '^\p{Nd}+[.)][\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+([\p{L}\p{N}_]+)[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]*\(?(ENSG\p{Nd}+)?\)?.*?(\p{Nd}+\.\p{Nd}+)')) as hits from lines
+)"""
+PARSE_AGENT_ANSWERS_SQL = r"""with 
+lines as (
+    select answer_id, disease_id,
+           list_filter(
+               list_transform(string_split(coalesce(answer, ''), chr(10)), lambda x: regexp_replace(x, '^[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+|[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g')),
+               lambda x: x <> '') as lines
+    from agent_answers
+), tagged as (
+    select answer_id, disease_id, lines, list_transform(lines, lambda x: regexp_matches(x, '^\p{Nd}+[.)][\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+([\p{L}\p{N}_]+)[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]*\(?(ENSG\p{Nd}+)?\)?.*?(\p{Nd}+\.\p{Nd}+)')) as hits from lines
+), f as (
+    select *, coalesce(list_position(hits, true), 0) as first from tagged
+)
+select answer_id,
+       coalesce(list_filter(lines, lambda x, i: not hits[i] and (first = 0 or i < first) and length(x) > 20)[-1], '') as summary,
+       list_transform(list_filter(lines, lambda x, i: hits[i]),
+                      lambda x: {'gene': regexp_extract(x, '^\p{Nd}+[.)][\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+([\p{L}\p{N}_]+)[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]*\(?(ENSG\p{Nd}+)?\)?.*?(\p{Nd}+\.\p{Nd}+)', 1), 'ensembl_id': regexp_extract(x, '^\p{Nd}+[.)][\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+([\p{L}\p{N}_]+)[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]*\(?(ENSG\p{Nd}+)?\)?.*?(\p{Nd}+\.\p{Nd}+)', 2),
+                                 'score': try_cast(regexp_extract(x, '^\p{Nd}+[.)][\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+([\p{L}\p{N}_]+)[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]*\(?(ENSG\p{Nd}+)?\)?.*?(\p{Nd}+\.\p{Nd}+)', 3) as double)}) as targets,
+       list_filter(lines, lambda x, i: not hits[i] and (not (first = 0 or i < first) or length(x) <= 20)) as notes
+from f
+"""
+EXTRACT_ANSWER_TARGETS_SQL = "with " + ANSWER_LINES_SQL + r""", targets as (
+    select answer_id, disease_id, list_filter(lines, lambda x, i: hits[i]) as tl from tagged
+), u as (
+    select answer_id, disease_id, generate_subscripts(tl, 1) as pos, unnest(tl) as line from targets
+)
+select answer_id, cast(pos as integer) as target_pos, regexp_extract(line, '^\p{Nd}+[.)][\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+([\p{L}\p{N}_]+)[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]*\(?(ENSG\p{Nd}+)?\)?.*?(\p{Nd}+\.\p{Nd}+)', 1) as gene,
+       regexp_extract(line, '^\p{Nd}+[.)][\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+([\p{L}\p{N}_]+)[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]*\(?(ENSG\p{Nd}+)?\)?.*?(\p{Nd}+\.\p{Nd}+)', 2) as ensembl_id, try_cast(regexp_extract(line, '^\p{Nd}+[.)][\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+([\p{L}\p{N}_]+)[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]*\(?(ENSG\p{Nd}+)?\)?.*?(\p{Nd}+\.\p{Nd}+)', 3) as double) as score
+from u
+"""
+ANSWER_HALLUCINATION_AUDIT_SQL = MART_CTE_SQL + ", " + ANSWER_LINES_SQL + r""", targets as (
+    select answer_id, disease_id, list_filter(lines, lambda x, i: hits[i]) as tl from tagged
+), u as (
+    select answer_id, disease_id, generate_subscripts(tl, 1) as pos, unnest(tl) as line from targets
+), m as (
+    select answer_id, disease_id, cast(pos as integer) as target_pos, regexp_extract(line, '^\p{Nd}+[.)][\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+([\p{L}\p{N}_]+)[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]*\(?(ENSG\p{Nd}+)?\)?.*?(\p{Nd}+\.\p{Nd}+)', 1) as gene,
+           regexp_extract(line, '^\p{Nd}+[.)][\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]+([\p{L}\p{N}_]+)[\t\n\x0b\x0c\r\x1c-\x1f\x{85}\p{Z}]*\(?(ENSG\p{Nd}+)?\)?.*?(\p{Nd}+\.\p{Nd}+)', 2) as ensembl_id from u
+), keys as (
+    select disease_id, 'id:' || target_id as k, min(rank_within_disease) as r from mart group by 1, 2
+    union all
+    select disease_id, 'sym:' || gene_symbol, min(rank_within_disease) from mart group by 1, 2
+)
+select m.answer_id, m.target_pos, m.gene, m.ensembl_id,
+       case when m.disease_id is null then null else k.r is not null end as in_mart, k.r as mart_rank
+from m left join keys k
+  on k.disease_id = m.disease_id
+ and k.k = case when m.ensembl_id <> '' then 'id:' || m.ensembl_id else 'sym:' || m.gene end
+"""
+
+
 def parse_agent_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per answer: summary line, numbered targets and remaining notes."""
     answers = read_table(spark, data_dir, "agent_answers").select("answer_id", "answer")

@@ -17,7 +17,8 @@ from rankmart.sources.tables import read_associations
 #: Disease the example lookups ask about.
 EXAMPLE_DISEASE = "EFO_9000000"
 
-_MART = """
+#: DuckDB common table expressions ending in `mart`, the labelled top-20 mart of release 26.03.
+MART_CTE_SQL = """
 with kept as (
     select diseaseId as disease_id, targetId as target_id, associationScore as association_score,
            evidenceCount as evidence_count, currentNovelty as current_novelty
@@ -35,30 +36,30 @@ with kept as (
 """
 
 #: DuckDB statements of the lookups, for cross-engine tests.
-TOP_TARGETS_SQL = _MART + """
+TOP_TARGETS_SQL = MART_CTE_SQL + """
 select rank_within_disease as rank, gene_symbol, target_id,
        round(association_score * 10000) / 10000 as association_score, evidence_count
 from mart where disease_id = 'EFO_9000000' order by rank_within_disease, target_id limit 10
 """
-TARGET_SCORES_SQL = _MART + """
+TARGET_SCORES_SQL = MART_CTE_SQL + """
 select rank_within_disease as rank, gene_symbol, target_id,
        round(association_score * 10000) / 10000 as score, evidence_count
 from mart where disease_id = 'EFO_9000000' order by rank_within_disease, target_id limit 20
 """
-LIST_DISEASES_SQL = _MART + """
+LIST_DISEASES_SQL = MART_CTE_SQL + """
 select disease_id, count(*) as target_count from mart group by disease_id
 order by target_count desc, disease_id limit 20
 """
-DISEASE_CATALOG_SQL = _MART + """
+DISEASE_CATALOG_SQL = MART_CTE_SQL + """
 select disease_id, any_value(disease_name) as disease_name, count(*) as target_count,
        any_value(disease_name) || ' (' || disease_id || ')' as label
 from mart group by disease_id
 """
-MART_SPOT_CHECK_SQL = _MART + """
+MART_SPOT_CHECK_SQL = MART_CTE_SQL + """
 select disease_id, target_id, gene_symbol, association_score, rank_within_disease
 from mart where disease_id = 'EFO_9000000' order by rank_within_disease, target_id limit 5
 """
-DISTINCT_IDS_SQL = _MART + """
+DISTINCT_IDS_SQL = MART_CTE_SQL + """
 select distinct 'target' as kind, target_id as id from mart
 union select distinct 'disease', disease_id from mart
 """
