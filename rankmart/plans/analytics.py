@@ -24,6 +24,22 @@ select diseaseId, targetId, release, cast(t.pos as integer) as pos, t.p.year as
 from associations,
      unnest(list_transform(timeseries, lambda x, i: {'pos': i, 'p': x})) as u(t)
 """
+APPROX_SCORE_QUANTILES_SQL = """
+with s as (
+    select diseaseId as disease_id, associationScore as v from associations
+    where release = '26.03' and associationScore is not null and not isnan(associationScore)
+), c as (select disease_id, v, count(*) as n from s group by 1, 2
+), cum as (
+    select disease_id, v,
+           sum(n) over (partition by disease_id order by v rows between unbounded preceding and current row) as upto,
+           sum(n) over (partition by disease_id) as total
+    from c
+)
+select disease_id, cast(any_value(total) as bigint) as n_scores,
+       arg_min(v, [abs(upto - cast(0.5 as double) * total), v]) as p50,
+       arg_min(v, [abs(upto - cast(0.9 as double) * total), v]) as p90
+from cum group by disease_id
+"""
 TARGET_COMPONENTS_SQL = """
 with recursive e as (
     select distinct diseaseId as d, targetId as t from associations
