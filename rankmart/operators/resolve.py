@@ -77,22 +77,33 @@ def _gene_name(key: Column, value: Column) -> Column:
     return F.when(value.isNull(), F.lit("")).otherwise(F.coalesce(display, external, key))
 
 
-def gene_entries(final: DataFrame) -> DataFrame:
-    """Decode final gene attempts into ``(ensembl_id, gene_symbol, fetched_at, response_id, pos)``.
+def with_gene_entries(responses: DataFrame, out: str = "entries") -> DataFrame:
+    """Add ``out``: the decoded ``array<struct<id, name, pos>>`` of each gene response row.
 
-    A 200 with a JSON object body gives one row per key (a JSON null entry gives ''); IDs absent
+    A 200 with a JSON object body gives one entry per key (a JSON null entry gives ''); IDs absent
     from the body get none. A non-200, or a NULL or non-object body, gives '' to every requested ID.
     """
     # Parse each body once, in its own projection, before the entries are derived from it.
-    final = final.withColumn("_parsed", F.from_json(F.col("body"), GENE_BODY_TYPE))
+    parsed_df = responses.withColumn("_parsed", F.from_json(F.col("body"), GENE_BODY_TYPE))
     parsed = F.col("_parsed")
     decoded = F.transform(
         F.map_entries(parsed), lambda e: F.struct(e["key"].alias("id"), _gene_name(e["key"], e["value"]).alias("name"), F.lit(0).alias("pos"))
     )
     blank = F.transform(F.col("requested_ids"), lambda i: F.struct(i.alias("id"), F.lit("").alias("name"), F.lit(0).alias("pos")))
     entries = F.when((F.col("status") == 200) & parsed.isNotNull(), decoded).otherwise(F.coalesce(blank, F.array().cast(f"array<{_ENTRY}>")))
-    return final.select("fetched_at", "response_id", F.inline(entries)).select(
-        F.col("id").alias("ensembl_id"), F.col("name").alias("gene_symbol"), "fetched_at", "response_id", "pos"
+    return parsed_df.withColumn(out, entries).drop("_parsed")
+
+
+def gene_entries(final: DataFrame) -> DataFrame:
+    """Decode final gene attempts into ``(ensembl_id, gene_symbol, fetched_at, response_id, pos)``
+    (see ``with_gene_entries``)."""
+    return explode_entries(with_gene_entries(final), "ensembl_id", "gene_symbol")
+
+
+def explode_entries(df: DataFrame, id_col: str, name_col: str, entries: str = "entries") -> DataFrame:
+    """One row per decoded entry: ``(id_col, name_col, fetched_at, response_id, pos)``."""
+    return df.select("fetched_at", "response_id", F.inline(entries)).select(
+        F.col("id").alias(id_col), F.col("name").alias(name_col), "fetched_at", "response_id", "pos"
     )
 
 

@@ -11,9 +11,12 @@ from rankmart.streaming.common import read_landing, run
 
 
 def final_attempt_state(responses: DataFrame) -> DataFrame:
-    """Streaming aggregation keeping, per (run_id, batch_no), the attempt with the highest
-    (attempt, response_id) -- so a late-arriving older attempt never replaces a newer one."""
-    return resolve.final_attempts(responses)
+    """Streaming aggregation keeping, per (run_id, batch_no), the decoded entries of the attempt
+    with the highest (attempt, response_id) -- so a late-arriving older attempt never replaces a
+    newer one. Responses are decoded before the aggregation, so the state holds the compact
+    (id, name) entries rather than raw response bodies."""
+    decoded = resolve.with_gene_entries(responses).select("run_id", "batch_no", "attempt", "response_id", "fetched_at", "entries")
+    return resolve.final_attempts(decoded)
 
 
 def dictionary_stream(
@@ -28,7 +31,8 @@ def dictionary_stream(
     """
 
     def publish(final: DataFrame, _epoch: int) -> None:
-        decoded = resolve.latest_per_id(resolve.gene_entries(final), "ensembl_id", "gene_symbol")
+        entries = resolve.explode_entries(final, "ensembl_id", "gene_symbol")
+        decoded = resolve.latest_per_id(entries, "ensembl_id", "gene_symbol")
         decoded.write.mode("overwrite").parquet(table)
 
     state = final_attempt_state(read_landing(spark, source_dir, RESPONSES_SCHEMA, file_glob))
