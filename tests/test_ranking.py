@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankmart.operators import lookups, ranking
 from rankmart.operators.ordering import rank_desc, with_row_index
-from rankmart.plans import mart
+from rankmart.plans import analytics, history, mart, quality, refresh
 from tests.compare import _norm
 
 STAGED = "disease_id string, target_id string, association_score double, evidence_count long, current_novelty double"
@@ -90,9 +90,14 @@ def test_lookup_filter_reaches_the_scan(spark, sf001):
     assert "EqualTo(diseaseId,EFO_9000000)" in plan_text(q)
 
 
-def test_results_do_not_depend_on_partitioning(spark, sf001):
+@pytest.mark.parametrize(
+    "query",
+    [mart.rank_targets, mart.mart_plan, history.latest_association_per_pair, analytics.approx_score_quantiles, refresh.batch_ids, quality.check_report],
+    ids=["rank_targets", "mart", "latest_per_pair", "quantiles", "batch_ids", "check_report"],
+)
+def test_results_do_not_depend_on_partitioning(spark, sf001, query):
     def rows():
-        return sorted((tuple(_norm(v) for v in r) for r in mart.rank_targets(spark, sf001).collect()), key=repr)
+        return sorted((tuple(_norm(v) for v in r) for r in query(spark, sf001).collect()), key=repr)
 
     a = rows()
     spark.conf.set("spark.sql.shuffle.partitions", "3")
