@@ -7,9 +7,11 @@
     python -m rankmart.cli refresh-diseases --data DIR --out PATH
     python -m rankmart.cli merge --data DIR --state PATH
     python -m rankmart.cli stream-ingest --landing PATH --sink PATH --checkpoint PATH
+    python -m rankmart.cli audit --data DIR
 
 Paths may be any Spark-readable location. ``validate`` exits with status 2 when a listed file
-is missing or empty, after logging every failure.
+is missing or empty, after logging every failure; ``audit`` prints the data-test report and
+exits with status 1 when any test reports an error.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import argparse
 import logging
 import sys
 
-from rankmart.plans import CURRENT_RELEASE, history, mart, refresh
+from rankmart.plans import CURRENT_RELEASE, history, mart, quality, refresh
 from rankmart.session import get_session
 from rankmart.streaming import ingest
 
@@ -49,6 +51,8 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--landing", required=True)
     s.add_argument("--sink", required=True)
     s.add_argument("--checkpoint", required=True)
+    a = sub.add_parser("audit")
+    a.add_argument("--data", required=True)
     return p
 
 
@@ -75,6 +79,12 @@ def main(argv: list[str] | None = None) -> int:
         history.merge_release_upsert(spark, args.data, state_root=args.state)
     elif args.command == "stream-ingest":
         ingest.ingest_stream(spark, args.landing, args.sink, args.checkpoint)
+    elif args.command == "audit":
+        rows = quality.check_report(spark, args.data).orderBy("check_name").collect()
+        for row in rows:
+            print(f"{row['check_name']:32s} {row['failures']:>10d} {row['status']}")
+        if any(row["status"] == "error" for row in rows):
+            return 1
     return 0
 
 

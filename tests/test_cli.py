@@ -20,3 +20,10 @@ def test_build_mart_and_validate(spark, data_root, tmp_path):
         str(bad / "release_files.parquet")
     )
     assert cli.main(["validate", "--data", str(bad)]) == 2
+
+
+def test_audit_reports_and_fails_on_errors(data_root, capsys):
+    # The association tables hold NULL scores and repeated tuples, so the audit reports errors.
+    assert cli.main(["audit", "--data", os.path.join(data_root, "sf0.001")]) == 1
+    out = capsys.readouterr().out
+    assert "check_not_null" in out and "error" in out
