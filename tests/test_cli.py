@@ -12,7 +12,7 @@ def test_build_mart_and_validate(spark, data_root, tmp_path):
     assert cli.main(["build-mart", "--data", d, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert cli.main(["validate", "--data", d]) == 0
-    # A manifest listing one empty and one missing file fails validation.
+    # A made-up manifest listing one empty and one missing file fails validation.
     t = dt.datetime(2026, 1, 1)
     rows = [("a.parquet", "1", "http://x/a", 10, t), ("b.parquet", "1", "http://x/b", 0, t), ("c.parquet", "1", "http://x/c", None, t)]
     bad = tmp_path / "bad"

@@ -110,6 +110,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, query):
 
 @pytest.fixture
 def tiny_mart(spark):
+    # Made-up scores and counts for the test; the IDs and symbols are public gene and disease codes.
     rows = [
         ("EFO_1001951", "colorectal carcinoma", "ENSG00000134982", "APC", 0.7217, 42, 0.5, 1),
         ("EFO_1001951", "colorectal carcinoma", "ENSG00000141736", "ERBB2", 0.4217, 38, 0.4, 2),
