@@ -1,14 +1,9 @@
-"""Iterative algorithms on the bipartite disease-target graph, run as Spark joins and
-aggregations.
-
-Nodes of both kinds live in one table keyed by (kind, id). Every neighbour of a disease is a
-target and vice versa, so an iteration updates the targets from the diseases and then the
-diseases from the fresh targets; each half is a join of the edges with the current node values
-plus one map-side combined aggregation per destination node (a hub with a large share of all
-edges is reduced per task before the shuffle). The node table is broadcast into the join
-only when its checked size is under a bound; otherwise the join shuffles. Node values are
-written under the session's checkpoint folder every iteration and read back, which cuts the
-lineage and lets a lost executor recompute only the current step.
+"""Iterative graph algorithms, run as Spark joins and aggregations.
+
+Every round joins the edges with the current node values and aggregates them by node; a hub with a
+large share of all edges is reduced per task before the shuffle. Results of a round are written
+under the session's checkpoint folder and read back, which cuts the lineage and lets a lost
+executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -22,9 +17,6 @@ from rankmart.session import work_path
 
 log = logging.getLogger(__name__)
 
-#: Largest node table broadcast into the per-iteration edge join.
-BROADCAST_NODES = 2_000_000
-
 
 def _persist(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
     path = f"{root}/{name}"
@@ -32,8 +24,36 @@ def _persist(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFr
     return spark.read.parquet(path)
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_NODES else df
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of an undirected graph given as pairs of nodes of any orderable type.
+
+    Output ``(node, component)``, one row per node that has an edge to another node; the component
+    is its smallest node. Two steps alternate until nothing changes: every node links its larger
+    neighbours to its smallest one, then every node links its smaller neighbours and itself to its
+    smallest one. Components of any shape shrink to stars in about log(n) rounds. A hub is reduced
+    per task before the shuffle, and its join can be split by adaptive execution.
+    """
+    spark = edges.sparkSession
+    root = work_path(spark, "components")
+    pair = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    links = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a != b").select(*pair).distinct()
+    links = _persist(spark, links, root, "e0")
+    before, step = None, 0
+    while True:
+        step += 1
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        links = _persist(spark, small.where("a != b").distinct(), root, f"e{step}")
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        log.info("components round %d: %d links", step, now[0])
+        if now == before:
+            break
+        before = now
+    roots = links.select("b").distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots.select(F.col("b").alias("node"), F.col("b").alias("component")))
 
 
 def bipartite_components(edges: DataFrame, left: str = "disease_id", right: str = "target_id") -> DataFrame:
@@ -41,52 +61,16 @@ def bipartite_components(edges: DataFrame, left: str = "disease_id", right: str
 
     Output ``(node_kind, node_id, component_id, component_size)`` with kind 'disease' for the
     left side and 'target' for the right; component_id is the smallest node ID (code-point
-    order) in the component. Min-label propagation runs until no label changes; each step
-    updates the targets from the diseases and then the diseases from the fresh targets, so a
-    label crosses two edges per step.
+    order) in the component.
     """
-    spark = edges.sparkSession
-    root = work_path(spark, "components")
-    e = _persist(spark, edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct(), root, "edges")
-    labels = _persist(
-        spark,
-        e.select(F.lit("disease").alias("kind"), F.col("l").alias("id")).distinct().unionByName(
-            e.select(F.lit("target").alias("kind"), F.col("r").alias("id")).distinct()
-        ).withColumn("label", F.col("id")),
-        root,
-        "n0",
-    )
-    n = labels.count()
 
-    def relabel(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-        best = incoming.groupBy(key).agg(F.min("label").alias("m"))
-        return current.join(best, current["id"] == best[key], "left").select(
-            "id",
-            F.least("label", F.coalesce("m", "label")).alias("label"),
-            F.coalesce(F.col("m") < F.col("label"), F.lit(False)).alias("changed"),
-        )
+    def node(column: str, kind: str):
+        return F.struct(F.col(column).alias("id"), F.lit(kind).alias("kind"))
 
-    step = 0
-    while True:
-        step += 1
-        ll = labels.where(F.col("kind") == "disease").select("id", "label")
-        rl = labels.where(F.col("kind") == "target").select("id", "label")
-        from_l = e.join(_maybe_broadcast(ll.select(F.col("id").alias("l"), "label"), n), "l").select("r", "label")
-        new_r = relabel(rl, from_l, "r")
-        from_r = e.join(_maybe_broadcast(new_r.select(F.col("id").alias("r"), "label"), n), "r").select("l", "label")
-        new_l = relabel(ll, from_r, "l")
-        new = new_l.select(F.lit("disease").alias("kind"), "id", "label", "changed").unionByName(
-            new_r.select(F.lit("target").alias("kind"), "id", "label", "changed")
-        )
-        new = _persist(spark, new, root, f"n{step}")
-        changed = new.where("changed").count()
-        log.info("components step %d: %d labels changed", step, changed)
-        labels = new.select("kind", "id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("kind").alias("node_kind"), F.col("id").alias("node_id"), F.col("label").alias("component_id"), "component_size"
+    found = connected_components(edges.select(node(left, "disease").alias("l"), node(right, "target").alias("r")), "l", "r")
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return found.join(sizes, "component").select(
+        F.col("node.kind").alias("node_kind"), F.col("node.id").alias("node_id"), F.col("component.id").alias("component_id"), "component_size"
     )
 
 
@@ -135,7 +119,7 @@ def bipartite_pagerank(
     ranks = _persist(spark, sides.select("kind", "id", (F.col("wsum") / F.lit(total)).alias("p")), root, "p0")
 
     def spread(values: DataFrame, src: str, dst: str, share: str) -> DataFrame:
-        vec = _maybe_broadcast(values.select(F.col("id").alias(src), "p"), n)
+        vec = values.select(F.col("id").alias(src), "p")
         flow = trans.join(vec, src).groupBy(dst).agg(F.sum(F.col("p") * F.col(share)).alias("s"))
         return flow.select(F.col(dst).alias("id"), (F.lit(base) + F.lit(damping) * F.col("s")).alias("p"))
 
