@@ -29,10 +29,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankmart.llm.textscan import Slice, mix, slices, windows
+from rankmart.llm.textscan import Slice, distinct, mix, slices, windows
 from rankmart.operators.graph import connected_components
 from rankmart.session import work_path
 from rankmart.sources.tables import read_table
@@ -70,7 +70,7 @@ def shingle_sets(part: Slice, width: int) -> list[np.ndarray]:
         owners.append(text[own][at])
     values, owner = np.concatenate(found), np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
-    return [np.unique(x) for x in np.split(values[order], np.searchsorted(owner[order], np.arange(1, part.size)))]
+    return [distinct(x) for x in np.split(values[order], np.searchsorted(owner[order], np.arange(1, part.size)))]
 
 
 def size_bands(percent: int, largest: int = 1 << 40) -> np.ndarray:
@@ -104,7 +104,7 @@ def signatures(values: np.ndarray, frequent: np.ndarray, percent: int, bands: np
             if not same.any():
                 break
             out.append(mix(mix(prefix[:-gap][same]) + prefix[gap:][same] * np.uint64(3) + np.uint64(label)))
-    return np.unique(np.concatenate(out))
+    return distinct(np.concatenate(out))
 
 
 def _count(width: int):
@@ -201,15 +201,16 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     nodes = described.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("node"))
     members = described.select("doc_id", *key).join(nodes, key, "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
     members = keep(members, "members")
+    copies = keep(members.where("doc_id != node").select("doc_id").distinct(), "copies")
+    single = described.join(copies, "doc_id", "left_anti")
+    facts = single.select(F.col("doc_id").alias("node"), F.struct(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch").alias("set"))
 
-    # Signatures that two documents or more have, with their nodes.
-    held = described.select(F.explode("signatures").alias("signature"), "doc_id")
-    shared = held.groupBy("signature").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    groups = keep(held.join(shared.select("signature"), "signature").join(members, "doc_id").select("signature", "node").distinct(), "groups")
-    wanted = groups.select("node").distinct()
-    facts = described.join(wanted, described["doc_id"] == wanted["node"], "left_semi").dropDuplicates(["doc_id"])
-    facts = keep(facts.select(F.col("doc_id").alias("node"), F.struct(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "sketch").alias("set")), "facts")
-    sets = keep(docs.join(wanted, docs["doc_id"] == wanted["node"], "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_shingle_rows(rule.width), "node long, shingles array<long>"), "sets")
+    # Nodes that have a signature in common. Of groups of two, one row with both nodes is enough.
+    alike = Window.partitionBy("signature")
+    held = single.select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("node"))
+    held = held.withColumns({"low": F.min("node").over(alike), "high": F.max("node").over(alike), "size": F.count(F.lit(1)).over(alike)})
+    held = keep(held.where("low < high and (size > 2 or node = high)").select("signature", "node", "low", "size"), "held")
+    groups = held.where("size > 2").select("signature", "node")
 
     def may_link(x: str, y: str) -> Column:
         """False only for pairs whose sizes or sketches rule a link out."""
@@ -218,48 +219,55 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
         close = (100 + rule.percent) * apart <= (100 - rule.percent) * (x["n"] + y["n"])
         return (x["node"] != y["node"]) & (100 * F.least(x["n"], y["n"]) >= rule.percent * F.greatest(x["n"], y["n"])) & close
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Of the candidate pairs (x, y), those that link."""
+    def with_sets(pairs: DataFrame) -> DataFrame:
+        """Pairs of nodes (x, y) as pairs of what is known of them, without those that can't link."""
         pairs = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+        both = pairs.join(facts.select(F.col("node").alias("x"), F.col("set").alias("one")), "x").join(facts.select(F.col("node").alias("y"), F.col("set").alias("other")), "y")
+        return both.where(may_link("one", "other"))
+
+    def verified(pairs: DataFrame, turn: int) -> DataFrame:
+        """Of candidate pairs (one, other), those that link by their whole shingle sets."""
+        pairs = keep(pairs.select(F.least("one.node", "other.node").alias("x"), F.greatest("one.node", "other.node").alias("y")).distinct(), f"pairs{turn}")
+        wanted = keep(pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct(), f"wanted{turn}")
+        sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_rows(rule.width), "node long, shingles array<long>")
+        sets = keep(sets, f"sets{turn}").dropDuplicates(["node"])
         both = pairs.join(sets.select(F.col("node").alias("x"), F.col("shingles").alias("sx")), "x").join(sets.select(F.col("node").alias("y"), F.col("shingles").alias("sy")), "y")
         overlap = F.size(F.array_intersect("sx", "sy"))
-        return both.where(100 * overlap >= rule.percent * (F.size("sx") + F.size("sy") - overlap)).select("x", "y")
+        linked = both.where(100 * overlap >= rule.percent * (F.size("sx") + F.size("sy") - overlap))
+        return keep(linked.select("x", "y"), f"links{turn}")
 
-    links = spark.createDataFrame([], "x long, y long")
-    label = spark.createDataFrame([], "node long, component long")
-    turn, before = 0, None
+    links = verified(with_sets(held.where("size = 2").select(F.col("low").alias("x"), F.col("node").alias("y"))), 0)
+    turn, before, last = 0, None, False
     while True:
+        label = keep(connected_components(links, "x", "y"), f"label{turn}")
+        if last:
+            break
+        turn += 1
         # Groups whose nodes are not all connected yet, and how many of their pairs are open.
-        placed = groups.join(facts.join(label, "node", "left"), "node").select("signature", "set", F.coalesce("component", "node").alias("component"))
+        placed = groups.join(label, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
         parts = placed.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("size"))
         mixed = parts.groupBy("signature").agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("size")).alias("settled")).where("size * size > settled")
-        placed = keep(placed.join(mixed, "signature"), f"open{turn}")
-        total = placed.agg(F.count(F.lit(1)), F.sum((F.col("size") * F.col("size") - F.col("settled")) / F.col("size") / 2)).first()
-        rows, pairs = total[0], total[1] or 0
-        log.info("near duplicates, turn %d: %d open rows, %d open pairs", turn, rows, pairs)
+        mixed = keep(mixed, f"mixed{turn}")
+        rows, pairs = mixed.agg(F.sum("size"), F.sum(F.col("size") * F.col("size") - F.col("settled")) / 2).first()
+        log.info("near duplicates, turn %d: %s open rows, %s open pairs", turn, rows, pairs)
         if not rows:
             break
+        placed = placed.join(mixed.select("signature"), "signature")
         # Pivots pay while they settle some of the open pairs; then the rest is compared in full.
         last = pairs <= 4 * rows or (before is not None and pairs > 0.9 * before)
         before = pairs
         if last:
-            other = placed.select("signature", F.col("set").alias("other"), F.col("component").alias("beyond"))
-            found = placed.join(other, "signature").where((F.col("component") < F.col("beyond")) & may_link("set", "other"))
+            placed = placed.join(facts, "node").select("signature", "component", F.col("set").alias("one"))
+            other = placed.select("signature", F.col("one").alias("other"), F.col("component").alias("beyond"))
+            found = placed.join(other, "signature").where((F.col("component") < F.col("beyond")) & may_link("one", "other"))
         else:
-            chosen = [F.min_by("set", F.xxhash64("set.node", F.lit(turn * PIVOTS + k))) for k in range(PIVOTS)]
             # Two signatures of each node suffice here: near copies have most of theirs in common.
-            ends = F.array_distinct(F.array(F.min("signature"), F.max("signature")))
-            few = placed.groupBy("set.node").agg(F.first("set").alias("set"), ends.alias("ends"))
-            few = few.select("set", F.explode("ends").alias("signature"))
+            few = placed.groupBy("node").agg(F.array_distinct(F.array(F.min("signature"), F.max("signature"))).alias("ends"))
+            few = few.select("node", F.explode("ends").alias("signature"))
+            chosen = [F.min_by("node", F.xxhash64("node", F.lit(turn * PIVOTS + k))) for k in range(PIVOTS)]
             pivots = few.groupBy("signature").agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
-            found = few.join(pivots, "signature").select("set", F.explode("pivots").alias("other")).where(may_link("set", "other"))
-        found = keep(found.select(F.col("set.node").alias("x"), F.col("other.node").alias("y")), f"found{turn}")
-        log.info("near duplicates, turn %d: %d candidates", turn, found.count())
-        links = links.unionByName(keep(verified(found), f"links{turn}"))
-        label = connected_components(links, "x", "y")
-        turn += 1
-        if last:
-            break
+            found = with_sets(few.join(pivots, "signature").select(F.col("node").alias("x"), F.explode("pivots").alias("y")))
+        links = links.unionByName(verified(found, turn))
     return members.join(label, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
 
 

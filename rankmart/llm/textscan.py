@@ -46,6 +46,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; faster than numpy's own way, which hashes them."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2^64."""
@@ -125,3 +131,43 @@ def windows(hashes: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarra
         total = total * np.uint64(_BASE) + hashes[at]
         at = at + 1
     return mix(total + np.uint64(width)), at - width
+
+
+class WordCache:
+    """Token ids by word: each distinct word is encoded once, and at most ``limit`` are remembered."""
+
+    limit = 1_000_000
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)
+        self.place = np.zeros(0, np.int64)
+        self.ends = np.zeros(1, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and the number of ids of each word."""
+        raise NotImplementedError
+
+    def look_up(self, part: Slice, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the given spans in a row, and how many stand before each span and at the end."""
+        hashes, first, inverse = np.unique(part.span_hash(part.running_hash(), start, end), return_index=True, return_inverse=True)
+        if len(self.known) + len(hashes) > self.limit:
+            self.forget()
+        at = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
+        new = np.flatnonzero(self.known[at] != hashes) if len(self.known) else np.arange(len(hashes))
+        if len(new):
+            data = part.data.tobytes()
+            ids, sizes = self.encode([data[start[i] : end[i]] for i in first[new]])
+            into = np.searchsorted(self.known, hashes[new])
+            self.place = np.insert(self.place, into, len(self.ends) - 1 + np.arange(len(new)))
+            self.known = np.insert(self.known, into, hashes[new])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, ids])
+            at = np.searchsorted(self.known, hashes)
+        word = self.place[at][inverse] if len(hashes) else np.zeros(0, np.int64)
+        lengths = self.ends[word + 1] - self.ends[word]
+        total = np.concatenate(([0], np.cumsum(lengths)))
+        return self.ids[np.repeat(self.ends[word] - total[:-1], lengths) + np.arange(total[-1])], total
