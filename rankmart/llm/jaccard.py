@@ -40,12 +40,14 @@ from rankmart.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 #: Counters of the frequency table, and how many of them make one of its rows.
-COUNTERS, BLOCK = 1 << 21, 1 << 15
+COUNTERS, BLOCK = 1 << 20, 1 << 15
 #: Bits of the parity sketch of a set: how many shingles fall on each bit, modulo 2. Every differing
 #: bit of two sketches stands for at least one shingle that only one of the sets has.
 SKETCH_BITS = 512
-#: Pivots that each group is compared with in one round.
-PIVOTS = 4
+#: Sets of this size and more would fill it, so they have a second one with more bits.
+LARGE_SET, LARGE_BITS = 400, 8192
+#: Signatures of each node that bring it together with pivots, and pivots per signature and turn.
+SAMPLES, PIVOTS = 4, 4
 
 
 @dataclass(frozen=True)
@@ -107,6 +109,11 @@ def signatures(values: np.ndarray, frequent: np.ndarray, percent: int, bands: np
     return distinct(np.concatenate(out))
 
 
+def parity_sketch(values: np.ndarray, bits: int) -> np.ndarray:
+    counts = np.bincount(((mix(values) >> np.uint64(40)) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(counts % 2 == 1).view(np.int64)
+
+
 def _count(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.uint32)
@@ -149,7 +156,9 @@ def _describe(frequent: np.ndarray, rule: Similarity):
                 sets = shingle_sets(part, rule.width)
                 own = [signatures(x, flags[(x % np.uint64(COUNTERS)).astype(np.int64)], rule.percent, bands) if len(x) else x for x in sets]
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in own]))).astype(np.int32)
-                sketches = [np.packbits(np.bincount((mix(x) >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) % 2 == 1) for x in sets]
+                sketches = [parity_sketch(x, SKETCH_BITS) for x in sets]
+                large = [parity_sketch(x, LARGE_BITS) if len(x) >= LARGE_SET else x[:0].view(np.int64) for x in sets]
+                steps = np.concatenate(([0], np.cumsum([len(x) for x in large]))).astype(np.int32)
                 digests = [(int(mix(x).sum(dtype=np.uint64)) ^ len(x), int(np.bitwise_xor.reduce(mix(x * np.uint64(3))))) if len(x) else (0, 0) for x in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -157,9 +166,10 @@ def _describe(frequent: np.ndarray, rule: Similarity):
                         pa.array([len(x) for x in sets], pa.int64()),
                         *(pa.array(np.array([d[k] for d in digests], dtype=np.uint64).view(np.int64)) for k in (0, 1)),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(own).view(np.int64))),
-                        pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(sketches).view(np.int64)), SKETCH_BITS // 64).cast(pa.list_(pa.int64())),
+                        pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(sketches)), SKETCH_BITS // 64).cast(pa.list_(pa.int64())),
+                        pa.ListArray.from_arrays(pa.array(steps), pa.array(np.concatenate(large))),
                     ],
-                    names=["doc_id", "n_shingles", "digest_a", "digest_b", "signatures", "sketch"],
+                    names=["doc_id", "n_shingles", "digest_a", "digest_b", "signatures", "sketch", "large"],
                 )
 
     return run
@@ -194,7 +204,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     frequent = frequent_counters(docs, rule.width)
     described = keep(
-        docs.mapInArrow(_describe(frequent, rule), "doc_id long, n_shingles long, digest_a long, digest_b long, signatures array<long>, sketch array<long>"), "described"
+        docs.mapInArrow(_describe(frequent, rule), "doc_id long, n_shingles long, digest_a long, digest_b long, signatures array<long>, sketch array<long>, large array<long>"), "described"
     )
     # Documents with the same set share a node, the smallest of their ids.
     key = ["n_shingles", "digest_a", "digest_b"]
@@ -227,47 +237,51 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
 
     def verified(pairs: DataFrame, turn: int) -> DataFrame:
         """Of candidate pairs (one, other), those that link by their whole shingle sets."""
-        pairs = keep(pairs.select(F.least("one.node", "other.node").alias("x"), F.greatest("one.node", "other.node").alias("y")).distinct(), f"pairs{turn}")
+        pairs = keep(pairs.select(F.least("one.node", "other.node").alias("x"), F.greatest("one.node", "other.node").alias("y"), (F.col("one.n") + F.col("other.n")).alias("n")).distinct(), f"pairs{turn}")
+        # Large sets are costly to bring together, so their second sketches are compared first.
+        more = single.where(F.size("large") > 0).select("doc_id", "large")
+        both = pairs.join(more.toDF("x", "lx"), "x", "left").join(more.toDF("y", "ly"), "y", "left")
+        sizes = F.coalesce(F.aggregate(F.zip_with("lx", "ly", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, b: n + b), F.lit(0))
+        pairs = keep(both.where((100 + rule.percent) * sizes <= (100 - rule.percent) * F.col("n")).select("x", "y"), f"likely{turn}")
         wanted = keep(pairs.select(F.explode(F.array("x", "y")).alias("doc_id")).distinct(), f"wanted{turn}")
         sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_rows(rule.width), "node long, shingles array<long>")
-        sets = keep(sets, f"sets{turn}").dropDuplicates(["node"])
+        sets = sets.dropDuplicates(["node"])
         both = pairs.join(sets.select(F.col("node").alias("x"), F.col("shingles").alias("sx")), "x").join(sets.select(F.col("node").alias("y"), F.col("shingles").alias("sy")), "y")
         overlap = F.size(F.array_intersect("sx", "sy"))
         linked = both.where(100 * overlap >= rule.percent * (F.size("sx") + F.size("sy") - overlap))
         return keep(linked.select("x", "y"), f"links{turn}")
 
     links = verified(with_sets(held.where("size = 2").select(F.col("low").alias("x"), F.col("node").alias("y"))), 0)
-    turn, before, last = 0, None, False
-    while True:
-        label = keep(connected_components(links, "x", "y"), f"label{turn}")
-        if last:
-            break
+    label = keep(connected_components(links, "x", "y"), "label0")
+
+    def with_component(nodes: DataFrame) -> DataFrame:
+        return nodes.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+    # Near copies have most signatures in common, so a few of each node bring together most of a group.
+    picked = [F.min_by("signature", F.xxhash64("signature", F.lit(k))) for k in range(SAMPLES)]
+    few = keep(groups.groupBy("node").agg(F.array_distinct(F.array(*picked)).alias("s")).select("node", F.explode("s").alias("signature")), "few")
+    turn, gained, total = 0, 1, 0
+    while gained > total / 20:
         turn += 1
-        # Groups whose nodes are not all connected yet, and how many of their pairs are open.
-        placed = groups.join(label, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
-        parts = placed.groupBy("signature", "component").agg(F.count(F.lit(1)).alias("size"))
-        mixed = parts.groupBy("signature").agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.col("size")).alias("settled")).where("size * size > settled")
-        mixed = keep(mixed, f"mixed{turn}")
-        rows, pairs = mixed.agg(F.sum("size"), F.sum(F.col("size") * F.col("size") - F.col("settled")) / 2).first()
-        log.info("near duplicates, turn %d: %s open rows, %s open pairs", turn, rows, pairs)
-        if not rows:
-            break
-        placed = placed.join(mixed.select("signature"), "signature")
-        # Pivots pay while they settle some of the open pairs; then the rest is compared in full.
-        last = pairs <= 4 * rows or (before is not None and pairs > 0.9 * before)
-        before = pairs
-        if last:
-            placed = placed.join(facts, "node").select("signature", "component", F.col("set").alias("one"))
-            other = placed.select("signature", F.col("one").alias("other"), F.col("component").alias("beyond"))
-            found = placed.join(other, "signature").where((F.col("component") < F.col("beyond")) & may_link("one", "other"))
-        else:
-            # Two signatures of each node suffice here: near copies have most of theirs in common.
-            few = placed.groupBy("node").agg(F.array_distinct(F.array(F.min("signature"), F.max("signature"))).alias("ends"))
-            few = few.select("node", F.explode("ends").alias("signature"))
-            chosen = [F.min_by("node", F.xxhash64("node", F.lit(turn * PIVOTS + k))) for k in range(PIVOTS)]
-            pivots = few.groupBy("signature").agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
-            found = with_sets(few.join(pivots, "signature").select(F.col("node").alias("x"), F.explode("pivots").alias("y")))
-        links = links.unionByName(verified(found, turn))
+        chosen = [F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn * PIVOTS + k))) for k in range(PIVOTS)]
+        placed = with_component(few)
+        pivots = placed.groupBy("signature").agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
+        pairs = placed.join(pivots, "signature").select("node", "component", F.explode("pivots").alias("p")).where("component != p.component")
+        new = verified(with_sets(pairs.select(F.col("node").alias("x"), F.col("p.node").alias("y"))), turn)
+        gained, total = new.count(), links.count()
+        log.info("near duplicates, turn %d: %d links more", turn, gained)
+        if gained:
+            links = links.unionByName(new)
+            label = keep(connected_components(links, "x", "y"), f"label{turn}")
+
+    # All pairs that share a signature and are still in different components.
+    placed = with_component(groups)
+    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = placed.join(mixed.select("signature"), "signature").join(facts, "node").select("signature", "component", F.col("set").alias("one"))
+    other = placed.select("signature", F.col("one").alias("other"), F.col("component").alias("beyond"))
+    rest = verified(placed.join(other, "signature").where((F.col("component") < F.col("beyond")) & may_link("one", "other")), turn + 1)
+    if not rest.isEmpty():
+        label = connected_components(links.unionByName(rest), "x", "y")
     return members.join(label, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
 
 
