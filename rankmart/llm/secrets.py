@@ -66,7 +66,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     in_order = Window.partitionBy("row", "kind").orderBy("n")
     parts = parts.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(in_order)).withColumn("start", F.col("end") - F.col("size"))
-    parts = parts.where("counts or counts is null")
+    parts = parts.withColumn("kind", F.when(F.col("counts"), F.col("kind")))
     parts = parts.withColumn("scope", F.count_if(F.col("kind") == "break").over(Window.partitionBy("row").orderBy("start")))
     near = Window.partitionBy("row", "scope").orderBy("start").rangeBetween(-REACH, REACH)
 
