@@ -15,7 +15,6 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankmart.functions.scalar import strip_unicode
 from rankmart.operators.ordering import with_row_index
@@ -25,25 +24,7 @@ from rankmart.sources.tables import RESPONSES_SCHEMA
 GENE_BATCH_SIZE = 1000
 DISEASE_BATCH_SIZE = 50
 
-GENE_BODY_TYPE = T.MapType(
-    T.StringType(),
-    T.StructType([T.StructField("display_name", T.StringType()), T.StructField("external_name", T.StringType())]),
-)
-DISEASE_BODY_TYPE = T.StructType(
-    [
-        T.StructField(
-            "data",
-            T.StructType(
-                [
-                    T.StructField(
-                        "diseases",
-                        T.ArrayType(T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])),
-                    )
-                ]
-            ),
-        )
-    ]
-)
+DISEASE_BODY_TYPE = "struct<data:struct<diseases:array<struct<id:string,name:string>>>>"
 
 _ENTRY = "struct<id:string,name:string,pos:int>"
 
@@ -71,20 +52,30 @@ def final_attempts(responses: DataFrame) -> DataFrame:
     return responses.groupBy("run_id", "batch_no").agg(winner).select("run_id", "batch_no", "w.*")
 
 
+def _whole_body(kind: str) -> Column:
+    """The response body as one JSON value of a type; NULL if it is none or text follows it. As the
+    only item of an array, a value with text behind it does not parse."""
+    items = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), f"array<{kind}>")
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def _gene_name(key: Column, value: Column) -> Column:
+    given, value = value, F.from_json(value, "struct<display_name:string,external_name:string>")
     display = F.nullif(strip_unicode(F.substring_index(value["display_name"], " [", 1)), F.lit(""))
     external = F.nullif(value["external_name"], F.lit(""))
-    return F.when(value.isNull(), F.lit("")).otherwise(F.coalesce(display, external, key))
+    return F.when(given.isNull(), F.lit("")).otherwise(F.coalesce(display, external, key))
 
 
 def with_gene_entries(responses: DataFrame, out: str = "entries") -> DataFrame:
     """Add ``out``: the decoded ``array<struct<id, name, pos>>`` of each gene response row.
 
     A 200 with a JSON object body gives one entry per key (a JSON null entry gives ''); IDs absent
-    from the body get none. A non-200, or a NULL or non-object body, gives '' to every requested ID.
+    from the body get none. A non-200, or a body that is not one JSON object and nothing else, gives
+    '' to every requested ID. Each entry is parsed on its own: one of another type has no names and
+    gets its ID, and the others keep theirs.
     """
     # Parse each body once, in its own projection, before the entries are derived from it.
-    parsed_df = responses.withColumn("_parsed", F.from_json(F.col("body"), GENE_BODY_TYPE))
+    parsed_df = responses.withColumn("_parsed", _whole_body("map<string,string>"))
     parsed = F.col("_parsed")
     decoded = F.transform(
         F.map_entries(parsed), lambda e: F.struct(e["key"].alias("id"), _gene_name(e["key"], e["value"]).alias("name"), F.lit(0).alias("pos"))
@@ -120,7 +111,7 @@ def disease_entries(final: DataFrame) -> DataFrame:
         "_items",
         F.filter(
             F.coalesce(
-                F.from_json(F.col("body"), DISEASE_BODY_TYPE)["data"]["diseases"], F.array().cast("array<struct<id:string,name:string>>")
+                _whole_body(DISEASE_BODY_TYPE)["data"]["diseases"], F.array().cast("array<struct<id:string,name:string>>")
             ),
             lambda x: x.isNotNull() & x["id"].isNotNull(),
         ),

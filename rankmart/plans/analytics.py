@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankmart.functions.scalar import haversine_distance
 from rankmart.operators import graph, learn, ranking, stats
 from rankmart.plans import CURRENT_RELEASE, PREVIOUS_RELEASE
-from rankmart.sources.tables import read_associations
+from rankmart.plans.mart import rank_targets
+from rankmart.sources.tables import read_associations, read_table
 
 SCORE_HISTOGRAM_BY_DISEASE_SQL = """
 select diseaseId as disease_id,
@@ -152,3 +154,77 @@ def cluster_diseases(spark: SparkSession, data_dir: str, release: str = CURRENT_
     """Diseases grouped into ``k`` clusters by the similarity of their target score profiles."""
     model, diseases, _ = learn.fit_factors(learn.pair_scores(read_associations(spark, data_dir, release)))
     return learn.cluster_profiles(model, diseases, k)
+
+
+TRADE_LANE_DISTANCES_SQL = """
+with lanes as (
+    select s.s_nationkey as a, c.c_nationkey as b, count(*) as n_lines
+    from lineitem l
+    join supplier s on l.l_suppkey = s.s_suppkey
+    join orders o on l.l_orderkey = o.o_orderkey
+    join customer c on o.o_custkey = c.c_custkey
+    where s.s_nationkey in (select n_nationkey from nation) and c.c_nationkey in (select n_nationkey from nation)
+    group by 1, 2)
+select a::bigint as supplier_nation, b::bigint as customer_nation, n_lines,
+       2 * 3961 * asin(sqrt(pow(sin(radians(7 * (b - a)) / 2), 2)
+           + cos(radians(7 * a - 84)) * cos(radians(7 * b - 84)) * pow(sin(radians(14 * (b - a)) / 2), 2))) * 1.60934 as distance_km
+from lanes
+"""
+
+
+def trade_lane_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines and great-circle distance for every pair of nations with trade between them.
+
+    Lines are counted by supplier and order first, so the joins carry few rows; a nation's key
+    places it on the map.
+    """
+    nations = read_table(spark, data_dir, "nation").select("n_nationkey").distinct()
+    suppliers = read_table(spark, data_dir, "supplier").select(F.col("s_suppkey").alias("l_suppkey"), F.col("s_nationkey").alias("a"))
+    customers = read_table(spark, data_dir, "customer").select(F.col("c_custkey").alias("o_custkey"), F.col("c_nationkey").alias("b"))
+    orders = read_table(spark, data_dir, "orders").select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey").join(customers, "o_custkey")
+    lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_suppkey").join(suppliers, "l_suppkey").join(orders, "l_orderkey")
+    lanes = lines.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_lines"))
+    lanes = lanes.join(nations.toDF("a"), "a", "left_semi").join(nations.toDF("b"), "b", "left_semi")
+
+    def place(key: str) -> tuple:
+        return 7 * F.col(key) - 84, 14 * F.col(key) - 170
+
+    return lanes.select(
+        F.col("a").cast("long").alias("supplier_nation"), F.col("b").cast("long").alias("customer_nation"), "n_lines",
+        haversine_distance(*place("a"), *place("b"), unit="km").alias("distance_km"),
+    )
+
+
+TARGET_PROFILES_SQL = """
+with qualifying as (
+    select distinct diseaseId as disease_id, targetId as target_id, associationScore as s
+    from associations where release = '26.03' and associationScore > 0.1 and evidenceCount > 2),
+counted as (
+    select diseaseId as disease_id, associationScore as s, count(*) as n
+    from associations where release = '26.03' and associationScore > 0.1 and evidenceCount > 2 group by 1, 2),
+ranks as (
+    select disease_id, s, 1 + coalesce(sum(n) over (partition by disease_id order by s desc rows between unbounded preceding and 1 preceding), 0) as r
+    from counted),
+best as (
+    select q.target_id, q.disease_id, min(r.r) as r from qualifying q join ranks r on q.disease_id = r.disease_id and q.s = r.s group by 1, 2),
+tops as (select target_id, min(r) as best_rank from best group by 1)
+select b.target_id, coalesce(nullif(any_value(g.gene_symbol), ''), b.target_id) as gene_symbol, count(*) as n_diseases,
+       count(*) filter (where b.r <= 20) as n_top20, any_value(t.best_rank)::bigint as best_rank,
+       list(b.disease_id order by b.disease_id) filter (where b.r = t.best_rank) as best_diseases
+from best b join tops t on b.target_id = t.target_id left join gene_symbols g on b.target_id = g.ensembl_id
+group by b.target_id
+"""
+
+
+def target_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target of the current ranking: its diseases, how often it is in a top 20, and where it
+    ranks best (with every disease that ties for that rank)."""
+    best = rank_targets(spark, data_dir).groupBy("target_id", "disease_id").agg(F.min("rank_within_disease").alias("r"))
+    per_rank = best.groupBy("target_id", "r").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_rank.groupBy("target_id").agg(
+        F.sum("n").alias("n_diseases"), F.sum(F.when(F.col("r") <= 20, F.col("n")).otherwise(0)).alias("n_top20"), F.min("r").cast("long").alias("best_rank")
+    )
+    where = best.join(totals, "target_id").where("r = best_rank").groupBy("target_id").agg(F.array_sort(F.collect_list("disease_id")).alias("best_diseases"))
+    names = read_table(spark, data_dir, "gene_symbols").select(F.col("ensembl_id").alias("target_id"), F.nullif("gene_symbol", F.lit("")).alias("symbol"))
+    out = totals.join(where, "target_id").join(names, "target_id", "left")
+    return out.select("target_id", F.coalesce("symbol", "target_id").alias("gene_symbol"), "n_diseases", "n_top20", "best_rank", "best_diseases")

@@ -159,39 +159,44 @@ def _mart_ids(spark, data_dir, column):
     return mart_plan(spark, data_dir).select(column)
 
 
-def gene_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many mart target IDs the refreshed dictionary resolved to real gene symbols."""
+def gene_coverage(spark: SparkSession, data_dir: str, names: DataFrame | None = None) -> DataFrame:
+    """How many mart target IDs the refreshed dictionary (or ``names``) resolved to real gene symbols."""
     found = (F.col("gene_symbol") != F.lit("")) & ~F.col("gene_symbol").startswith("ENSG")
-    return resolve.coverage(_mart_ids(spark, data_dir, "target_id"), gene_dictionary(spark, data_dir), "ensembl_id", "gene_symbol", found)
+    names = gene_dictionary(spark, data_dir) if names is None else names
+    return resolve.coverage(_mart_ids(spark, data_dir, "target_id"), names, "ensembl_id", "gene_symbol", found)
 
 
-def disease_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many mart disease IDs the refreshed dictionary resolved to non-empty names."""
+def disease_coverage(spark: SparkSession, data_dir: str, names: DataFrame | None = None) -> DataFrame:
+    """How many mart disease IDs the refreshed dictionary (or ``names``) resolved to non-empty names."""
     found = F.col("disease_name") != F.lit("")
-    return resolve.coverage(_mart_ids(spark, data_dir, "disease_id"), disease_dictionary(spark, data_dir), "disease_id", "disease_name", found)
+    names = disease_dictionary(spark, data_dir) if names is None else names
+    return resolve.coverage(_mart_ids(spark, data_dir, "disease_id"), names, "disease_id", "disease_name", found)
 
 
-def _refresh(spark, dictionary, coverage_df, path, id_col, name_col, what):
+def _write_and_read(dictionary: DataFrame, path: str, id_col: str, name_col: str) -> DataFrame:
     write_seed(dictionary, path, id_col)
-    row = coverage_df.first()
-    log.info("%s refresh: resolved %d of %d requested mart IDs", what, row["found"], row["total"])
-    seed = read_seed(spark, path, id_col, name_col)
+    seed = read_seed(dictionary.sparkSession, path, id_col, name_col)
     # The CSV round trip turns '' into NULL; decoded names are never NULL, so restore ''.
     return seed.select(id_col, F.coalesce(F.col(name_col), F.lit("")).alias(name_col))
 
 
+def _log_coverage(what: str, coverage: DataFrame) -> None:
+    row = coverage.first()
+    log.info("%s refresh: resolved %d of %d requested mart IDs", what, row["found"], row["total"])
+
+
 def refresh_gene_symbols(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode gene responses, replace the gene seed CSV, log coverage, and return the seed."""
-    path = output or work_path(spark, "gene_symbols_seed")
-    return _refresh(spark, gene_dictionary(spark, data_dir), gene_coverage(spark, data_dir), path, "ensembl_id", "gene_symbol", "gene")
+    seed = _write_and_read(gene_dictionary(spark, data_dir), output or work_path(spark, "gene_symbols_seed"), "ensembl_id", "gene_symbol")
+    _log_coverage("gene", gene_coverage(spark, data_dir, seed))
+    return seed
 
 
 def refresh_disease_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode disease responses, replace the disease seed CSV, log coverage, and return the seed."""
-    path = output or work_path(spark, "disease_names_seed")
-    return _refresh(
-        spark, disease_dictionary(spark, data_dir), disease_coverage(spark, data_dir), path, "disease_id", "disease_name", "disease"
-    )
+    seed = _write_and_read(disease_dictionary(spark, data_dir), output or work_path(spark, "disease_names_seed"), "disease_id", "disease_name")
+    _log_coverage("disease", disease_coverage(spark, data_dir, seed))
+    return seed
 
 
 def batch_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -288,19 +288,15 @@ def union_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return unions.union_relations(rels, source_column_name="_source_relation")
 
 
-def register_tables(spark: SparkSession, data_dir: str, names=TABLES) -> None:
-    """Register the data folder's tables as temporary views under their names."""
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)
-
-
 def union_by_pattern(spark: SparkSession, data_dir: str, pattern: str = "%_responses") -> DataFrame:
     """Every data-set table whose name matches the pattern, as one tagged table."""
-    register_tables(spark, data_dir)
-    return unions.union_by_pattern(spark, pattern, source_column_name="_source_relation")
+    match = unions.like_to_regex(pattern)
+    tables = {n: read_table(spark, data_dir, n) for n in sorted(TABLES) if match.match(n)}
+    if not tables:
+        raise ValueError(f"no table matches {pattern!r}")
+    return unions.union_relations(tables, source_column_name="_source_relation")
 
 
 def union_by_prefix(spark: SparkSession, data_dir: str, prefix: str = "release") -> DataFrame:
     """Every data-set table whose name starts with the prefix, as one tagged table."""
-    register_tables(spark, data_dir)
-    return unions.union_by_prefix(spark, prefix, source_column_name="_source_relation")
+    return union_by_pattern(spark, data_dir, f"{prefix}%")

@@ -12,6 +12,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -30,12 +31,15 @@ def get_session(app_name: str = "rankmart", master: str | None = None, conf: dic
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when neither is
-    set, as in a local test session, a fresh local folder is created and registered.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When neither is set, a
+    local session gets a fresh local folder; on a cluster, whose machines could not share one, that
+    is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="rankmart-checkpoints-")
     if not sc.getCheckpointDir():
         # DataFrame.checkpoint() needs the context's folder; use the one named above.

@@ -64,6 +64,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def landing_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` for streams, which find both a single file and a folder of parts
+    only through a pattern."""
+    return f"{data_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))

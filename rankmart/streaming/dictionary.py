@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankmart.operators import resolve
 from rankmart.session import work_path
-from rankmart.sources.tables import RESPONSES_SCHEMA
+from rankmart.sources.tables import RESPONSES_SCHEMA, landing_path
 from rankmart.streaming.common import read_landing, run
 
 
@@ -44,5 +44,5 @@ def stream_decode_gene_responses(spark: SparkSession, data_dir: str, table: str
     """Run the dictionary stream over the data folder's gene responses and return the table."""
     root = work_path(spark, "stream_gene_dictionary")
     table = table or f"{root}/gene_symbols"
-    dictionary_stream(spark, data_dir, table, checkpoint or f"{root}/checkpoint", file_glob="gene_responses*.parquet")
+    dictionary_stream(spark, landing_path(data_dir, "gene_responses"), table, checkpoint or f"{root}/checkpoint")
     return spark.read.parquet(table).select("ensembl_id", "gene_symbol")

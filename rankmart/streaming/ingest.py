@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.session import work_path
-from rankmart.sources.tables import ASSOCIATIONS_SCHEMA
+from rankmart.sources.tables import ASSOCIATIONS_SCHEMA, landing_path
 from rankmart.streaming.common import read_landing, run
 
 STAGED_STREAM_SQL = """
@@ -54,5 +54,5 @@ def stream_ingest_associations(spark: SparkSession, data_dir: str, sink: str | N
     """Ingest the data folder's association files as a stream and return the staged sink."""
     root = work_path(spark, "stream_ingest")
     sink = sink or f"{root}/staged"
-    ingest_stream(spark, data_dir, sink, checkpoint or f"{root}/checkpoint", file_glob="associations*.parquet")
+    ingest_stream(spark, landing_path(data_dir, "associations"), sink, checkpoint or f"{root}/checkpoint")
     return spark.read.parquet(sink)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankmart.operators import ranking
 from rankmart.session import work_path
-from rankmart.sources.tables import ASSOCIATIONS_SCHEMA
+from rankmart.sources.tables import ASSOCIATIONS_SCHEMA, landing_path
 from rankmart.streaming.common import read_landing, run
 
 QUALIFYING_COUNTS_SQL = """
@@ -45,5 +45,5 @@ def stream_qualifying_counts(spark: SparkSession, data_dir: str, table: str | No
     """Run the monitor over the data folder's association files and return its table."""
     root = work_path(spark, "stream_qualifying")
     table = table or f"{root}/counts"
-    monitor_stream(spark, data_dir, table, checkpoint or f"{root}/checkpoint", file_glob="associations*.parquet")
+    monitor_stream(spark, landing_path(data_dir, "associations"), table, checkpoint or f"{root}/checkpoint")
     return spark.read.parquet(table)

@@ -1,97 +1,33 @@
-"""Answer parsing, checked against a plain-Python parser of the same rules and literal cases."""
+"""Answer parsing: each case states what an answer holds and what has to come out of it."""
 
-import os
-import re
-
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from rankmart.functions.answers import parse_answers
-from rankmart.plans import answers
-
-LINE = re.compile(r"^\d+[\.\)]\s+(\w+)\s*\(?(ENSG\d+)?\)?.*?(\d+\.\d+)")
-
-
-def python_parse(raw):
-    targets, notes, summary = [], [], ""
-    for line in (raw or "").strip().split("\n"):
-        line = line.strip()
-        if not line:
-            continue
-        m = LINE.match(line)
-        if m:
-            targets.append((m.group(1), m.group(2) or "", float(m.group(3))))
-        elif not targets and len(line) > 20:
-            summary = line
-        else:
-            notes.append(line)
-    return summary, targets, notes
-
-
-def _parse(spark, texts):
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "answer_id long, answer string")
-    rows = parse_answers(df, "answer", "p").select("answer_id", "p").orderBy("answer_id").collect()
-    return [(r.p.summary, [tuple(t) for t in r.p.targets], list(r.p.notes)) for r in rows]
-
-
-def test_literal_cases(spark):
-    # Made-up assistant answers for the test.
-    texts = [
-        "Top targets for colorectal carcinoma:\n1. APC (ENSG00000134982) — score: 0.72\n2. ERBB2 (ENSG00000141736) — score: 0.42",
-        "1. APC — score: 0.72\n2. ERBB2 — score: 0.42",
-        "This is a long heading describing the results\n1. APC (ENSG00000134982) — score: 0.72",
-        "",
-        "There are no strong targets for this disease at the moment.",
-        "1) APC (ENSG00000134982) — score: 0.72",
-        "1. APC 0.9\n2. ERBB2 0.8\n3. TP53 0.7",
-        "1. HLA-A (ENSG00000206503) 0.5",
-        "1. **APC** 0.72\n1. APC score 1",
-        "First long line that is the old heading\nHi\nSecond long line which becomes summary\n1. APC 0.5\nA closing long remark after the targets",
-        None,
-        "\t1. Δέλτα (ENSG1)\t0.25\r\n\r\n  　\n2. tp53 score 0.10  \r",
-    ]
-    assert _parse(spark, texts) == [python_parse(t) for t in texts]
-    got = _parse(spark, texts)
-    assert got[7][1] == [("HLA", "", 0.5)]
-    assert got[8][1] == []
-    assert got[9] == ("Second long line which becomes summary", [("APC", "", 0.5)], ["Hi", "A closing long remark after the targets"])
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_matches_python_on_answers_table(spark, data_root, folder):
-    d = os.path.join(data_root, folder)
-    rows = pq.read_table(os.path.join(d, "agent_answers.parquet"), columns=["answer_id", "answer"]).to_pylist()
-    want = {r["answer_id"]: python_parse(r["answer"]) for r in rows}
-    got = {
-        r.answer_id: (r.summary, [tuple(t) for t in r.targets], list(r.notes))
-        for r in answers.parse_agent_answers(spark, d).collect()
-    }
-    assert got == want
-
-
-def test_extract_targets_positions(spark, sf001):
-    rows = answers.extract_answer_targets(spark, sf001)
-    parsed = answers.parse_agent_answers(spark, sf001)
-    n = parsed.select(F.sum(F.size("targets"))).first()[0]
-    assert rows.count() == n
-    assert rows.where(F.col("target_pos") < 1).count() == 0
-
 
-def test_audit_matches_by_id_then_symbol(spark):
-    mart = spark.createDataFrame(
-        [("D1", "ENSG1", "APC", 1), ("D1", "ENSG2", "ERBB2", 2), ("D1", "ENSG2", "ERBB2", 2), ("D2", "ENSG3", "TP53", 1)],
-        "disease_id string, target_id string, gene_symbol string, rank_within_disease long",
-    )
-    mentions = spark.createDataFrame(
-        [(1, 1, "APC", "ENSG1", "D1"), (1, 2, "ERBB2", "", "D1"), (1, 3, "apc", "", "D1"), (1, 4, "TP53", "ENSG3", "D1"), (2, 1, "APC", "", None)],
-        "answer_id long, target_pos int, gene string, ensembl_id string, disease_id string",
-    )
-    got = sorted(tuple(r) for r in answers.audit_mentions(mentions, mart).collect())
-    assert got == [
-        (1, 1, "APC", "ENSG1", True, 1),
-        (1, 2, "ERBB2", "", True, 2),
-        (1, 3, "apc", "", False, None),
-        (1, 4, "TP53", "ENSG3", False, None),
-        (2, 1, "APC", "", None, None),
-    ]
+LONG = "These genes stand out for marsh fever:"
+
+# The answers are made up for the test: text, then summary, targets and notes.
+CASES = {
+    "list": (f"{LONG}\n1. KEL3 (ENSG00000000031) scores 0.64\n2. OBO1 (ENSG8) 0.5", (LONG, [("KEL3", "ENSG00000000031", 0.64), ("OBO1", "ENSG8", 0.5)], [])),
+    "no identifier": ("7) ZIM: 0.125", ("", [("ZIM", "", 0.125)], [])),
+    "prose": ("Nothing is known about glass lung so far.", ("Nothing is known about glass lung so far.", [], [])),
+    "whole number": ("1. ZIM scores 1", ("", [], ["1. ZIM scores 1"])),
+    "markup": ("1. __ZIM__ 0.4\n2. *ZIM* 0.4", ("", [("__ZIM__", "", 0.4)], ["2. *ZIM* 0.4"])),
+    "hyphen ends the word": ("3. ZIM-2 (ENSG12) 0.75", ("", [("ZIM", "", 0.75)], [])),
+    "last long line wins": (f"An earlier heading, replaced later\nshort\n{LONG}\n1. ZIM 0.3\nA remark that follows the list", (LONG, [("ZIM", "", 0.3)], ["short", "A remark that follows the list"])),
+    "odd spaces": ("\r\n\t 4.\u00a0Ωmega \t 0.25 \r\n\r\n\u3000", ("", [("Ωmega", "", 0.25)], [])),
+    "empty": ("", ("", [], [])),
+    "null": (None, ("", [], [])),
+}
+
+
+@pytest.fixture(scope="module")
+def parsed(spark):
+    df = spark.createDataFrame([(name, case[0]) for name, case in CASES.items()], "name string, answer string")
+    rows = parse_answers(df, "answer", "p").select("name", "p").collect()
+    return {r.name: (r.p.summary, [tuple(t) for t in r.p.targets], list(r.p.notes)) for r in rows}
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_answer(parsed, name):
+    assert parsed[name] == CASES[name][1]

@@ -110,25 +110,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, query):
 
 @pytest.fixture
 def tiny_mart(spark):
-    # Made-up scores and counts for the test; the IDs and symbols are public gene and disease codes.
+    # Diseases, targets and figures are made up for the test.
     rows = [
-        ("EFO_1001951", "colorectal carcinoma", "ENSG00000134982", "APC", 0.7217, 42, 0.5, 1),
-        ("EFO_1001951", "colorectal carcinoma", "ENSG00000141736", "ERBB2", 0.4217, 38, 0.4, 2),
-        ("EFO_1001951", "colorectal carcinoma", "ENSG00000012048", "BRCA1", 0.31, 20, 0.3, 3),
-        ("EFO_0000181", "breast carcinoma", "ENSG00000141736", "ERBB2", 0.91, 99, 0.8, 1),
-        ("EFO_0000181", "breast carcinoma", "ENSG00000012048", "BRCA1", 0.88, 88, 0.7, 2),
+        ("D_marsh", "marsh fever", "T_31", "KEL3", 0.64, 12, 0.1, 1),
+        ("D_marsh", "marsh fever", "T_08", "OBO1", 0.5, 9, None, 2),
+        ("D_marsh", "marsh fever", "T_77", "T_77", 0.20004, 4, 0.9, 3),
+        ("D_glass", "D_glass", "T_08", "OBO1", 0.98765, 30, 0.2, 1),
+        ("D_glass", "D_glass", "T_12", "ZIM", 0.11, 3, 0.6, 2),
     ]
     schema = ", ".join(f"{c} {t}" for c, t in zip(ranking.MART_COLUMNS, ["string", "string", "string", "string", "double", "long", "double", "long"]))
     return spark.createDataFrame(rows, schema)
 
 
-def test_lookups_on_a_five_row_mart(spark, tiny_mart):
-    top = lookups.top_targets(tiny_mart, "EFO_1001951", 10).collect()
-    assert [r.gene_symbol for r in top] == ["APC", "ERBB2", "BRCA1"]
-    assert [r.gene_symbol for r in lookups.top_targets(tiny_mart, "EFO_1001951", 1).collect()] == ["APC"]
-    assert lookups.top_targets(tiny_mart, "EFO_9999999", 10).count() == 0
-    assert [tuple(r) for r in lookups.list_diseases(tiny_mart).collect()] == [("EFO_1001951", 3), ("EFO_0000181", 2)]
-    assert lookups.list_diseases(tiny_mart, 1).count() == 1
-    catalog = {r.disease_id: r.label for r in lookups.disease_catalog(tiny_mart).collect()}
-    assert catalog["EFO_0000181"] == "breast carcinoma (EFO_0000181)"
-    assert [r.score for r in lookups.target_scores(tiny_mart, "EFO_0000181", 5).collect()] == [0.91, 0.88]
+def test_lookups_on_a_small_mart(spark, tiny_mart):
+    assert [r.gene_symbol for r in lookups.top_targets(tiny_mart, "D_marsh", 2).collect()] == ["KEL3", "OBO1"]
+    assert lookups.top_targets(tiny_mart, "D_marsh", 50).count() == 3
+    assert lookups.top_targets(tiny_mart, "D_absent", 5).count() == 0
+    assert [tuple(r) for r in lookups.list_diseases(tiny_mart).collect()] == [("D_marsh", 3), ("D_glass", 2)]
+    assert [r.disease_id for r in lookups.list_diseases(tiny_mart, 1).collect()] == ["D_marsh"]
+    labels = {r.disease_id: r.label for r in lookups.disease_catalog(tiny_mart).collect()}
+    assert labels["D_marsh"] == "marsh fever (D_marsh)"
+    assert [r.score for r in lookups.target_scores(tiny_mart, "D_glass", 5).collect()] == [0.9877, 0.11]

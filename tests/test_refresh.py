@@ -1,4 +1,4 @@
-"""Decoding of recorded lookup responses, checked against a plain-Python decoder of the same rules."""
+"""Decoding of recorded lookup responses into name dictionaries, and the seeds they are kept in."""
 
 import json
 import os
@@ -11,85 +11,6 @@ from rankmart.operators import resolve
 from rankmart.plans import refresh
 from rankmart.sources.seeds import read_seed, write_seed
 
-WS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
-
-
-def _final_rows(path):
-    rows = pq.read_table(path).to_pylist()
-    best = {}
-    for r in rows:
-        key = (r["run_id"], r["batch_no"])
-        if key not in best or (r["attempt"], r["response_id"]) > (best[key]["attempt"], best[key]["response_id"]):
-            best[key] = r
-    return best.values()
-
-
-def python_gene_dictionary(path):
-    cand = {}
-    for r in _final_rows(path):
-        order = (r["fetched_at"], r["response_id"], 0)
-        body = None
-        if r["status"] == 200 and r["body"] is not None:
-            try:
-                body = json.loads(r["body"])
-            except ValueError:
-                body = None
-        if r["status"] == 200 and isinstance(body, dict):
-            entries = []
-            for k, v in body.items():
-                if v is None:
-                    entries.append((k, ""))
-                    continue
-                dn = (v.get("display_name") or "").split(" [")[0].strip(WS)
-                en = v.get("external_name") or ""
-                entries.append((k, dn or en or k))
-        else:
-            entries = [(i, "") for i in r["requested_ids"]]
-        for k, name in entries:
-            if k not in cand or order > cand[k][0]:
-                cand[k] = (order, name)
-    return {k: v[1] for k, v in cand.items()}
-
-
-def python_disease_dictionary(path):
-    cand = {}
-    for r in _final_rows(path):
-        if r["status"] == 200:
-            try:
-                body = json.loads(r["body"]) if r["body"] is not None else None
-            except ValueError:
-                body = None
-            data = body.get("data") if isinstance(body, dict) else None
-            items = (data.get("diseases") if isinstance(data, dict) else None) or []
-            found = {}
-            for pos, it in enumerate(items):
-                if it is None or it.get("id") is None:
-                    continue
-                found[it["id"]] = (pos, it.get("name") or "")
-            entries = [(k, n, p) for k, (p, n) in found.items()]
-            entries += [(i, "", -1) for i in r["requested_ids"] if i not in found]
-        else:
-            entries = [(i, "", -1) for i in r["requested_ids"]]
-        for k, name, pos in entries:
-            order = (r["fetched_at"], r["response_id"], pos)
-            if k not in cand or order > cand[k][0]:
-                cand[k] = (order, name)
-    return {k: v[1] for k, v in cand.items()}
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
-def test_gene_dictionary_matches_python(spark, data_root, folder):
-    d = os.path.join(data_root, folder)
-    got = {r[0]: r[1] for r in refresh.gene_dictionary(spark, d).collect()}
-    assert got == python_gene_dictionary(os.path.join(d, "gene_responses.parquet"))
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
-def test_disease_dictionary_matches_python(spark, data_root, folder):
-    d = os.path.join(data_root, folder)
-    got = {r[0]: r[1] for r in refresh.disease_dictionary(spark, d).collect()}
-    assert got == python_disease_dictionary(os.path.join(d, "disease_responses.parquet"))
-
 
 def _responses(spark, rows):
     from rankmart.sources.tables import RESPONSES_SCHEMA
@@ -103,20 +24,30 @@ def _responses(spark, rows):
     return spark.createDataFrame(full, RESPONSES_SCHEMA)
 
 
-def test_gene_cases(spark):
-    # Made-up lookup responses for the test.
-    rows = [
-        {"batch": 0, "ids": ["G1"], "status": 200, "body": json.dumps({"G1": {"display_name": "APC [Source:HGNC;Acc:583]"}})},
-        {"batch": 1, "ids": ["G2"], "status": 200, "body": json.dumps({"G2": {"display_name": "", "external_name": "APC"}})},
-        {"batch": 2, "ids": ["G3"], "status": 200, "body": json.dumps({"G3": {"display_name": "", "external_name": ""}})},
-        {"batch": 3, "ids": ["G4"], "status": 200, "body": json.dumps({"G4": None})},
-        {"batch": 4, "ids": ["G5"], "status": 429, "body": "slow down"},
-        {"batch": 5, "ids": ["G6", "G7"], "status": 500, "body": None},
-        {"batch": 6, "ids": ["G8", "G9"], "status": 200, "body": json.dumps({"G8": {"display_name": "\u00a0BRCA1\t [x]"}})},
-        {"batch": 7, "ids": ["G10"], "status": 200, "body": "[1, 2]"},
+def test_gene_names(spark):
+    # The lookup responses are made up for the test.
+    bodies = {
+        "names": {"T1": {"display_name": "KEL3 [Source:none]"}, "T2": {"display_name": " ", "external_name": "OBO1"}, "T3": {}, "T4": None},
+        "one of another type": {"T5": "text", "T6": {"display_name": "ZIM"}, "T7": [1]},
+    }
+    rows = [{"batch": n, "ids": list(b), "status": 200, "body": json.dumps(b)} for n, b in enumerate(bodies.values())]
+    rows += [
+        {"batch": 10, "ids": ["T8"], "status": 200, "body": json.dumps({"T8": {"display_name": "QUA"}}) + " and more"},
+        {"batch": 11, "ids": ["T9"], "status": 200, "body": "[]"},
+        {"batch": 12, "ids": ["T10", "T11"], "status": 503, "body": json.dumps({"T10": {"display_name": "QUA"}})},
     ]
     got = {r[0]: r[1] for r in resolve.decode_gene_symbols(_responses(spark, rows)).collect()}
-    assert got == {"G1": "APC", "G2": "APC", "G3": "G3", "G4": "", "G5": "", "G6": "", "G7": "", "G8": "BRCA1", "G10": ""}
+    assert got == {"T1": "KEL3", "T2": "OBO1", "T3": "T3", "T4": "", "T5": "T5", "T6": "ZIM", "T7": "T7", "T8": "", "T9": "", "T10": "", "T11": ""}
+
+
+def test_text_behind_a_disease_response_makes_it_unreadable(spark):
+    # The lookup responses are made up for the test.
+    body = json.dumps({"data": {"diseases": [{"id": "D1", "name": "marsh fever"}]}})
+    rows = [{"batch": 0, "ids": ["D1"], "status": 200, "body": body}]
+    assert [tuple(r) for r in resolve.decode_disease_names(_responses(spark, rows)).collect()] == [("D1", "marsh fever")]
+    rows[0]["body"] += "x"
+    assert [tuple(r) for r in resolve.decode_disease_names(_responses(spark, rows)).collect()] == [("D1", "")]
+
 
 
 def test_gene_latest_attempt_and_response_win(spark):

@@ -59,3 +59,13 @@ def test_dictionary_stream_with_late_responses_matches_batch(spark, data_root, t
     want = refresh.gene_dictionary(spark, d)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_streams_read_tables_of_one_file_and_of_several(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.001")
+    for name in ("associations", "gene_responses"):
+        read_table(spark, d, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (ingest.stream_ingest_associations, monitor.stream_qualifying_counts, dictionary.stream_decode_gene_responses):
+        one, several = job(spark, d), job(spark, str(tmp_path))
+        assert one.count() == several.count() > 0
+        assert one.exceptAll(several).isEmpty()
