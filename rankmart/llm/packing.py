@@ -13,6 +13,7 @@ import bisect
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,12 @@ class WordTokenizer(WordCache):
         return np.insert(ids, cuts, end_id), np.concatenate(([0], cuts + np.arange(1, part.size + 1)))
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a worker process runs, so later tasks find known words."""
+    return WordTokenizer(path)
+
+
 def tokenize(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize whole texts and cut those of more than ``limit`` ids.
 
@@ -72,7 +79,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_TOKENS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         for batch in batches:
             for part in slices(batch.column(1)):
                 ids, bounds = tokenizer(part)
