@@ -14,6 +14,7 @@ them. Many words are solved at once, position by position, and each distinct one
 from __future__ import annotations
 
 import os
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,6 +51,7 @@ def _hash(texts: list[bytes]) -> np.ndarray:
 class Transducer:
     """A compiled model. Ids from ``size`` up are states outside the vocabulary: a bare character, the start."""
 
+    checksum: int
     size: int
     first_byte: int
     hashes: np.ndarray
@@ -68,7 +70,8 @@ def compile_model(path: str) -> Transducer:
 
     model = sentencepiece_model_pb2.ModelProto()
     with open(path, "rb") as file:
-        model.ParseFromString(file.read())
+        data = file.read()
+    model.ParseFromString(data)
     rules = model.normalizer_spec
     if model.trainer_spec.model_type != 2 or not model.trainer_spec.byte_fallback or rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
         raise ValueError("only pair models with byte fallback, a leading space and no other normalisation are supported")
@@ -107,7 +110,7 @@ def compile_model(path: str) -> Transducer:
     order = np.argsort(hashes)
     surface = [bytes([int(p.piece[3:5], 16)]) if p.type == 6 else p.piece.replace(_SPACE, " ").encode() if p.type == 1 else b"" for p in model.pieces]
     first_byte = next(n for n, p in enumerate(model.pieces) if p.type == 6)
-    return Transducer(size, first_byte, hashes[order], np.array(list(usable.values()))[order], table[0], table[1], rank, keys, np.array([merges[k] for k in keys]), surface)
+    return Transducer(zlib.crc32(data), size, first_byte, hashes[order], np.array(list(usable.values()))[order], table[0], table[1], rank, keys, np.array([merges[k] for k in keys]), surface)
 
 
 class PieceEncoder(WordCache):
@@ -214,11 +217,22 @@ class PieceEncoder(WordCache):
         return ids, total[np.searchsorted(start, offsets)]
 
 
+_encoders: dict[int, PieceEncoder] = {}
+
+
+def worker_encoder(model: Transducer) -> PieceEncoder:
+    """One encoder for all tasks that a worker process runs, so later tasks find known words."""
+    if model.checksum not in _encoders:
+        _encoders.clear()
+        _encoders[model.checksum] = PieceEncoder(model)
+    return _encoders[model.checksum]
+
+
 def encode(model: Transducer, text: Column | str) -> Column:
     """Ids of a text column. NULL and empty texts have none."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(model)
+        encoder = worker_encoder(model)
         for texts in batches:
             parts = [pa.array([], pa.list_(pa.int32()))]
             for part in slices(texts):
