@@ -29,6 +29,8 @@ from rankmart.sources.tables import read_table
 
 _SPACE = "▁"
 _NEVER = np.float64(np.inf)
+#: Ids decoded at a time.
+_DECODED_IDS = 500_000
 
 
 def merge_pieces(text: str, ranks: dict[str, float]) -> tuple[list[str], tuple[str, str] | None]:
@@ -63,6 +65,11 @@ class Transducer:
     merge_rank: np.ndarray
     pieces: list[bytes]
 
+    def __post_init__(self):
+        sizes = np.array([len(p) for p in self.pieces])
+        self.piece_bytes = sizes, np.concatenate(([0], np.cumsum(sizes)))[:-1]
+        self.surface = np.frombuffer(b"".join(self.pieces), np.uint8)
+
 
 def compile_model(path: str) -> Transducer:
     """Compile a pair model with byte fallback and without a normalisation table."""
@@ -116,6 +123,8 @@ def compile_model(path: str) -> Transducer:
 class PieceEncoder(WordCache):
     """Encodes spaces and the word behind them."""
 
+    limit = 500_000
+
     def __init__(self, model: Transducer):
         super().__init__()
         self.model = model
@@ -228,33 +237,48 @@ def worker_encoder(model: Transducer) -> PieceEncoder:
     return _encoders[model.checksum]
 
 
+def decode_ids(model: Transducer, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+    """The text of each run of ids between two bounds."""
+    sizes, begin = model.piece_bytes[0], model.piece_bytes[1]
+    texts, row = [], 0
+    while row < len(bounds) - 1:  # a bounded number of ids at a time, or one row
+        stop = max(row + 1, int(np.searchsorted(bounds, bounds[row] + _DECODED_IDS, side="right")) - 1)
+        some = ids[bounds[row] : bounds[stop]]
+        total = np.concatenate(([0], np.cumsum(sizes[some])))
+        data = model.surface[np.repeat(begin[some] - total[:-1], sizes[some]) + np.arange(total[-1])].tobytes()
+        cuts = total[bounds[row : stop + 1] - bounds[row]].tolist()
+        texts += [data[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])]
+        row = stop
+    return texts
+
+
 def encode(model: Transducer, text: Column | str) -> Column:
-    """Ids of a text column. NULL and empty texts have none."""
+    """A text column as a struct of its ``ids`` and whether they decode to the same text
+    (``round_trip``). NULL and empty texts have no ids."""
+    kind = pa.struct([("ids", pa.list_(pa.int32())), ("round_trip", pa.bool_())])
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_encoder(model)
         for texts in batches:
-            parts = [pa.array([], pa.list_(pa.int32()))]
+            parts = [pa.array([], kind)]
             for part in slices(texts):
                 ids, bounds = encoder(part)
-                parts.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32))))
+                given = texts.slice(part.first, part.size).fill_null("").to_pylist()
+                same = [a == b for a, b in zip(decode_ids(model, ids, bounds), given)]
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                parts.append(pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], fields=list(kind)))
             yield pa.concat_arrays(parts)
 
-    return F.arrow_udf(run, "array<int>")(text)
+    return F.arrow_udf(run, "struct<ids:array<int>,round_trip:boolean>")(text)
 
 
 def decode(model: Transducer, ids: Column | str) -> Column:
     """The text of an array of ids, without the leading space; control ids have no text."""
-    sizes = np.array([len(p) for p in model.pieces])
-    surface, begin = np.frombuffer(b"".join(model.pieces), np.uint8), np.concatenate(([0], np.cumsum(sizes)))[:-1]
 
     def run(rows: pa.Array) -> pa.Array:
-        flat = rows.flatten().to_numpy(zero_copy_only=False)
-        counts = np.array([0 if n is None else n for n in pa.compute.list_value_length(rows).to_pylist()], np.int64)
-        total = np.concatenate(([0], np.cumsum(sizes[flat])))
-        data = surface[np.repeat(begin[flat] - total[:-1], sizes[flat]) + np.arange(total[-1])].tobytes()
-        ends = total[np.concatenate(([0], np.cumsum(counts)))]
-        return pa.array([data[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends.tolist(), ends[1:].tolist())], pa.string())
+        sizes = [n or 0 for n in pa.compute.list_value_length(rows).to_pylist()]
+        bounds = np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
+        return pa.array(decode_ids(model, rows.flatten().to_numpy(zero_copy_only=False), bounds), pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
@@ -267,5 +291,5 @@ def default_model() -> str:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, and tell whether decoding gives its text back."""
     model = compile_model(default_model())
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("ids", encode(model, "text"))
-    return docs.select("doc_id", F.size("ids").alias("n_ids"), "ids", (decode(model, "ids") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", encode(model, "text").alias("e"))
+    return docs.select("doc_id", F.size("e.ids").alias("n_ids"), "e.ids", "e.round_trip")
