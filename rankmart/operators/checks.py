@@ -8,7 +8,8 @@ over a large table is one scan plus at most one aggregation shuffle on its group
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -311,19 +312,40 @@ def _threshold(rule: str) -> tuple[str, float]:
     raise ValueError(f"cannot read threshold rule {rule!r}")
 
 
+@dataclass(frozen=True)
+class DataTest:
+    """A check with its own scope and way of counting, for ``check_report``.
+
+    ``check`` gets the rows of ``table`` for which ``where`` holds. ``fail_calc`` is the aggregate
+    that turns the rows it returns into a number of failures: comparisons that return every group
+    need the sum of a column, such as ``sum(diff_count)``.
+    """
+
+    table: DataFrame
+    check: Callable[[DataFrame], DataFrame]
+    where: str | None = None
+    fail_calc: str = "count(*)"
+
+    def failures(self) -> DataFrame:
+        rows = self.check(self.table.where(self.where) if self.where else self.table)
+        return rows.agg(F.coalesce(F.expr(self.fail_calc), F.lit(0)).cast("long").alias("failures"))
+
+
 def check_report(
-    checks: Mapping[str, DataFrame],
+    checks: Mapping[str, DataFrame | DataTest],
     error_if: str = "!= 0",
     warn_if: str = "!= 0",
 ) -> DataFrame:
     """One row per check: (check_name, failures, status).
 
-    ``failures`` is the number of rows the check returns. status is 'error' when ``error_if``
-    holds, else 'warn' when ``warn_if`` holds, else 'pass'. All counts run as one Spark job.
+    ``failures`` is the number of rows the check returns, or what the ``fail_calc`` of a
+    ``DataTest`` gives. status is 'error' when ``error_if`` holds, else 'warn' when ``warn_if``
+    holds, else 'pass'. All counts run as one Spark job.
     """
     err_op, err_v = _threshold(error_if)
     warn_op, warn_v = _threshold(warn_if)
-    parts = [df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures") for name, df in checks.items()]
+    tests = {name: c if isinstance(c, DataTest) else DataTest(c, lambda rows: rows) for name, c in checks.items()}
+    parts = [t.failures().select(F.lit(name).alias("check_name"), "failures") for name, t in tests.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

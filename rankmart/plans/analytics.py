@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rankmart.functions.scalar import haversine_distance
 from rankmart.operators import graph, learn, ranking, stats
-from rankmart.plans import CURRENT_RELEASE, PREVIOUS_RELEASE
+from rankmart.plans import CURRENT_RELEASE
 from rankmart.plans.mart import rank_targets
 from rankmart.sources.tables import read_associations, read_table
 
@@ -133,21 +133,25 @@ def disease_target_pagerank(spark: SparkSession, data_dir: str, release: str = C
     return graph.bipartite_pagerank(qualifying_edges(spark, data_dir, release), tol=tol)
 
 
-def predict_missing_associations(
-    spark: SparkSession, data_dir: str, train_release: str = PREVIOUS_RELEASE, target_release: str = CURRENT_RELEASE
-) -> DataFrame:
-    """Scores predicted for disease-target pairs not observed when the model was trained.
+def predict_missing_associations(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE) -> DataFrame:
+    """Scores predicted for disease-target pairs that earlier releases had and ``release`` lacks.
 
-    Factors are learned from the pair scores of ``train_release``; every pair that appears in
-    ``target_release`` but was unobserved in training gets a predicted score (baseline offsets
-    plus latent factors), next to the score later observed, so the prediction quality can be
-    measured on held-out data.
+    The model learns from the pair scores of ``release``. ``last_score`` is the best score in the
+    newest release that still had the pair (NULL if it had none), to compare the prediction with.
     """
-    train = learn.pair_scores(read_associations(spark, data_dir, train_release))
-    later = learn.pair_scores(read_associations(spark, data_dir, target_release))
-    unseen = later.join(train.select("disease_id", "target_id"), ["disease_id", "target_id"], "left_anti")
-    predicted = learn.predict_unobserved(train, unseen.select("disease_id", "target_id"))
-    return predicted.join(unseen.withColumnRenamed("score", "observed_score"), ["disease_id", "target_id"])
+    key = ["disease_id", "target_id"]
+    pair = [F.col("diseaseId").alias("disease_id"), F.col("targetId").alias("target_id")]
+    current = read_associations(spark, data_dir, release)
+    score = F.nanvl("associationScore", F.lit(None).cast("double"))
+    earlier = (
+        read_associations(spark, data_dir)
+        .where((F.col("release") < release) & F.col("diseaseId").isNotNull() & F.col("targetId").isNotNull())
+        .groupBy(*pair, "release").agg(F.max(score).alias("score"))
+        .groupBy(*key).agg(F.max_by("score", "release").alias("last_score"))
+    )
+    missing = earlier.join(current.select(*pair), key, "left_anti")
+    predicted = learn.predict_unobserved(learn.pair_scores(current), missing.select(*key))
+    return predicted.join(missing, key)
 
 
 def cluster_diseases(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE, k: int = 8) -> DataFrame:

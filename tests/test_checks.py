@@ -149,6 +149,18 @@ def test_report_statuses(spark):
     assert warned == {"b": "warn"}
 
 
+def test_report_counts_by_column_and_scope(spark):
+    a, b = _df(spark, [(1,), (1,), (2,)], "g int"), _df(spark, [(1,), (1,), (2,), (2,)], "g int")
+
+    def test(left, where=None):
+        return checks.DataTest(left, lambda rows: checks.check_equal_rowcount(rows, b, ["g"]), where, "sum(diff_count)")
+
+    report = checks.check_report({"same": test(b), "less": test(a), "scoped": test(a, "g = 1"), "none": test(a, "g > 5")})
+    assert {r.check_name: (r.failures, r.status) for r in report.collect()} == {
+        "same": (0, "pass"), "less": (1, "error"), "scoped": (0, "pass"), "none": (0, "pass")
+    }
+
+
 def test_fused_report_counts_equal_each_check(spark, odd, sf001):
     from rankmart.plans import quality
 

@@ -39,3 +39,15 @@ def test_clusters_recover_planted_groups(spark):
     labels = [got[f"D{i:02d}"] for i in range(40)]
     agree = sum(int(a == b) for a, b in zip(labels, group))
     assert agree in (0, 40)
+
+
+def test_predicted_pairs_are_missing_now(spark, sf001):
+    from rankmart.plans import analytics
+    from rankmart.sources.tables import read_associations
+
+    rows = read_associations(spark, sf001).select("diseaseId", "targetId", "release").distinct().collect()
+    now = {(r[0], r[1]) for r in rows if r[2] == "26.03"}
+    before = {(r[0], r[1]) for r in rows if r[2] < "26.03" and r[0] and r[1]}
+    got = analytics.predict_missing_associations(spark, sf001).collect()
+    assert len(got) == len(before - now) > 0 and {(r.disease_id, r.target_id) for r in got} == before - now
+    assert all(0 <= r.predicted_score <= 1 for r in got)
