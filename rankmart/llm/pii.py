@@ -1,10 +1,10 @@
 """Personal data: detected entities are replaced by surrogates of the same kind and format.
 
 Surrogates depend on a secret key and the entity alone, so an entity has the same surrogate in every
-document and nothing has to be looked up or shuffled. Digits of phone numbers, card numbers and
+document and texts need not be shuffled. Digits of phone numbers, card numbers and
 addresses go through a keyed permutation of all numbers of their length, so two entities never share
-a surrogate. Mail addresses and names are drawn from a keyed hash; a check over all documents makes
-sure that no two share one, and moves on to the next variant of the key if they do.
+a surrogate. Mail addresses and names are drawn from a keyed hash with trillions of values; the few that
+still draw the same one are looked up over all documents and told apart by further syllables.
 
 A surrogate keeps what a reader or a parser relies on: separators and country code of a phone number,
 upper case, the number of words of a name, its script, and the gender that its title tells. Only
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankmart.sources.tables import read_table
@@ -32,9 +32,12 @@ PATTERNS = {
 }
 _ANY = "|".join(PATTERNS.values())
 
-#: Syllables of surrogate names, and how their letters are written in Cyrillic.
-_SYLLABLES = [a + b for a in "bdfgklmnprstvz" for b in ("a", "e", "i", "o", "u", "an", "el", "or")]
-_LATIN, _CYRILLIC = "abdefgiklmnoprstuvz", "абдефгиклмнопрстувз"
+#: The 128 syllables of surrogate names, and how their letters are written in Cyrillic. A word can be
+#: split into them in one way only, so words of different syllables differ.
+_SYLLABLES = [a + b for a in "bcdfghklmnprstvz" for b in ("a", "e", "i", "o", "u", "an", "el", "or")]
+_LATIN, _CYRILLIC = "abcdefghiklmnoprstuvz", "абцдефгхиклмнопрстувз"
+#: Syllables drawn for a name: 2**42 words.
+DRAWN = 6
 
 
 def _draw(key: str, *parts: Column | str) -> Column:
@@ -98,23 +101,40 @@ def _address(key: str, entity: Column) -> Column:
 
 
 def _word(seed: Column, syllables: int) -> Column:
-    """A pronounceable word from the bits of ``seed``."""
-    table, size = F.array(*map(F.lit, _SYLLABLES)), len(_SYLLABLES)
-    return F.concat(*(F.get(table, (F.floor(seed / size**n) % size).cast("int")) for n in range(syllables)))
+    """A pronounceable word, of which each syllable takes seven bits of ``seed``."""
+    table = F.array(*map(F.lit, _SYLLABLES))
+    return F.concat(*(F.get(table, F.shiftright(seed, 7 * n).bitwiseAND(F.lit(127)).cast("int")) for n in range(syllables)))
 
 
-def _mail(key: str, entity: Column) -> Column:
+def _identity(entity: Column) -> Column:
+    """What the surrogate of a mail address or name is drawn from."""
+    return F.when(entity.contains("@"), F.lower(entity)).otherwise(F.regexp_replace(entity, r"^\S+\x20", ""))
+
+
+def _drawn(key: str, identity: Column) -> Column:
+    """The drawn words of a mail address or name."""
+    mail = F.concat(_word(_draw(key, "mail", "1", identity), DRAWN), F.lit("."), _word(_draw(key, "mail", "2", identity), DRAWN))
+    return F.when(identity.contains("@"), mail).otherwise(_word(_draw(key, "name", "1", identity), DRAWN))
+
+
+def _own(key: str, identity: Column, places: Column | None) -> Column:
+    """The drawn words, with two more syllables for an identity that ``places`` lists."""
+    if places is None:
+        return _drawn(key, identity)
+    return F.concat(_drawn(key, identity), F.coalesce(_word(F.try_element_at(places, identity), 2), F.lit("")))
+
+
+def _mail(key: str, entity: Column, places: Column | None) -> Column:
     """Another address at a domain that is reserved for examples."""
-    same = F.lower(entity)
-    out = F.concat(_word(_draw(key, "mail", "1", same), 5), F.lit("."), _word(_draw(key, "mail", "2", same), 5), F.lit("@example.com"))
-    return F.when((entity == F.upper(entity)) & (entity != same), F.upper(out)).otherwise(out)
+    out = F.concat(_own(key, _identity(entity), places), F.lit("@example.com"))
+    return F.when((entity == F.upper(entity)) & (entity != F.lower(entity)), F.upper(out)).otherwise(out)
 
 
-def _name(key: str, entity: Column) -> Column:
+def _name(key: str, entity: Column, places: Column | None) -> Column:
     """Title, then as many other names as there were, in the same script and of the same gender."""
-    title, names = F.substring_index(entity, " ", 1), F.regexp_replace(entity, r"^\S+\x20", "")
+    title, names = F.substring_index(entity, " ", 1), _identity(entity)
     hers, cyrillic = title.rlike(f"^(?:{_HER})$"), names.rlike(r"\p{IsCyrillic}")
-    first = F.concat(_word(_draw(key, "name", "1", names), 4), F.when(hers, F.lit("na")).otherwise(F.lit("ro")))
+    first = F.concat(_own(key, names, places), F.when(hers, F.lit("na")).otherwise(F.lit("ro")))
     last = F.when(names.contains(" "), F.concat(F.lit(" "), _word(_draw(key, "name", "2", names), 5))).otherwise(F.lit(""))
     latin = F.concat(first, last)
     return F.concat(title, F.lit(" "), F.initcap(F.when(cyrillic, F.translate(latin, _LATIN, _CYRILLIC)).otherwise(latin)))
@@ -128,13 +148,13 @@ def kind_of(entity: Column) -> Column:
     )
 
 
-def surrogate(entity: Column, key: str) -> Column:
-    """The keyed surrogate of a detected entity."""
+def surrogate(entity: Column, key: str, places: Column | None = None) -> Column:
+    """The keyed surrogate of a detected entity; ``places`` comes from :func:`shared_draws`."""
     code = F.regexp_extract(entity, r"^(\+\d{1,3}[\x20.-]?)?", 1)
     phone = F.concat(code, _digits(key, "phone", F.substring(entity, F.length(code) + 1, F.length(entity))))
     kind = kind_of(entity)
     return (
-        F.when(kind == "mail", _mail(key, entity)).when(kind == "name", _name(key, entity)).when(kind == "address", _address(key, entity))
+        F.when(kind == "mail", _mail(key, entity, places)).when(kind == "name", _name(key, entity, places)).when(kind == "address", _address(key, entity))
         .when(kind == "card", _digits(key, "card", entity)).otherwise(phone)
     )
 
@@ -144,22 +164,26 @@ def entities(text: Column) -> Column:
     return F.when(text.rlike(rf"[0-9@]|{_HIS}|{_HER}"), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
 
 
-def distinct_key(docs: DataFrame, key: str) -> str:
-    """The key, or its first variant under which no two mail addresses or names share a surrogate."""
+def shared_draws(docs: DataFrame, key: str) -> Column | None:
+    """A map from each mail address or name whose drawn words an earlier one has too to its place
+    among them, or None where all differ.
+
+    Of n names about n * n / 2**43 are in it (12 of ten million), so it fits into the plan.
+    """
     found = docs.select(F.explode(entities(F.col("text"))).alias("entity")).where(kind_of(F.col("entity")).isin("mail", "name"))
-    found = found.select(F.when(F.col("entity").contains("@"), F.lower("entity")).otherwise(F.col("entity")).alias("entity")).distinct()
-    variant, tried = key, 0
-    while not found.groupBy(surrogate(F.col("entity"), variant).alias("s")).count().where("count > 1").isEmpty():
-        tried += 1
-        variant = f"{key}#{tried}"
-    return variant
+    found = found.select(_identity(F.col("entity")).alias("identity")).distinct()
+    place = F.row_number().over(Window.partitionBy("drawn").orderBy("identity")) - 1
+    rows = found.withColumn("drawn", _drawn(key, F.col("identity"))).select("identity", place.alias("place")).where("place > 0").collect()
+    if not rows:
+        return None
+    return F.map_from_arrays(F.lit([r["identity"] for r in rows]), F.lit([r["place"] for r in rows]))
 
 
 def mask(docs: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in ``text``; other columns, NULL texts and all other characters stay."""
-    key, text = distinct_key(docs, key), F.col("text")
+    places, text = shared_draws(docs, key), F.col("text")
     # Texts between the entities, each followed by the surrogate of the next one.
-    joined = F.zip_with(F.split(text, _ANY, -1), F.transform(entities(text), lambda e: surrogate(e, key)), lambda gap, s: F.concat(gap, F.coalesce(s, F.lit(""))))
+    joined = F.zip_with(F.split(text, _ANY, -1), F.transform(entities(text), lambda e: surrogate(e, key, places)), lambda gap, s: F.concat(gap, F.coalesce(s, F.lit(""))))
     return docs.withColumn("text", F.when(F.size(entities(text)) > 0, F.array_join(joined, "")).otherwise(text))
 
 
