@@ -5,6 +5,7 @@ The first pass sums character-class and word histograms of every language over a
 word histogram has a fixed number of hashed cells, of which the fullest of a language are its common
 words. The second pass takes the Jensen-Shannon distance (0 to 1) between each document's
 histograms and those of its language, and rejects the document where a distance is above its bound.
+A document without a language is held against the language it is nearest to.
 Short documents have noisy histograms, so a rule only speaks above a minimum length.
 """
 
@@ -30,8 +31,8 @@ _CLASS[97:123], _CLASS[65:91], _CLASS[48:58], _CLASS[128:] = 0, 1, 2, 6
 _CLASS[WHITESPACE] = 3
 _CLASS[byte_table(b".,;:'\"()-!?")] = 4
 _SYMBOL = byte_table(b"#*$%&|<>")
-_POOLED = ""
-
+#: Stands for a missing language.
+_NONE = ""
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _VERDICT = pa.schema(
@@ -51,7 +52,6 @@ class Rules:
     max_word_distance: float = 0.48
     min_common_words_length: int = 50
     common_words: int = 64
-    max_languages: int = 200
 
 
 def _per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -73,7 +73,7 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 def _language_histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
-        langs = np.array([x or _POOLED for x in batch.column(0).to_pylist()], dtype=object)
+        langs = np.array([x or _NONE for x in batch.column(0).to_pylist()], dtype=object)
         for part in slices(batch.column(1)):
             own = langs[part.first : part.first + part.size]
             start, end, text = part.words()
@@ -101,11 +101,30 @@ def _histogram_rows(sums: dict[str, np.ndarray]) -> pa.RecordBatch:
     )
 
 
-def language_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Character-class shares, common word cells and their shares, for each language over all documents.
+@dataclass(frozen=True)
+class References:
+    """What is usual in each language: a row each of character-class shares, common word cells, and the
+    shares of these and of all other words. Languages with fewer common words are filled up with an
+    extra cell that no word has."""
+
+    row: dict[str, int]
+    classes: np.ndarray
+    common: np.ndarray
+    words: np.ndarray
+
+    def nearest(self, classes: np.ndarray, cells: np.ndarray) -> tuple[float, float]:
+        """Character and word distance of one document to the language where their sum is least."""
+        counts = np.bincount(cells, minlength=WORD_CELLS + 1)[self.common]
+        counts = np.column_stack([counts, len(cells) - counts.sum(1)])
+        character, word = jensen_shannon(_shares(classes[None, :]), self.classes), jensen_shannon(_shares(counts), self.words)
+        best = np.argmin(character + word)
+        return character[best], word[best]
 
-    The driver receives at most ``max_languages`` times ``common_words`` rows. Further languages,
-    and documents without one, use the reference of all documents together, under the key ''.
+
+def language_references(docs: DataFrame, rules: Rules = Rules()) -> References:
+    """The references of all languages of the documents; of all documents together if none has a language.
+
+    The driver receives one row for each language, with ``common_words`` cells at most.
     """
     sums = (
         docs.select("lang", "text")
@@ -114,35 +133,29 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> dict[str, tu
         .agg(F.sum("n").alias("n"))
     )
     word = F.col("cell") >= _CLASSES
-    largest = (
-        sums.where(~word).groupBy("lang").agg(F.sum("n").alias("size"))
-        .where(F.col("lang") != _POOLED).orderBy(F.desc("size"), "lang").limit(rules.max_languages)
-    )
-    everything = sums.groupBy("cell").agg(F.sum("n").alias("n")).select(F.lit(_POOLED).alias("lang"), "cell", "n")
-    kept = sums.join(largest.select("lang"), "lang", "left_semi").unionByName(everything)
     fullest = Window.partitionBy("lang", word).orderBy(F.desc("n"), "cell")
     rows = (
-        kept.withColumn("words", F.sum(F.when(word, F.col("n"))).over(Window.partitionBy("lang")))
+        sums.withColumn("words", F.sum(F.when(word, F.col("n"))).over(Window.partitionBy("lang")))
         .withColumn("place", F.row_number().over(fullest))
         .where(~word | (F.col("place") <= rules.common_words))
-        .collect()
+        .groupBy("lang").agg(F.max("words").alias("words"), F.sort_array(F.collect_list(F.struct("cell", "n"))).alias("top"))
+        .select("lang", "words", "top.cell", "top.n").orderBy("lang").collect()
     )
-    out = {}
-    for lang in {r["lang"] for r in rows}:
-        own = [r for r in rows if r["lang"] == lang]
-        classes = np.zeros(_CLASSES)
-        for r in own:
-            if r["cell"] < _CLASSES:
-                classes[r["cell"]] = r["n"]
-        common = sorted((r["cell"] - _CLASSES, r["n"]) for r in own if r["cell"] >= _CLASSES)
-        total = max([1, *(r["words"] or 0 for r in own)])
-        shares = np.array([n / total for _, n in common] or np.zeros(0))
-        out[lang] = (classes / max(1, classes.sum()), np.array([c for c, _ in common], dtype=np.int64), np.append(shares, max(0.0, 1 - shares.sum())))
-    return out
+    rows = [r for r in rows if r["lang"] != _NONE] or rows
+    classes, common = np.zeros((len(rows), _CLASSES)), np.full((len(rows), rules.common_words), WORD_CELLS)
+    words = np.zeros((len(rows), rules.common_words + 1))
+    for k, r in enumerate(rows):
+        cell, n = np.array(r["cell"]), np.array(r["n"])
+        own = cell >= _CLASSES
+        classes[k, cell[~own]] = n[~own]
+        common[k, : own.sum()] = cell[own] - _CLASSES
+        words[k, : own.sum()] = n[own] / max(1, r["words"] or 0)
+    words[:, -1] = np.maximum(0, 1 - words.sum(1))
+    return References({r["lang"]: k for k, r in enumerate(rows)}, _shares(classes), common, words)
 
 
 def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance with base-2 logarithms between each row of p and the histogram q."""
+    """Jensen-Shannon distance with base-2 logarithms between each row of p and the histogram q, or its row of q."""
     m = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         left = np.where(p > 0, p * np.log2(p / m), 0).sum(1)
@@ -193,8 +206,8 @@ def quality(docs: DataFrame, rules: Rules = Rules()) -> Column:
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent`` percent of
     them in repeated three-word windows. ``kept``: neither that nor a distance above its bound. A
-    NULL text counts as empty and fails; repeated rows are judged each on its own; an unknown or
-    missing ``lang`` is compared with all documents together.
+    NULL text counts as empty and fails; repeated rows are judged each on its own; without a ``lang``,
+    the nearest language counts.
     """
     references = language_references(docs, rules)
 
@@ -202,20 +215,22 @@ def quality(docs: DataFrame, rules: Rules = Rules()) -> Column:
         langs, out = langs.to_pylist(), [_VERDICT.empty_table()]
         for part in slices(texts):
             m = measure(part)
-            own = np.array([x if x in references else _POOLED for x in langs[part.first : part.first + part.size]], dtype=object)
+            own = np.array([references.row.get(x or _NONE, -1) for x in langs[part.first : part.first + part.size]])
             classes, words, cells, text = _classes(part), m["n_words"], _cells(m["hashes"]), m["text"]
             character, word = np.zeros(part.size), np.zeros(part.size)
-            for lang in set(own):
-                mine = np.flatnonzero(own == lang)
-                shares, common, expected = references[lang]
-                character[mine] = jensen_shannon(_shares(classes[mine]), shares)
-                place = np.full(WORD_CELLS, len(common))
+            for lang in set(own[own >= 0]):
+                mine, common = np.flatnonzero(own == lang), references.common[lang]
+                character[mine] = jensen_shannon(_shares(classes[mine]), references.classes[lang])
+                place = np.full(WORD_CELLS + 1, len(common))
                 place[common] = np.arange(len(common))
                 row = np.full(part.size, -1)
                 row[mine] = np.arange(len(mine))
                 inside, width = row[text] >= 0, len(common) + 1
                 counts = np.bincount(row[text[inside]] * width + place[cells[inside]], minlength=len(mine) * width)
-                word[mine] = jensen_shannon(_shares(counts.reshape(-1, width)), expected)
+                word[mine] = jensen_shannon(_shares(counts.reshape(-1, width)), references.words[lang])
+            for k in np.flatnonzero(own < 0) if references.row else ():
+                begin, end = np.searchsorted(text, [k, k + 1])
+                character[k], word[k] = references.nearest(classes[k], cells[begin:end])
             failed = (words < rules.min_words) | (100 * m["n_repeat_words"] > rules.max_repeat_percent * words)
             far = (character > rules.max_character_distance) & (classes.sum(1) >= rules.min_characters)
             far |= (word > rules.max_word_distance) & (words >= rules.min_common_words_length)
