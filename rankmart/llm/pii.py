@@ -7,12 +7,15 @@ a surrogate. Mail addresses and names are drawn from a keyed hash with trillions
 still draw the same one are looked up over all documents and told apart by further syllables.
 
 A surrogate keeps what a reader or a parser relies on: separators and country code of a phone number,
-upper case, the number of words of a name, its script, and the gender that its title tells. Only
-DataFrame functions are used.
+upper case, the number of words of a name, its script, and the gender that its title tells. Each word of
+a name has a surrogate of its own, so 'Mr. Smith' stays related to 'Mr. John Smith'. Names are found by
+their titles; other mentions of their words in the same document are replaced too, also where such a
+word means something else. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,12 +26,25 @@ from rankmart.sources.tables import read_table
 _WORD = r"\p{L}\p{N}_"
 #: Titles by the gender they tell; a title without its full stop has to be spelled out.
 _HIS, _HER = r"Mr\.|Herr|Señor|Sr\.|Monsieur|господин|г-н", r"Mrs\.|Ms\.|Miss|Frau|Señora|Sra\.|Madame|Mme|госпожа|г-жа"
+#: Further titles behind the first one.
+_MORE = (
+    r"(?:Dra?|Profa?|Dipl|Ing|Mag|Lic|med|jur|phil|rer|nat|pol|Hon|Rev|Capt|Col|Gen|Lt|Sgt)\."
+    r"|(?:Do[ck]tor|Profess?or)(?:a|in)?(?!\p{L})|Docteur|Professeur|доктор|профессор|д-р"
+)
+_TITLE = rf"(?:{_HIS}|{_HER})(?:[\x20-]?(?:{_MORE}))*+(?:\x20|(?<=\.))"
+#: A word of a name, such as McDonald or O'Neil, but without the 's of a genitive; after a hyphen also a small one.
+_CAPITAL = r"\p{Lu}(?:(?<=[DLMNO])['’](?=\p{L}{2}))?[\p{L}\p{M}]*+(?:['’]\p{Lu}[\p{L}\p{M}]*+)*+"
+_SMALL = r"\p{Ll}[\p{L}\p{M}]*+"
+_PART = rf"(?<![\p{{L}}\p{{M}}]){_CAPITAL}|(?<=\p{{L}}-){_SMALL}"
+#: What stands between the words of a name and stays: 'van der', "d'", 'al-'.
+_LINK = r"(?:(?:v[oa]n|de|del|di|da|do|dos|das|du|des|bin|ibn|ter|ten|af|av|y)(?:\x20(?:der|den|dem|het|la|las|los|le))?\x20|[dl]['’]|[ae]l-)"
+_FULL = rf"(?:\p{{Lu}}\.[\x20-]?(?=\p{{Lu}}|{_LINK}))*+{_LINK}*+{_CAPITAL}(?:-(?:{_LINK}?{_CAPITAL}|{_SMALL}))*+"
 PATTERNS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": rf"(?<![{_WORD}.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){{3}}(?![{_WORD}]|\.\d)",
     "phone": rf"(?<![{_WORD}+])(?:\+\d{{1,3}}[\x20.-]?)?(?:\(\d{{3}}\)\x20?|\d{{3}}[\x20.-])\d{{3}}[\x20.-]\d{{4}}(?![{_WORD}])",
     "card": rf"(?<![{_WORD}])(?:\d{{13,19}}|\d{{4}}(?:[\x20-]\d{{4}}){{3}})(?![{_WORD}])",
-    "name": rf"(?<![{_WORD}])(?:{_HIS}|{_HER})\x20\p{{Lu}}\p{{Ll}}+(?:\x20\p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<![{_WORD}]){_TITLE}{_FULL}(?:\x20(?!(?:{_HIS}|{_HER}|Jr|Sr|II+|IV)(?!\p{{L}})){_FULL})*+",
 }
 _ANY = "|".join(PATTERNS.values())
 
@@ -36,8 +52,10 @@ _ANY = "|".join(PATTERNS.values())
 #: split into them in one way only, so words of different syllables differ.
 _SYLLABLES = [a + b for a in "bcdfghklmnprstvz" for b in ("a", "e", "i", "o", "u", "an", "el", "or")]
 _LATIN, _CYRILLIC = "abcdefghiklmnoprstuvz", "абцдефгхиклмнопрстувз"
-#: Syllables drawn for a name: 2**42 words.
+#: Syllables drawn for a word of a name: 2**42 words.
 DRAWN = 6
+#: Capital letters by alphabet, for initials.
+_CAPITALS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝŁŚŠŽ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЩЭЮЯ"]
 
 
 def _draw(key: str, *parts: Column | str) -> Column:
@@ -106,13 +124,28 @@ def _word(seed: Column, syllables: int) -> Column:
     return F.concat(*(F.get(table, F.shiftright(seed, 7 * n).bitwiseAND(F.lit(127)).cast("int")) for n in range(syllables)))
 
 
-def _identity(entity: Column) -> Column:
-    """What the surrogate of a mail address or name is drawn from."""
-    return F.when(entity.contains("@"), F.lower(entity)).otherwise(F.regexp_replace(entity, r"^\S+\x20", ""))
+def _names(entity: Column) -> Column:
+    """A name without its titles."""
+    return F.regexp_replace(entity, f"^{_TITLE}", "")
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+
+def _filled(text: Column, pattern: str, others: Column) -> Column:
+    """The text with the others in the places of its matches."""
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), others, lambda gap, x: F.concat(gap, F.coalesce(x, F.lit("")))), "")
+
+
+def _identities(entity: Column) -> Column:
+    """What the surrogate of a mail address or name is drawn from: the address, or each word longer than an initial."""
+    words = F.transform(_matches(_names(entity), _PART), F.lower)
+    return F.when(entity.contains("@"), F.array(F.lower(entity))).otherwise(F.filter(words, lambda w: F.length(w) > 1))
 
 
 def _drawn(key: str, identity: Column) -> Column:
-    """The drawn words of a mail address or name."""
+    """The drawn words of a mail address, or the drawn word of a word of a name."""
     mail = F.concat(_word(_draw(key, "mail", "1", identity), DRAWN), F.lit("."), _word(_draw(key, "mail", "2", identity), DRAWN))
     return F.when(identity.contains("@"), mail).otherwise(_word(_draw(key, "name", "1", identity), DRAWN))
 
@@ -126,18 +159,51 @@ def _own(key: str, identity: Column, places: Column | None) -> Column:
 
 def _mail(key: str, entity: Column, places: Column | None) -> Column:
     """Another address at a domain that is reserved for examples."""
-    out = F.concat(_own(key, _identity(entity), places), F.lit("@example.com"))
+    out = F.concat(_own(key, F.lower(entity), places), F.lit("@example.com"))
     return F.when((entity == F.upper(entity)) & (entity != F.lower(entity)), F.upper(out)).otherwise(out)
 
 
+def _initial(key: str, letter: Column) -> Column:
+    """Another letter of the same alphabet."""
+    seed = int(hashlib.sha256(key.encode()).hexdigest(), 16)
+    turns = [1 + seed % (len(x) - 1) for x in _CAPITALS]
+    return F.translate(letter, "".join(_CAPITALS), "".join(x[n:] + x[:n] for x, n in zip(_CAPITALS, turns)))
+
+
+def _in_case_of(word: Column, other: Column) -> Column:
+    """The other word with capitals as in ``word``."""
+    upper = (F.length(word) > 1) & (word == F.upper(word))
+    return F.when(upper, F.upper(other)).when(word.rlike(r"^\p{Lu}"), F.initcap(other)).otherwise(other)
+
+
+def _parts(key: str, entity: Column, places: Column | None) -> Column:
+    """The words of a name, each with its surrogate in the same script. A first name has a further
+    syllable that tells the gender."""
+    names, ending = _names(entity), F.when(entity.rlike(f"^(?:{_HER})"), "na").otherwise("ro")
+    first = names.rlike(r"^\p{Lu}[^\x20.]*\x20")
+
+    def change(word: Column, at: Column) -> Column:
+        latin = F.concat(_own(key, F.lower(word), places), F.when((at == 0) & first, ending).otherwise(F.lit("")))
+        other = F.when(word.rlike(r"\p{IsCyrillic}"), F.translate(latin, _LATIN, _CYRILLIC)).otherwise(latin)
+        return F.struct(word.alias("word"), F.when(F.length(word) == 1, _initial(key, word)).otherwise(other).alias("other"))
+
+    return F.transform(_matches(names, _PART), change)
+
+
 def _name(key: str, entity: Column, places: Column | None) -> Column:
-    """Title, then as many other names as there were, in the same script and of the same gender."""
-    title, names = F.substring_index(entity, " ", 1), _identity(entity)
-    hers, cyrillic = title.rlike(f"^(?:{_HER})$"), names.rlike(r"\p{IsCyrillic}")
-    first = F.concat(_own(key, names, places), F.when(hers, F.lit("na")).otherwise(F.lit("ro")))
-    last = F.when(names.contains(" "), F.concat(F.lit(" "), _word(_draw(key, "name", "2", names), 5))).otherwise(F.lit(""))
-    latin = F.concat(first, last)
-    return F.concat(title, F.lit(" "), F.initcap(F.when(cyrillic, F.translate(latin, _LATIN, _CYRILLIC)).otherwise(latin)))
+    """The titles, then as many other names as there were."""
+    others = F.transform(_parts(key, entity, places), lambda p: _in_case_of(p["word"], p["other"]))
+    return F.concat(F.regexp_extract(entity, f"^{_TITLE}", 0), _filled(_names(entity), _PART, others))
+
+
+def _mentions(text: Column, parts: Column) -> Column:
+    """The text with surrogates for the given words of names."""
+
+    def change(word: Column) -> Column:
+        same = F.get(F.filter(parts, lambda p: F.lower(p["word"]) == F.lower(word)), F.lit(0))
+        return F.coalesce(_in_case_of(word, same["other"]), word)
+
+    return _filled(text, _PART, F.transform(_matches(text, _PART), change))
 
 
 def kind_of(entity: Column) -> Column:
@@ -161,17 +227,17 @@ def surrogate(entity: Column, key: str, places: Column | None = None) -> Column:
 
 def entities(text: Column) -> Column:
     """All entities of a text in order; the quick first test spares most texts the full patterns."""
-    return F.when(text.rlike(rf"[0-9@]|{_HIS}|{_HER}"), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)))
+    return F.when(text.rlike(rf"[0-9@]|{_HIS}|{_HER}"), _matches(text, _ANY))
 
 
 def shared_draws(docs: DataFrame, key: str) -> Column | None:
-    """A map from each mail address or name whose drawn words an earlier one has too to its place
-    among them, or None where all differ.
+    """A map from each mail address or word of a name whose drawn words an earlier one has too to its
+    place among them, or None where all differ.
 
-    Of n names about n * n / 2**43 are in it (12 of ten million), so it fits into the plan.
+    Of n words about n * n / 2**43 are in it (12 of ten million), so it fits into the plan.
     """
     found = docs.select(F.explode(entities(F.col("text"))).alias("entity")).where(kind_of(F.col("entity")).isin("mail", "name"))
-    found = found.select(_identity(F.col("entity")).alias("identity")).distinct()
+    found = found.select(F.explode(_identities(F.col("entity"))).alias("identity")).distinct()
     place = F.row_number().over(Window.partitionBy("drawn").orderBy("identity")) - 1
     rows = found.withColumn("drawn", _drawn(key, F.col("identity"))).select("identity", place.alias("place")).where("place > 0").collect()
     if not rows:
@@ -182,9 +248,19 @@ def shared_draws(docs: DataFrame, key: str) -> Column | None:
 def mask(docs: DataFrame, key: str) -> DataFrame:
     """The documents with surrogates in ``text``; other columns, NULL texts and all other characters stay."""
     places, text = shared_draws(docs, key), F.col("text")
-    # Texts between the entities, each followed by the surrogate of the next one.
-    joined = F.zip_with(F.split(text, _ANY, -1), F.transform(entities(text), lambda e: surrogate(e, key, places)), lambda gap, s: F.concat(gap, F.coalesce(s, F.lit(""))))
-    return docs.withColumn("text", F.when(F.size(entities(text)) > 0, F.array_join(joined, "")).otherwise(text))
+
+    def write(found: Column, parts: Column) -> Column:
+        others = F.transform(found, lambda e: surrogate(e, key, places))
+        gaps = F.split(text, _ANY, -1)
+        gaps = F.when(F.size(parts) > 0, F.transform(gaps, lambda gap: _mentions(gap, parts))).otherwise(gaps)
+        return F.array_join(F.zip_with(gaps, others, lambda gap, s: F.concat(gap, F.coalesce(s, F.lit("")))), "")
+
+    def change(found: Column) -> Column:
+        names = F.filter(found, lambda e: kind_of(e) == "name")
+        parts = F.flatten(F.transform(names, lambda e: _parts(key, e, places)))
+        return _step([found, F.filter(parts, lambda p: F.length(p["word"]) > 1)], write)
+
+    return docs.withColumn("text", F.when(F.size(entities(text)) > 0, _step([entities(text)], change)).otherwise(text))
 
 
 def masked_documents(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
