@@ -39,11 +39,30 @@ _PART = rf"(?<![\p{{L}}\p{{M}}]){_CAPITAL}|(?<=\p{{L}}-){_SMALL}"
 #: What stands between the words of a name and stays: 'van der', "d'", 'al-'.
 _LINK = r"(?:(?:v[oa]n|de|del|di|da|do|dos|das|du|des|bin|ibn|ter|ten|af|av|y)(?:\x20(?:der|den|dem|het|la|las|los|le))?\x20|[dl]['’]|[ae]l-)"
 _FULL = rf"(?:\p{{Lu}}\.[\x20-]?(?=\p{{Lu}}|{_LINK}))*+{_LINK}*+{_CAPITAL}(?:-(?:{_LINK}?{_CAPITAL}|{_SMALL}))*+"
+_ADDRESS = rf"(?<![{_WORD}.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){{3}}(?![{_WORD}]|\.\d)"
+_CARD = rf"(?<![{_WORD}])(?:\d{{13,19}}|\d{{4}}(?:[\x20-]\d{{4}}){{3}})(?![{_WORD}])"
+#: A plus sign and a country code.
+_COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: What may stand between two digits of a phone number, unless a card number or address begins there.
+_GAP = rf"(?!\x20(?:{_CARD}|{_ADDRESS}))\)?(?:\x20?[/-]\x20?|[\x20\u00A0.])?\(?"
+_PHONES = [
+    # With a country code; where all numbers of a country are of one length, no further digits belong to them.
+    rf"\+3[34](?:\x20?\(0\))?(?:{_GAP}\d){{9}}(?!\d)",
+    rf"\+(?:1|7|44)(?:\x20?\(0\))?(?:{_GAP}\d){{10}}(?!\d)",
+    rf"(?:\+|00)[1-9](?:{_GAP}\d){{7,16}}",
+    # National ones: French pairs, area codes with a zero, Spanish groups. Dates and amounts have other forms.
+    r"0[1-9](?:(?:[\x20\u00A0]\d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})",
+    rf"\(?0[1-9]\d(?:(?!\.){_GAP}\d){{6,9}}",
+    r"[6-9]\d\d(?:(?:[\x20\u00A0-]\d{3}){2}|(?:[\x20\u00A0-]\d\d){3})",
+    # Without separators; ten digits with a leading 1 are a time stamp.
+    r"1?[2-9]\d{9}|[6-9]\d{8}",
+]
 PATTERNS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "address": rf"(?<![{_WORD}.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){{3}}(?![{_WORD}]|\.\d)",
-    "phone": rf"(?<![{_WORD}+])(?:\+\d{{1,3}}[\x20.-]?)?(?:\(\d{{3}}\)\x20?|\d{{3}}[\x20.-])\d{{3}}[\x20.-]\d{{4}}(?![{_WORD}])",
-    "card": rf"(?<![{_WORD}])(?:\d{{13,19}}|\d{{4}}(?:[\x20-]\d{{4}}){{3}})(?![{_WORD}])",
+    "address": _ADDRESS,
+    "card": _CARD,
+    "phone": rf"(?<![{_WORD}+])(?:\+\d{{1,3}}[\x20.-]?)?(?:\(\d{{3}}\)\x20?|\d{{3}}[\x20.-])\d{{3}}[\x20.-]\d{{4}}(?![{_WORD}])"
+    rf"|(?<![{_WORD}+]|\d[.,])(?:{'|'.join(_PHONES)})(?![{_WORD}]|[.,]\d)",
     "name": rf"(?<![{_WORD}]){_TITLE}{_FULL}(?:\x20(?!(?:{_HIS}|{_HER}|Jr|Sr|II+|IV)(?!\p{{L}})){_FULL})*+",
 }
 _ANY = "|".join(PATTERNS.values())
@@ -216,7 +235,7 @@ def kind_of(entity: Column) -> Column:
 
 def surrogate(entity: Column, key: str, places: Column | None = None) -> Column:
     """The keyed surrogate of a detected entity; ``places`` comes from :func:`shared_draws`."""
-    code = F.regexp_extract(entity, r"^(\+\d{1,3}[\x20.-]?)?", 1)
+    code = F.regexp_extract(entity, f"^(?:{_COUNTRY})?", 0)
     phone = F.concat(code, _digits(key, "phone", F.substring(entity, F.length(code) + 1, F.length(entity))))
     kind = kind_of(entity)
     return (
