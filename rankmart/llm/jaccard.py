@@ -291,6 +291,8 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group, that with the smallest id, and all documents without
+    an id, which no group can name."""
+    named = docs.where("doc_id IS NOT NULL")
+    first = near_duplicates(named).where("doc_id = component_id").select("doc_id")
+    return named.join(first, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
