@@ -5,6 +5,7 @@
     python -m rankmart.cli validate --data DIR [--release 26.03]
     python -m rankmart.cli refresh-genes --data DIR --out PATH
     python -m rankmart.cli refresh-diseases --data DIR --out PATH
+    python -m rankmart.cli resolve-names --data DIR --out PATH --gene-url URL --disease-url URL [--run 1]
     python -m rankmart.cli merge --data DIR --state PATH
     python -m rankmart.cli stream-ingest --landing PATH --sink PATH --checkpoint PATH
     python -m rankmart.cli audit --data DIR
@@ -22,6 +23,7 @@ import sys
 
 from rankmart.plans import CURRENT_RELEASE, history, mart, quality, refresh
 from rankmart.session import get_session
+from rankmart.sources.services import NameServices
 from rankmart.streaming import ingest
 
 
@@ -44,6 +46,12 @@ def _parser() -> argparse.ArgumentParser:
         r = sub.add_parser(name)
         r.add_argument("--data", required=True)
         r.add_argument("--out", required=True)
+    n = sub.add_parser("resolve-names")
+    n.add_argument("--data", required=True)
+    n.add_argument("--out", required=True)
+    n.add_argument("--gene-url", required=True)
+    n.add_argument("--disease-url", required=True)
+    n.add_argument("--run", type=int, default=1)
     m = sub.add_parser("merge")
     m.add_argument("--data", required=True)
     m.add_argument("--state", required=True)
@@ -75,6 +83,8 @@ def main(argv: list[str] | None = None) -> int:
         refresh.refresh_gene_symbols(spark, args.data, output=args.out)
     elif args.command == "refresh-diseases":
         refresh.refresh_disease_names(spark, args.data, output=args.out)
+    elif args.command == "resolve-names":
+        refresh.resolve_mart_names(spark, args.data, NameServices(args.gene_url, args.disease_url), args.out, args.run)
     elif args.command == "merge":
         history.merge_release_upsert(spark, args.data, state_root=args.state)
     elif args.command == "stream-ingest":

@@ -71,7 +71,9 @@ def row_count(df: DataFrame) -> DataFrame:
 
 
 def distinct_ids(mart: DataFrame) -> DataFrame:
-    """Distinct mart IDs as (kind, id): kind 'target' or 'disease' -- the name-refresh request list."""
-    targets = mart.select(F.lit("target").alias("kind"), F.col("target_id").alias("id"))
-    diseases = mart.select(F.lit("disease").alias("kind"), F.col("disease_id").alias("id"))
-    return targets.unionByName(diseases).distinct()
+    """Distinct IDs of a ranking as (kind, id): kind 'target' or 'disease' -- the name-refresh request list.
+
+    Both IDs of a row are taken in one pass, so the ranking is computed once.
+    """
+    both = F.array(F.struct(F.lit("target").alias("kind"), F.col("target_id").alias("id")), F.struct(F.lit("disease").alias("kind"), F.col("disease_id").alias("id")))
+    return mart.select(F.inline(both)).distinct()

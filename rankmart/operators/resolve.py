@@ -10,11 +10,14 @@ with array functions inside each row, and the per-ID winner is picked by one agg
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from rankmart.functions.scalar import strip_unicode
 from rankmart.operators.ordering import with_row_index
@@ -28,6 +31,8 @@ DISEASE_BODY_TYPE = "struct<data:struct<diseases:array<struct<id:string,name:str
 
 _ENTRY = "struct<id:string,name:string,pos:int>"
 
+_RECORDED = to_arrow_schema(RESPONSES_SCHEMA).insert(0, pa.field("kind", pa.string()))
+
 
 def batch_ids(ids: DataFrame, size: Column | int, kind_col: str = "kind", id_col: str = "id") -> DataFrame:
     """Cut IDs into batches: within a kind, the i-th ID in code-point order goes to batch i // size.
@@ -160,52 +165,53 @@ def coverage(requested_ids: DataFrame, dictionary: DataFrame, id_col: str, name_
     )
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a lookup service wants to be called: at most ``attempts`` times per batch, waiting
+    ``backoff_seconds`` times the attempt's number after a rate limit, and ``pause_seconds`` between batches."""
+
+    backoff_seconds: float
+    pause_seconds: float
+    attempts: int = 3
+
+
+PACES = {"target": Pace(30.0, 0.5), "disease": Pace(10.0, 0.3)}
+
+
 def resolve_batches(
     batches: DataFrame,
-    transport: Callable[[list[str]], tuple[int, str | None]],
+    send: Callable[[dict], tuple[int, str | None]],
     run_id: int,
+    paces: Mapping[str, Pace] = PACES,
     concurrency: int = 4,
-    max_attempts: int = 3,
-    backoff_seconds: float = 30.0,
-    pause_seconds: float = 0.5,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """Send each batch ``(batch_no, ids)`` to a lookup service and record every attempt.
+    """Send each batch ``(kind, batch_no, ids)`` to its lookup service and record every attempt.
 
-    ``transport(ids) -> (status, body)`` is called on the executors (it must be picklable). A 429
-    sleeps ``backoff_seconds x attempt`` and retries, up to ``max_attempts``; any other status ends
-    the batch. Batches are spread over ``concurrency`` tasks, which bounds the request rate, and
-    each task pauses between batches. Output rows follow the recorded-response schema, so the
-    result should be written out before decoding: recomputing it would repeat requests.
+    ``send(request) -> (status, body)`` is called on the executors, so it must be picklable. A request
+    is the batch as a dict, further columns included, with the number of the ``attempt``. A 429 is
+    tried again as the kind's pace allows; any other status ends the batch. Batches are spread over
+    ``concurrency`` tasks, which bounds the request rate. Output rows are recorded responses with their
+    ``kind``. Write them before decoding: computing them again would repeat the requests.
     """
-    out_schema = RESPONSES_SCHEMA
-
-    def call(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for batch_no, ids in zip(frame["batch_no"], frame["ids"]):
-                ids = [str(i) for i in ids]
-                for attempt in range(1, max_attempts + 1):
-                    status, body = transport(ids)
-                    rows.append(
-                        {
-                            "response_id": None,
-                            "run_id": int(run_id),
-                            "batch_no": int(batch_no),
-                            "attempt": attempt,
-                            "requested_ids": ids,
-                            "status": int(status),
-                            "body": body,
-                            "fetched_at": pd.Timestamp.now(tz="UTC").tz_localize(None),
-                        }
-                    )
-                    if status != 429:
-                        break
-                    sleep(backoff_seconds * attempt)
-                sleep(pause_seconds)
-            yield pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
-
-    spread = batches.select(F.col("batch_no").cast("int").alias("batch_no"), "ids").repartition(concurrency, "batch_no")
-    called = spread.mapInPandas(call, out_schema)
-    ordered_id = F.xxhash64("run_id", "batch_no", "attempt")
-    return called.withColumn("response_id", ordered_id)
+    schema = f"kind string, {RESPONSES_SCHEMA.simpleString()[7:-1]}"
+
+    def attempts(request: dict, pace: Pace) -> Iterator[dict]:
+        for attempt in range(1, pace.attempts + 1):
+            status, body = send({**request, "attempt": attempt})
+            yield {
+                "kind": request["kind"], "run_id": run_id, "batch_no": request["batch_no"], "attempt": attempt,
+                "requested_ids": request["ids"], "status": int(status), "body": body, "fetched_at": datetime.now(UTC).replace(tzinfo=None),
+            }
+            if status != 429:
+                return
+            sleep(pace.backoff_seconds * attempt)
+
+    def call(requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for request in (r for batch in requests for r in batch.to_pylist()):
+            pace = paces[request["kind"]]
+            yield pa.RecordBatch.from_pylist(list(attempts(request, pace)), schema=_RECORDED)
+            sleep(pace.pause_seconds)
+
+    called = batches.repartition(concurrency, "kind", "batch_no").mapInArrow(call, schema)
+    return called.withColumn("response_id", F.xxhash64("run_id", "kind", "batch_no", "attempt"))

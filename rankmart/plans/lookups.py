@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankmart.operators import lookups, ranking
 from rankmart.plans import CURRENT_RELEASE
-from rankmart.plans.mart import mart_plan
+from rankmart.plans.mart import mart_plan, top_ranking
 from rankmart.sources.tables import read_associations
 
 #: Disease the example lookups ask about.
@@ -113,4 +113,4 @@ def mart_spot_check(spark: SparkSession, data_dir: str, disease_id: str = EXAMPL
 
 def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct mart target and disease IDs (the name-refresh request list)."""
-    return lookups.distinct_ids(mart_plan(spark, data_dir))
+    return lookups.distinct_ids(top_ranking(spark, data_dir))

@@ -75,6 +75,12 @@ def mart_plan(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE
     return ranking.build_mart(raw, read_table(spark, data_dir, "gene_symbols"), read_table(spark, data_dir, "disease_names"), k)
 
 
+def top_ranking(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE, k: int = ranking.TOP_K) -> DataFrame:
+    """The mart's rows without names: for jobs that need IDs and ranks only."""
+    staged = ranking.stage_associations(read_associations(spark, data_dir, release), keep_release=False)
+    return ranking.top_k_per_disease(ranking.filter_evidence(staged), k)
+
+
 def staging_report(staged: DataFrame) -> DataFrame:
     """The staging data tests on snake_case rows: three not-null checks and pair uniqueness.
 

@@ -4,18 +4,23 @@ into the two seed dictionaries, coverage reports, and an audit of the lookup run
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.operators import checks, lookups, resolve
-from rankmart.plans.mart import mart_plan
+from rankmart.plans.mart import top_ranking
 from rankmart.session import work_path
 from rankmart.sources.seeds import read_seed, write_seed
 from rankmart.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+#: Takes a request to a lookup service and gives the reply's status and body.
+Sender = Callable[[dict], tuple[int, str | None]]
+
 RESOLVER_BATCH_OUTCOMES_SQL = """
 with r as (
     select 'gene' as kind, * from gene_responses
@@ -156,7 +161,7 @@ def disease_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mart_ids(spark, data_dir, column):
-    return mart_plan(spark, data_dir).select(column)
+    return top_ranking(spark, data_dir).select(column)
 
 
 def gene_coverage(spark: SparkSession, data_dir: str, names: DataFrame | None = None) -> DataFrame:
@@ -201,11 +206,64 @@ def refresh_disease_names(spark: SparkSession, data_dir: str, output: str | None
 
 def batch_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's distinct IDs cut into lookup requests (1,000 genes or 50 diseases each)."""
-    ids = lookups.distinct_ids(mart_plan(spark, data_dir))
+    ids = lookups.distinct_ids(top_ranking(spark, data_dir))
     size = F.when(F.col("kind") == "target", F.lit(resolve.GENE_BATCH_SIZE)).otherwise(F.lit(resolve.DISEASE_BATCH_SIZE))
     return resolve.batch_ids(ids, size)
 
 
+def _record_responses(requests: DataFrame, send: Sender, root: str, run_id: int, wave: int, **sending) -> tuple[DataFrame, DataFrame]:
+    """Send the requests in waves, each stored before the next one starts; returns the stored requests and
+    responses. What an earlier, interrupted call of the same run has stored is not asked for again."""
+    spark = requests.sparkSession
+    asked, answered = f"{root}/requests", f"{root}/responses"
+    try:
+        requests = spark.read.parquet(asked)
+    except AnalysisException:
+        requests.write.mode("overwrite").parquet(asked)
+        requests = spark.read.parquet(asked)
+    waves = max(1, -(-requests.count() // wave))
+    for number in range(waves):
+        due = requests.where(F.pmod(F.xxhash64("kind", "batch_no"), F.lit(waves)) == number)
+        try:
+            due = due.join(spark.read.parquet(answered).select("kind", "batch_no"), ["kind", "batch_no"], "left_anti")
+        except AnalysisException:
+            log.info("run %d: nothing recorded yet", run_id)
+        resolve.resolve_batches(due, send, run_id, **sending).write.mode("append").parquet(answered)
+    return requests, spark.read.parquet(answered)
+
+
+def resolve_names(
+    requests: DataFrame, send: Sender, output: str | None = None, run_id: int = 1, wave: int = 200, **sending
+) -> DataFrame:
+    """Look up the names of all requested IDs and write both dictionaries.
+
+    ``requests`` are batches ``(kind, batch_no, ids)``; ``send`` and ``sending`` are those of
+    ``operators.resolve.resolve_batches``. Every attempt is stored under ``output`` before anything is
+    decoded, in waves of about ``wave`` batches, so a job that is started again with the same
+    ``output`` and ``run_id`` goes on where it stopped. The dictionaries ``gene_symbols`` and
+    ``disease_names`` are CSV seeds in the same folder, replaced in full. Found and requested IDs of
+    each kind are logged. Output: ``(kind, id, name, attempts, status)`` for every requested ID, the
+    name '' where the lookup failed or knew none.
+    """
+    root = output or work_path(requests.sparkSession, "names")
+    requests, responses = _record_responses(requests, send, f"{root}/run-{run_id}", run_id, wave, **sending)
+    genes = _write_and_read(resolve.decode_gene_symbols(responses.where("kind = 'target'")), f"{root}/gene_symbols", "ensembl_id", "gene_symbol")
+    diseases = _write_and_read(resolve.decode_disease_names(responses.where("kind = 'disease'")), f"{root}/disease_names", "disease_id", "disease_name")
+    names = genes.select(F.lit("target").alias("kind"), "*").union(diseases.select(F.lit("disease"), "*")).toDF("kind", "id", "name")
+    outcome = responses.groupBy("kind", "batch_no").agg(F.max("attempt").alias("attempts"), F.max_by("status", "attempt").alias("status"))
+    asked = requests.select("kind", "batch_no", F.explode("ids").alias("id")).join(outcome, ["kind", "batch_no"])
+    resolved = asked.join(names, ["kind", "id"], "left").select("kind", "id", F.coalesce("name", F.lit("")).alias("name"), "attempts", "status")
+    real = (F.col("name") != "") & ~((F.col("kind") == "target") & F.col("name").startswith("ENSG"))
+    for row in resolved.groupBy("kind").agg(F.count_if(real).alias("found"), F.count(F.lit(1)).alias("total")).collect():
+        log.info("%s names: found %d of %d requested IDs", row["kind"], row["found"], row["total"])
+    return resolved
+
+
+def resolve_mart_names(spark: SparkSession, data_dir: str, send: Sender, output: str | None = None, run_id: int = 1) -> DataFrame:
+    """Look up names for every target and disease ID in the mart (see ``resolve_names``)."""
+    return resolve_names(batch_ids(spark, data_dir), send, output, run_id)
+
+
 def resolver_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, rate limiting and final status of every gene and disease lookup batch."""
     both = read_table(spark, data_dir, "gene_responses").withColumn("kind", F.lit("gene")).unionByName(

@@ -2,6 +2,7 @@
 
 import json
 import os
+from urllib.error import URLError
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rankmart.operators import resolve
 from rankmart.plans import refresh
+from rankmart.sources import services
 from rankmart.sources.seeds import read_seed, write_seed
 
 
@@ -98,18 +100,52 @@ def test_batch_ids_cut_in_code_point_order(spark):
     ]
 
 
-def test_resolve_batches_retries_and_records_attempts(spark):
-    calls = {"n": 0}
+def _answers_late(request):
+    # Made-up service: the batch holding X is rate limited twice, batch 2 fails, all others answer.
+    if request["batch_no"] == 2:
+        return 500, "down"
+    if "X" in request["ids"] and request["attempt"] < 3:
+        return 429, None
+    if request["kind"] == "target":
+        return 200, json.dumps({i: {"display_name": i.lower() + " [made up]"} for i in request["ids"] if i != "gone"})
+    return 200, json.dumps({"data": {"diseases": [{"id": i, "name": f" {i.lower()} "} for i in request["ids"]]}})
+
+
+REQUESTS = [("target", 0, ["X", "Y", "gone"]), ("target", 2, ["Z"]), ("disease", 0, ["D", "é"])]
 
-    def transport(ids):
-        # Made-up service: the batch holding X is rate limited twice, then answers.
-        if "X" in ids:
-            calls["n"] += 1
-            return (429, None) if calls["n"] < 3 else (200, json.dumps({i: {"display_name": i.lower()} for i in ids}))
-        return 200, json.dumps({i: {"display_name": i.lower()} for i in ids})
 
-    batches = spark.createDataFrame([(0, ["X", "Y"])], "batch_no long, ids array<string>")
-    recorded = resolve.resolve_batches(batches, transport, run_id=7, concurrency=1, sleep=lambda s: None)
+def test_resolve_batches_retries_and_records_attempts(spark):
+    waits = []
+    batches = spark.createDataFrame(REQUESTS[:1], "kind string, batch_no long, ids array<string>")
+    recorded = resolve.resolve_batches(batches, _answers_late, run_id=7, concurrency=1, sleep=waits.append)
     rows = sorted(recorded.collect(), key=lambda r: r["attempt"])
-    assert [r["status"] for r in rows] == [429, 429, 200]
+    assert [r["status"] for r in rows] == [429, 429, 200] and len({r["response_id"] for r in rows}) == 3
     assert {r[0]: r[1] for r in resolve.decode_gene_symbols(recorded).collect()} == {"X": "x", "Y": "y"}
+
+
+def _never(request):
+    raise AssertionError("asked again")
+
+
+def test_names_are_looked_up_once_and_written(spark, tmp_path):
+    batches = spark.createDataFrame(REQUESTS, "kind string, batch_no long, ids array<string>")
+    want = {("target", "X", "x", 3, 200), ("target", "Y", "y", 3, 200), ("target", "gone", "", 3, 200), ("target", "Z", "", 1, 500), ("disease", "D", " d ", 1, 200), ("disease", "é", " é ", 1, 200)}
+    out = str(tmp_path / "names")
+    pace = {kind: resolve.Pace(0, 0) for kind in ("target", "disease")}
+    assert {tuple(r) for r in refresh.resolve_names(batches, _answers_late, out, wave=1, paces=pace).collect()} == want
+    # A job started again goes on from what is stored.
+    assert {tuple(r) for r in refresh.resolve_names(batches, _never, out, wave=1, paces=pace).collect()} == want
+    assert [tuple(r) for r in read_seed(spark, f"{out}/gene_symbols", "ensembl_id", "gene_symbol").collect()] == [("X", "x"), ("Y", "y"), ("Z", None)]
+
+
+def test_services_send_json(monkeypatch):
+    sent = []
+
+    def refuse(post, timeout):
+        sent.append((post.full_url, json.loads(post.data)))
+        raise URLError("no network")
+
+    monkeypatch.setattr(services, "urlopen", refuse)
+    send = services.NameServices("http://genes.example", "http://diseases.example", "q")
+    assert send({"kind": "target", "ids": ["A"]})[0] == send({"kind": "disease", "ids": ["B"]})[0] == 503
+    assert sent == [("http://genes.example", {"ids": ["A"]}), ("http://diseases.example", {"query": "q", "variables": {"ids": ["B"]}})]
