@@ -133,17 +133,29 @@ def column_values(
     value_name: str = "value",
     count_name: str = "n_rows",
     position_name: str = "position",
+    order_by: Column | None = None,
+    ascending: bool = False,
+    default: Sequence | None = None,
 ) -> DataFrame:
-    """Distinct values of ``column`` (NULL included) with their row counts, ordered by count
-    descending then value ascending (NULL last), with a 1-based position; optionally limited.
+    """Distinct values of ``column`` (NULL included) with their row counts and 1-based positions; optionally
+    limited to the first ``max_records``.
+
+    ``order_by`` is any aggregate over a value's rows, such as ``max(landedAt)``; the default is their
+    number. Larger ones come first unless ``ascending``, then smaller values (NULL last). Where no row
+    is left, the values of ``default`` are returned in their order, with a count of 0.
 
     Counts use map-side partial aggregation; positions come from a skew-free global index.
     """
     src = df.where(where) if where is not None else df
-    counts = src.groupBy(F.col(column).alias(value_name)).agg(F.count(F.lit(1)).alias(count_name))
-    order = [F.col(count_name).desc(), F.col(value_name).asc_nulls_last()]
-    indexed = with_row_index(counts, order, "_idx")
-    out = indexed.select(value_name, count_name, (F.col("_idx") + 1).cast("int").alias(position_name))
+    rank = F.count(F.lit(1)) if order_by is None else order_by
+    counts = src.groupBy(F.col(column).alias(value_name)).agg(F.count(F.lit(1)).alias(count_name), rank.alias("_rank"))
+    order = [F.col("_rank").asc_nulls_last() if ascending else F.col("_rank").desc_nulls_last(), F.col(value_name).asc_nulls_last()]
+    out = with_row_index(counts, order, "_idx")
+    if default is not None and out.isEmpty():
+        kind = src.schema[column].dataType.simpleString()
+        given = [(value, 0, place) for place, value in enumerate(default)]
+        out = df.sparkSession.createDataFrame(given, f"`{value_name}` {kind}, `{count_name}` long, _idx long")
+    out = out.select(value_name, count_name, (F.col("_idx") + 1).cast("int").alias(position_name))
     if max_records is not None:
         out = out.where(F.col(position_name) <= int(max_records))
     return out

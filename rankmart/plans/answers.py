@@ -3,12 +3,14 @@ mentioned target against the mart of the disease the question was about."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankmart.functions.answers import answer_lines, parse_answers, targets
+from rankmart.functions.scalar import round_half_away
+from rankmart.operators.phrases import longest_phrase
 from rankmart.plans.lookups import MART_CTE_SQL
-from rankmart.plans.mart import mart_plan
+from rankmart.plans.mart import TARGET_RANKINGS_SQL, mart_plan
 from rankmart.sources.tables import read_table
 
 
@@ -73,6 +75,32 @@ from m left join keys k
  and k.k = case when m.ensembl_id <> '' then 'id:' || m.ensembl_id else 'sym:' || m.gene end
 """
 
+#: DuckDB statement of the stored questions with their top ten targets.
+ANSWER_STORED_QUESTIONS_SQL = r"""
+with mart as (""" + TARGET_RANKINGS_SQL + r"""),
+names as (
+    select disease_id, list_transform(regexp_extract_all(disease_name, '[\p{L}\p{M}\p{Nd}]+'), lambda x: lower(x)) as w
+    from (select distinct disease_id, disease_name from mart)
+), asked as (
+    select answer_id, disease_id, ' ' || array_to_string(list_transform(regexp_extract_all(question, '[\p{L}\p{M}\p{Nd}]+'), lambda x: lower(x)), ' ') || ' ' as q
+    from agent_answers
+), named as (
+    select answer_id, first(n.disease_id order by len(w) desc, n.disease_id) as disease_id
+    from asked a join names n on a.disease_id is null and len(w) > 0 and contains(q, ' ' || array_to_string(w, ' ') || ' ')
+    group by answer_id
+), places as (
+    select *, row_number() over (partition by disease_id order by rank_within_disease, target_id, evidence_count desc) as place from mart
+), lists as (
+    select disease_id, list(struct_pack(rank := rank_within_disease, gene_symbol := gene_symbol, target_id := target_id,
+        association_score := case when isnan(association_score) then association_score else round(association_score * 10000) / 10000 end,
+        evidence_count := evidence_count) order by place) as targets
+    from places where place <= 10 group by disease_id
+)
+select a.answer_id, coalesce(a.disease_id, n.disease_id) as disease_id, coalesce(l.targets, []) as targets
+from asked a left join named n on a.answer_id = n.answer_id
+left join lists l on l.disease_id = coalesce(a.disease_id, n.disease_id)
+"""
+
 
 def parse_agent_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per answer: summary line, numbered targets and remaining notes."""
@@ -128,3 +156,38 @@ def answer_hallucination_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target named in an answer, checked against the mart of the answer's disease."""
     mentions = answer_targets(read_table(spark, data_dir, "agent_answers"), keep=["disease_id"])
     return audit_mentions(mentions, mart_plan(spark, data_dir))
+
+
+def top_target_lists(mart: DataFrame, top_n: int = 10) -> DataFrame:
+    """The first ``top_n`` mart rows of every disease as one array, ``(disease_id, targets)``.
+
+    The cut is planned before the shuffle, so ties at the top of a large disease stay where they are.
+    """
+    first = Window.partitionBy("disease_id").orderBy("rank_within_disease", "target_id", F.desc("evidence_count"))
+    top = mart.withColumn("place", F.row_number().over(first)).where(F.col("place") <= int(top_n))
+    target = F.struct(
+        F.col("rank_within_disease").alias("rank"), "gene_symbol", "target_id", round_half_away("association_score", 4).alias("association_score"), "evidence_count"
+    )
+    ordered = F.array_sort(F.collect_list(F.struct("place", target.alias("target"))))
+    return top.groupBy("disease_id").agg(ordered["target"].alias("targets"))
+
+
+def answer_questions(questions: DataFrame, mart: DataFrame, top_n: int = 10) -> DataFrame:
+    """The top targets of the disease that each question ``(answer_id, question, disease_id)`` is about.
+
+    A question without a ``disease_id`` is about the mart disease with the longest name in it. Output, one
+    row per question: ``(answer_id, disease_id, targets)``; without a disease, or without mart rows of it,
+    the list is empty.
+    """
+    names = mart.select(F.col("disease_id").alias("named"), "disease_name").distinct()
+    open_questions = questions.where(F.col("disease_id").isNull())
+    named = longest_phrase(open_questions, names, "question", "disease_name", "named")
+    told = open_questions.join(named, "question", "left").select("answer_id", F.col("named").alias("disease_id"))
+    about = questions.where(F.col("disease_id").isNotNull()).select("answer_id", "disease_id").unionByName(told)
+    lists = top_target_lists(mart, top_n)
+    return about.join(lists, "disease_id", "left").select("answer_id", "disease_id", F.coalesce("targets", F.array().cast(lists.schema["targets"].dataType)).alias("targets"))
+
+
+def answer_stored_questions(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """Run the ranking tool over all stored questions at once."""
+    return answer_questions(read_table(spark, data_dir, "agent_answers"), mart_plan(spark, data_dir), top_n)

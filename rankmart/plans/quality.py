@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.operators import checks, ranking
-from rankmart.plans import CURRENT_RELEASE
+from rankmart.plans import CURRENT_RELEASE, refresh
 from rankmart.plans.mart import mart_plan
 from rankmart.sources.tables import read_associations, read_table
 
@@ -119,10 +119,43 @@ with c as (
 )
 select check_name, failures, case when failures <> 0 then 'error' else 'pass' end as status from c
 """
+_AUDITED_SQL = {
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_unique_combination": CHECK_UNIQUE_COMBINATION_SQL,
+    "check_accepted_range": CHECK_ACCEPTED_RANGE_SQL,
+    "check_expression_is_true": CHECK_EXPRESSION_IS_TRUE_SQL,
+    "check_not_accepted_values": CHECK_NOT_ACCEPTED_VALUES_SQL,
+    "check_not_empty_string": CHECK_NOT_EMPTY_STRING_SQL,
+    "check_at_least_one": CHECK_AT_LEAST_ONE_SQL,
+    "check_not_constant": CHECK_NOT_CONSTANT_SQL,
+    "check_not_null_proportion": CHECK_NOT_NULL_PROPORTION_SQL,
+    "check_recency": CHECK_RECENCY_SQL,
+    "check_relationships_where": CHECK_RELATIONSHIPS_WHERE_SQL,
+    "check_equal_rowcount": CHECK_EQUAL_ROWCOUNT_SQL,
+    "check_fewer_rows_than": CHECK_FEWER_ROWS_THAN_SQL,
+    "check_equality": refresh.CHECK_EQUALITY_SQL,
+    "check_cardinality_equality": refresh.CHECK_CARDINALITY_EQUALITY_SQL,
+    "check_sequential_values": CHECK_SEQUENTIAL_VALUES_SQL,
+    "check_mutually_exclusive_ranges": CHECK_MUTUALLY_EXCLUSIVE_RANGES_SQL,
+}
+_AUDIT_COUNTS = {
+    "check_equal_rowcount": "sum(diff_count)",
+    "check_fewer_rows_than": "sum(row_count_delta)",
+    "check_equality": "count(*) + abs(count(*) filter (where which_diff = 'a_minus_b') - count(*) filter (where which_diff = 'b_minus_a'))",
+}
+#: DuckDB statement of the release audit: every test's statement over the rows of one release.
+RELEASE_AUDIT_SQL = (
+    "with audited as (from associations where release = '26.03'), counts as ("
+    + " union all ".join(
+        f"select '{name}' as check_name, coalesce({_AUDIT_COUNTS.get(name, 'count(*)')}, 0) as failures from ({sql.replace('from associations', 'from audited')})"
+        for name, sql in _AUDITED_SQL.items()
+    )
+    + ") select check_name, cast(failures as bigint) as failures, if(failures = 0, 'pass', 'error') as status from counts"
+)
 
 
-def _assoc(spark, data_dir):
-    return read_associations(spark, data_dir)
+def _assoc(spark, data_dir, release=None):
+    return read_associations(spark, data_dir, release)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +163,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_not_null(_assoc(spark, data_dir), "associationScore", ["diseaseId", "targetId", "release", "sourceFile"])
 
 
-def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_combination(spark: SparkSession, data_dir: str, release: str | None = None) -> DataFrame:
     """(disease, target, release) tuples on more than one association row."""
-    return checks.check_unique_combination(_assoc(spark, data_dir), ["diseaseId", "targetId", "release"])
+    return checks.check_unique_combination(_assoc(spark, data_dir, release), ["diseaseId", "targetId", "release"])
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +196,9 @@ def check_at_least_one(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_at_least_one(_assoc(spark, data_dir), "currentNovelty", ["release"])
 
 
-def check_not_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_constant(spark: SparkSession, data_dir: str, release: str | None = None) -> DataFrame:
     """Diseases whose association scores take a single distinct value."""
-    return checks.check_not_constant(_assoc(spark, data_dir), "associationScore", ["diseaseId"])
+    return checks.check_not_constant(_assoc(spark, data_dir, release), "associationScore", ["diseaseId"])
 
 
 def check_not_null_proportion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,15 +227,15 @@ def association_checks(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     }
 
 
-def association_failure_counts(spark: SparkSession, data_dir: str, as_of: str = RECENCY_AS_OF) -> DataFrame:
-    """Failure counts of the association data tests with three scans of the association table.
+def association_failure_counts(spark: SparkSession, data_dir: str, as_of: str = RECENCY_AS_OF, release: str | None = None) -> DataFrame:
+    """Failure counts of the association data tests, on one release or all, with three scans of the table.
 
     The row-level tests (not null, accepted range, expression) and the per-release tests (at
     least one, not-null proportion, recency) share one aggregation by release; not constant and
     unique combination need their own keys. Each count equals the number of rows the
     corresponding check returns.
     """
-    a = _assoc(spark, data_dir)
+    a = _assoc(spark, data_dir, release)
     score, novelty = F.col("associationScore"), F.col("currentNovelty")
     per_release = a.groupBy("release").agg(
         F.count_if(score.isNull()).alias("null_scores"),
@@ -234,10 +267,10 @@ def association_failure_counts(spark: SparkSession, data_dir: str, as_of: str =
         F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.coalesce(F.col(n), F.lit(0)).cast("long").alias("failures")) for n in names])).alias("c")
     ).select("c.*")
     separate = {
-        "check_unique_combination": check_unique_combination(spark, data_dir),
+        "check_unique_combination": check_unique_combination(spark, data_dir, release),
         "check_not_accepted_values": check_not_accepted_values(spark, data_dir),
         "check_not_empty_string": check_not_empty_string(spark, data_dir),
-        "check_not_constant": check_not_constant(spark, data_dir),
+        "check_not_constant": check_not_constant(spark, data_dir, release),
     }
     for name, df in separate.items():
         long = long.unionByName(df.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("check_name"), "failures"))
@@ -277,9 +310,9 @@ def check_fewer_rows_than(spark: SparkSession, data_dir: str, release: str = CUR
     return checks.check_fewer_rows_than(mart, qualifying, ["disease_id"])
 
 
-def check_sequential_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_sequential_values(spark: SparkSession, data_dir: str, release: str | None = None) -> DataFrame:
     """Yearly history points whose year does not follow the previous point by exactly one."""
-    points = _assoc(spark, data_dir).select(
+    points = _assoc(spark, data_dir, release).select(
         "diseaseId", "targetId", "release", F.explode("timeseries").alias("p")
     ).select("diseaseId", "targetId", "release", F.col("p.year").alias("year"))
     return checks.check_sequential_values(points, "year", 1, group_by=["diseaseId", "targetId", "release"])
@@ -293,3 +326,25 @@ def check_mutually_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataF
         F.coalesce(F.col("superseded_at"), F.lit(OPEN_END).cast("timestamp_ntz")).alias("upper"),
     )
     return checks.check_mutually_exclusive_ranges(rel, "lower", "upper", gaps="allowed", keep=["release"])
+
+
+def release_audit(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE, as_of: str = RECENCY_AS_OF) -> DataFrame:
+    """Sign off a release: one row per data test with its failures and 'pass' or 'error'.
+
+    Tests of association rows see the rows of the release only. Those that need no keys of their own share
+    one scan. Comparisons count what differs: rows per lookup run, rows by which a mart is too long, and
+    dictionary entries on one side only, a lopsided difference weighing more.
+    """
+    lopsided = "abs(count_if(which_diff = 'a_minus_b') - count_if(which_diff = 'b_minus_a'))"
+    others = {
+        "check_relationships_where": (check_relationships_where(spark, data_dir, release), "count(*)"),
+        "check_equal_rowcount": (check_equal_rowcount(spark, data_dir), "sum(diff_count)"),
+        "check_fewer_rows_than": (check_fewer_rows_than(spark, data_dir, release), "sum(row_count_delta)"),
+        "check_equality": (refresh.check_equality(spark, data_dir), f"count(*) + {lopsided}"),
+        "check_cardinality_equality": (refresh.check_cardinality_equality(spark, data_dir), "count(*)"),
+        "check_sequential_values": (check_sequential_values(spark, data_dir, release), "count(*)"),
+        "check_mutually_exclusive_ranges": (check_mutually_exclusive_ranges(spark, data_dir), "count(*)"),
+    }
+    report = checks.check_report({name: checks.DataTest(rows, lambda r: r, fail_calc=calc) for name, (rows, calc) in others.items()})
+    counts = association_failure_counts(spark, data_dir, as_of, release)
+    return report.unionByName(counts.withColumn("status", F.when(F.col("failures") != 0, "error").otherwise("pass")))

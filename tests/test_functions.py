@@ -52,8 +52,8 @@ def test_surrogate_key_is_md5_of_dash_joined_text(spark):
 
 
 def test_slugify_cases(spark):
-    rows = [("!Hell0 world-hi",), ("0Hell0 world-hi",), ("",), (None,), (" Ångström – Lee ",)]
-    assert _one(spark, scalar.slugify("s"), "s string", rows) == ["hell0_world_hi", "_0hell0_world_hi", "", "", "_ngstrm__lee_"]
+    rows = [("?Crohn's D1sease-like",), ("3-Alpha Lyase",), ("",), (None,), (" Ångström – Lee ",)]
+    assert _one(spark, scalar.slugify("s"), "s string", rows) == ["crohns_d1sease_like", "_3_alpha_lyase", "", "", "_ngstrm__lee_"]
 
 
 def test_haversine_known_distance(spark):

@@ -47,6 +47,18 @@ def test_column_values_order_and_limit(spark):
     assert reshape.column_values(df.where("false"), "field").count() == 0
 
 
+def test_column_values_by_any_aggregate_and_default(spark):
+    df = spark.createDataFrame([("a", 3), ("a", 9), ("b", 9), ("c", None), ("d", 1)], "field string, seen int")
+
+    def values(rows, **options):
+        return [(r.value, r.n_rows) for r in reshape.column_values(rows, "field", **options).orderBy("position").collect()]
+
+    assert values(df, order_by=F.max("seen")) == [("a", 2), ("b", 1), ("d", 1), ("c", 1)]
+    assert values(df, order_by=F.min("seen"), ascending=True, max_records=2) == [("d", 1), ("a", 2)]
+    assert values(df, where="seen > 99", default=["y", "x"]) == [("y", 0), ("x", 0)]
+    assert values(df, where="seen > 8", default=["y"]) == [("a", 1), ("b", 1)]
+
+
 def test_attach_scalar(spark):
     df = spark.createDataFrame([(1,), (2,)], "x int")
     q = spark.createDataFrame([("v1", 2), ("v0", 1)], "s string, o int").orderBy("o")
@@ -64,25 +76,25 @@ def test_group_by_ordinal(spark):
 
 
 def test_union_relations_superset_and_options(spark):
-    one = spark.createDataFrame([(1, "x")], "id int, name string")
-    two = spark.createDataFrame([(2, "red", 7)], "ID int, favorite_color string, favorite_number int")
-    out = unions.union_relations({"one": one, "two": two})
-    assert out.columns == ["_dbt_source_relation", "id", "name", "favorite_color", "favorite_number"]
-    assert sorted(tuple(r) for r in out.collect()) == [("one", 1, "x", None, None), ("two", 2, None, "red", 7)]
-    only = unions.union_relations({"one": one, "two": two}, include=["ID"], source_column_name=None)
-    assert only.columns == ["id"]
-    typed = unions.union_relations({"one": one, "two": two}, column_override={"id": "string"}, where=F.col("id") > 1)
-    assert [r.id for r in typed.collect()] == ["2"]
+    genes = spark.createDataFrame([(1, "BRX7")], "key int, symbol string")
+    traits = spark.createDataFrame([(2, "tall", 7)], "KEY int, trait string, weight int")
+    out = unions.union_relations({"genes": genes, "traits": traits})
+    assert out.columns == ["_dbt_source_relation", "key", "symbol", "trait", "weight"]
+    assert sorted(tuple(r) for r in out.collect()) == [("genes", 1, "BRX7", None, None), ("traits", 2, None, "tall", 7)]
+    only = unions.union_relations({"genes": genes, "traits": traits}, include=["KEY"], source_column_name=None)
+    assert only.columns == ["key"]
+    typed = unions.union_relations({"genes": genes, "traits": traits}, column_override={"key": "string"}, where=F.col("key") > 1)
+    assert [r.key for r in typed.collect()] == ["2"]
     with pytest.raises(ValueError):
-        unions.union_relations({"one": one}, include=["id"], exclude=["name"])
+        unions.union_relations({"genes": genes}, include=["key"], exclude=["symbol"])
     with pytest.raises(ValueError):
-        unions.union_relations({"one": one}, exclude=["id", "name"])
+        unions.union_relations({"genes": genes}, exclude=["key", "symbol"])
 
 
 def test_union_by_pattern_uses_like(spark):
-    for name, rows in [("data_events_20180101", [(1, "a")]), ("data_events_20180102", [(2, "b")]), ("data_eventsx", [(3, "c")])]:
-        spark.createDataFrame(rows, "user_id int, event string").createOrReplaceTempView(name)
-    assert unions.relations_by_pattern(spark, "data_events_%") == ["data_events_20180101", "data_events_20180102", "data_eventsx"]
-    assert unions.relations_by_pattern(spark, "DATA_EVENTS_2%", exclude="%0102") == ["data_events_20180101"]
-    out = unions.union_by_prefix(spark, "data_events_2018")
-    assert sorted(r._dbt_source_relation for r in out.collect()) == ["data_events_20180101", "data_events_20180102"]
+    for name, rows in [("lab_run_a1", [(1, "x")]), ("lab_run_a2", [(2, "y")]), ("lab_runb", [(3, "z")])]:
+        spark.createDataFrame(rows, "plate int, outcome string").createOrReplaceTempView(name)
+    assert unions.relations_by_pattern(spark, "lab_run_%") == ["lab_run_a1", "lab_run_a2", "lab_runb"]
+    assert unions.relations_by_pattern(spark, "LAB_RUN_A%", exclude="%a2") == ["lab_run_a1"]
+    out = unions.union_by_prefix(spark, "lab_run_a")
+    assert sorted(r._dbt_source_relation for r in out.collect()) == ["lab_run_a1", "lab_run_a2"]
