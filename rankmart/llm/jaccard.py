@@ -11,8 +11,8 @@ Two documents link when their sets of distinct shingles have a Jaccard similarit
   Dealt to g groups by hash, two of them fall into one group, so the combinations of two shingles
   within a group are the signatures.
 
-Which shingles count as frequent is read off a table of fixed size that sums up all documents. Any
-such table gives the same links; a better one only gives fewer candidates.
+Which shingles are frequent is read off a table that counts them over all documents, against a fixed
+limit. Any such table gives the same links; a better one only gives fewer candidates.
 
 Documents that share a signature are candidates. Their sizes, and a parity sketch that bounds from
 below how many shingles only one of them has, rule most pairs out; the rest is verified on whole
@@ -39,8 +39,11 @@ from rankmart.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-#: Counters of the frequency table, and how many of them make one of its rows.
-COUNTERS, BLOCK = 1 << 20, 1 << 15
+#: A shingle is frequent if more documents than this have it.
+FREQUENT = 64
+#: The frequency table has a counter for so many bytes of text, up to a size that fits any machine (a bit
+#: for each counter). They are counted in blocks.
+BYTES_PER_COUNTER, LARGEST_TABLE, BLOCK = 32, 1 << 28, 1 << 15
 #: Bits of the parity sketch of a set: how many shingles fall on each bit, modulo 2. Every differing
 #: bit of two sketches stands for at least one shingle that only one of the sets has.
 SKETCH_BITS = 512
@@ -114,47 +117,56 @@ def parity_sketch(values: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(counts % 2 == 1).view(np.int64)
 
 
-def _count(width: int):
+def _count(width: int, counters: int):
+    """For each block of counters, which of them the shingles of a partition fall on: two bytes a shingle."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.uint32)
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                values = np.concatenate([*shingle_sets(part, width), np.zeros(0, np.uint64)])
-                total += np.bincount((values % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-        blocks = total.reshape(-1, BLOCK)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())], names=["block", "counts"])
+        sets = [x % np.uint64(counters) for batch in batches for part in slices(batch.column(0)) for x in [np.concatenate([*shingle_sets(part, width), np.zeros(0, np.uint64)])]]
+        at = np.sort(np.concatenate([*sets, np.zeros(0, np.uint64)]).astype(np.uint32))
+        block, first = np.unique(at // BLOCK, return_index=True)
+        places = np.split((at % BLOCK).astype(np.uint16), first[1:]) if len(block) else []
+        yield pa.RecordBatch.from_arrays([pa.array(block.astype(np.int32)), pa.array([p.tobytes() for p in places], pa.binary())], names=["block", "places"])
 
     return run
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block, a bit for every counter: whether more than FREQUENT shingles fell on it."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            own = total.setdefault(block, np.zeros(BLOCK, dtype=np.uint64))
-            own += np.frombuffer(counts.as_buffer(), dtype=np.uint32)
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], names=["block", "counts"])
+        for block, places in zip(batch.column(0).to_pylist(), batch.column(1)):
+            total.setdefault(block, np.zeros(BLOCK, np.int64))
+            total[block] += np.bincount(np.frombuffer(places.as_buffer(), np.uint16), minlength=BLOCK)
+    bits = [np.packbits(x > FREQUENT).tobytes() for x in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(bits, pa.binary())], names=["block", "bits"])
 
 
 def frequent_counters(docs: DataFrame, width: int) -> np.ndarray:
-    """Which counters of the frequency table are well above their mean, over all documents."""
-    schema = "block int, counts binary"
-    rows = docs.select("text").mapInArrow(_count(width), schema).repartition("block").mapInArrow(_add_up, schema).collect()
-    total = np.zeros(COUNTERS, dtype=np.uint64)
-    for r in rows:
-        total[r["block"] * BLOCK : (r["block"] + 1) * BLOCK] = np.frombuffer(r["counts"], dtype=np.uint64)
-    return total > 2 * total.mean() + 32
+    """A bit for each counter of the frequency table: whether it stands for frequent shingles. The table
+    grows with the texts, so that a counter is shared by a few shingles at most, up to LARGEST_TABLE."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = min(LARGEST_TABLE, max(BLOCK, 1 << (size // BYTES_PER_COUNTER).bit_length()))
+    found = docs.select("text").mapInArrow(_count(width, counters), "block int, places binary").repartition("block").mapInArrow(_mark, "block int, bits binary")
+    flags = np.zeros((counters // BLOCK, BLOCK // 8), np.uint8)
+    for r in found.collect():
+        flags[r["block"]] = np.frombuffer(r["bits"], np.uint8)
+    return flags.reshape(-1)
+
+
+def is_frequent(values: np.ndarray, flags: np.ndarray) -> np.ndarray:
+    """Whether each shingle is frequent by the bits of a table."""
+    at = values % np.uint64(8 * len(flags))
+    return (flags[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & np.uint8(1) == 1
 
 
 def _describe(frequent: np.ndarray, rule: Similarity):
-    bands, packed = size_bands(rule.percent), np.packbits(frequent)
+    bands = size_bands(rule.percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.unpackbits(packed).astype(bool)
         for batch in batches:
             for part in slices(batch.column(1)):
                 sets = shingle_sets(part, rule.width)
-                own = [signatures(x, flags[(x % np.uint64(COUNTERS)).astype(np.int64)], rule.percent, bands) if len(x) else x for x in sets]
+                own = [signatures(x, is_frequent(x, frequent), rule.percent, bands) if len(x) else x for x in sets]
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in own]))).astype(np.int32)
                 sketches = [parity_sketch(x, SKETCH_BITS) for x in sets]
                 large = [parity_sketch(x, LARGE_BITS) if len(x) >= LARGE_SET else x[:0].view(np.int64) for x in sets]
