@@ -263,6 +263,10 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
         linked = both.where(100 * overlap >= rule.percent * (F.size("sx") + F.size("sy") - overlap))
         return keep(linked.select("x", "y"), f"links{turn}")
 
+    def joined_up(label: DataFrame, new: DataFrame) -> DataFrame:
+        """Components with new links: each old one is a star around its label."""
+        return connected_components(label.toDF("x", "y").unionByName(new), "x", "y")
+
     links = verified(with_sets(held.where("size = 2").select(F.col("low").alias("x"), F.col("node").alias("y"))), 0)
     label = keep(connected_components(links, "x", "y"), "label0")
 
@@ -272,19 +276,19 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     # Near copies have most signatures in common, so a few of each node bring together most of a group.
     picked = [F.min_by("signature", F.xxhash64("signature", F.lit(k))) for k in range(SAMPLES)]
     few = keep(groups.groupBy("node").agg(F.array_distinct(F.array(*picked)).alias("s")).select("node", F.explode("s").alias("signature")), "few")
-    turn, gained, total = 0, 1, 0
-    while gained > total / 20:
+    turn, gained, total = 0, 0, links.count()
+    while turn == 0 or gained > total / 20:
         turn += 1
         chosen = [F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn * PIVOTS + k))) for k in range(PIVOTS)]
         placed = with_component(few)
         pivots = placed.groupBy("signature").agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
         pairs = placed.join(pivots, "signature").select("node", "component", F.explode("pivots").alias("p")).where("component != p.component")
         new = verified(with_sets(pairs.select(F.col("node").alias("x"), F.col("p.node").alias("y"))), turn)
-        gained, total = new.count(), links.count()
+        gained = new.count()
         log.info("near duplicates, turn %d: %d links more", turn, gained)
         if gained:
-            links = links.unionByName(new)
-            label = keep(connected_components(links, "x", "y"), f"label{turn}")
+            label = keep(joined_up(label, new), f"label{turn}")
+        total += gained
 
     # All pairs that share a signature and are still in different components.
     placed = with_component(groups)
@@ -293,7 +297,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     other = placed.select("signature", F.col("one").alias("other"), F.col("component").alias("beyond"))
     rest = verified(placed.join(other, "signature").where((F.col("component") < F.col("beyond")) & may_link("one", "other")), turn + 1)
     if not rest.isEmpty():
-        label = connected_components(links.unionByName(rest), "x", "y")
+        label = joined_up(label, rest)
     return members.join(label, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
 
 
