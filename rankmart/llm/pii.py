@@ -16,6 +16,7 @@ word means something else. Only DataFrame functions are used.
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 
 from rankmart.sources.tables import read_table
 
+#: Session setting with the secret key of the surrogates.
+KEY_SETTING = "spark.rankmart.surrogateKey"
+
 _WORD = r"\p{L}\p{N}_"
 #: Titles by the gender they tell; a title without its full stop has to be spelled out.
 _HIS, _HER = r"Mr\.|Herr|Señor|Sr\.|Monsieur|господин|г-н", r"Mrs\.|Ms\.|Miss|Frau|Señora|Sra\.|Madame|Mme|госпожа|г-жа"
@@ -58,7 +62,7 @@ _PHONES = [
     r"1?[2-9]\d{9}|[6-9]\d{8}",
 ]
 PATTERNS = {
-    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "address": _ADDRESS,
     "card": _CARD,
     "phone": rf"(?<![{_WORD}+])(?:\+\d{{1,3}}[\x20.-]?)?(?:\(\d{{3}}\)\x20?|\d{{3}}[\x20.-])\d{{3}}[\x20.-]\d{{4}}(?![{_WORD}])"
@@ -282,11 +286,17 @@ def mask(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("text", F.when(F.size(entities(text)) > 0, _step([entities(text)], change)).otherwise(text))
 
 
-def masked_documents(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
-    """All documents with their personal data replaced; pass a key of your own to keep it secret."""
-    return mask(read_table(spark, data_dir, "documents"), key)
+def session_key(spark: SparkSession) -> str:
+    """The secret key that the session names in ``KEY_SETTING``. Without one, a random key that is used
+    this time only, so nobody can work surrogates back, but those of another run differ."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def masked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their personal data replaced."""
+    return mask(read_table(spark, data_dir, "documents"), session_key(spark))
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The given documents with their personal data replaced."""
-    return mask(docs, "corpus")
+    return mask(docs, session_key(spark))
