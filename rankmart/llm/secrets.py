@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rankmart.sources.tables import read_table
 
-#: Largest distance in characters between the starts of two parts of one credential.
+#: Default of the largest distance in characters between the starts of two parts of one credential.
 REACH = 400
 
 #: Strings that are secrets by their form, in the order in which kinds are listed.
@@ -41,22 +41,26 @@ _SECRETS, _OWNERS = ("assign", "hex", "random"), ("access", "identifier", "endpo
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """An array with, for each match, its number, the length of the text since the last one, its own
     length and whether it counts. An assignment needs a value of 8 characters or more."""
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if kind == "assign" else found
+    # Zipped, each array is made once per text and not once per match.
+    zipped = F.arrays_zip(found, F.split(text, pattern, -1), values)
 
     def part(match: Column, n: Column) -> Column:
-        counts = F.length(F.get(values, n)) >= 8 if kind == "assign" else F.lit(True)
-        return F.struct(F.lit(kind).alias("kind"), n.alias("n"), F.length(F.get(between, n)).alias("gap"), F.length(match).alias("size"), counts.alias("counts"))
+        counts = F.length(match["2"]) >= 8 if kind == "assign" else F.lit(True)
+        return F.struct(F.lit(kind).alias("kind"), n.alias("n"), F.length(match["1"]).alias("gap"), F.length(match["0"]).alias("size"), counts.alias("counts"))
 
-    return F.transform(found, part)
+    # The piece of text behind the last match belongs to none.
+    return F.transform(F.filter(zipped, lambda match: match["0"].isNotNull()), part)
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int | None = REACH) -> DataFrame:
     """Secrets of every document: ``doc_id`` and ``spans``, an array of (kind, start, end, strong).
 
     Positions count characters from 0, ends are exclusive. Spans are ordered by start, then kind;
     those of one kind never overlap. NULL and empty texts have no spans; repeated rows are scanned
-    each on its own.
+    each on its own. Parts of a credential link within ``reach`` characters of the same paragraph, or
+    anywhere in it if that is None.
     """
     text, nothing = F.coalesce("text", F.lit("")), F.array().cast("array<struct<kind:string,n:int,gap:int,size:int,counts:boolean>>")
     found = [F.when(text.rlike(p), _matches(text, k, p)).otherwise(nothing) for k, p in (STRONG | WEAK).items()]
@@ -68,7 +72,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     parts = parts.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(in_order)).withColumn("start", F.col("end") - F.col("size"))
     parts = parts.withColumn("kind", F.when(F.col("counts"), F.col("kind")))
     parts = parts.withColumn("scope", F.count_if(F.col("kind") == "break").over(Window.partitionBy("row").orderBy("start")))
-    near = Window.partitionBy("row", "scope").orderBy("start").rangeBetween(-REACH, REACH)
+    near = Window.partitionBy("row", "scope")
+    if reach is not None:
+        near = near.orderBy("start").rangeBetween(-reach, reach)
 
     def company(kinds: tuple[str, ...]) -> Column:
         return F.count_if(F.col("kind").isin(*kinds)).over(near) > 0
