@@ -83,6 +83,13 @@ def label(df: DataFrame, dictionary: DataFrame, key: str, dict_key: str, dict_na
     )
 
 
+def label_ranking(top: DataFrame, gene_symbols: DataFrame, disease_names: DataFrame) -> DataFrame:
+    """A ranking with the names of both dictionaries, in the mart's columns."""
+    labelled = label(top, gene_symbols, "target_id", "ensembl_id", "gene_symbol", "gene_symbol")
+    labelled = label(labelled, disease_names, "disease_id", "disease_id", "disease_name", "disease_name")
+    return labelled.select(*MART_COLUMNS)
+
+
 def build_mart(
     raw: DataFrame,
     gene_symbols: DataFrame,
@@ -93,9 +100,7 @@ def build_mart(
 ) -> DataFrame:
     """The labelled top-k mart from raw association rows of one release and two dictionaries."""
     top = top_k_per_disease(filter_evidence(stage_associations(raw, keep_release=False), min_score, min_evidence), k)
-    labelled = label(top, gene_symbols, "target_id", "ensembl_id", "gene_symbol", "gene_symbol")
-    labelled = label(labelled, disease_names, "disease_id", "disease_id", "disease_name", "disease_name")
-    return labelled.select(*MART_COLUMNS)
+    return label_ranking(top, gene_symbols, disease_names)
 
 
 def write_mart(mart: DataFrame, path: str) -> None:

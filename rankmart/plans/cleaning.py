@@ -38,13 +38,13 @@ from listed l full join landed a on l.path = a.path and l.release = a.release
 """
 
 
-def clean_associations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the association rows of all releases and publish two tables, written in one pass.
+def clean_associations(spark: SparkSession, data_dir: str, output: str | None = None, release: str | None = None) -> DataFrame:
+    """Clean the association rows of all releases, or of one, and publish two tables, written in one pass.
 
     ``clean_associations`` holds the rows fit for ranking, ``quarantined_associations`` the others with
     their reason; both switch to the new build together (see ``sources.sinks``). Returns all rows.
     """
-    rows = cleaning.clean_associations(read_associations(spark, data_dir))
+    rows = cleaning.clean_associations(read_associations(spark, data_dir, release))
     rows = rows.withColumn("state", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
     names = {"clean": "clean_associations", "quarantined": "quarantined_associations"}
     tables = materialize_split(rows, "state", names, output or work_path(spark, "clean_associations"))

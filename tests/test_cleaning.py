@@ -5,8 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rankmart.plans import cleaning, trends
-from rankmart.sources.sinks import current_version, publish
+from rankmart.plans import cleaning, publish, trends
+from rankmart.sources import sinks
+from rankmart.sources.sinks import current_version
 from rankmart.sources.tables import read_associations
 
 
@@ -24,12 +25,12 @@ def test_clean_and_quarantined_rows_add_up(spark, odd, tmp_path):
 def test_a_build_that_fails_leaves_the_published_version(spark, tmp_path):
     path = str(tmp_path / "table")
     assert current_version(spark, path) == (0, None)
-    publish(spark.range(3), path)
+    sinks.publish(spark.range(3), path)
     before = current_version(spark, path)
     with pytest.raises(Exception, match="made to fail"):
-        publish(spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path)
+        sinks.publish(spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path)
     assert current_version(spark, path) == before and spark.read.parquet(before[1]).count() == 3
-    publish(spark.range(5), path)
+    sinks.publish(spark.range(5), path)
     assert current_version(spark, path)[0] == 2 and spark.read.parquet(current_version(spark, path)[1]).count() == 5
 
 
@@ -48,3 +49,16 @@ def test_tenures_break_where_a_release_is_missing(spark, tmp_path):
     stored = trends.store_rankings(rows.where("release = 'e' and targetId = 'Y'"), path)
     want = {("X", "c", "b", 2, 1), ("X", "d", "e", 1, 1), ("Y", "c", "b", 2, 2), ("Y", "d", None, 2, 1)}
     assert {tuple(r)[1:] for r in trends.tenures(stored, calendar).collect()} == want
+
+
+def test_a_release_is_published_whole_or_not_at_all(spark, odd, tmp_path, monkeypatch):
+    out = str(tmp_path / "release")
+    first = sorted(map(str, publish.publish_release(spark, odd, output=out).collect()))
+    again = sorted(map(str, publish.publish_release(spark, odd, output=out).collect()))
+    assert first == again
+    before = current_version(spark, f"{out}/target_rankings")
+    failing = spark.createDataFrame([("made_to_fail", 1)], "check_name string, failures long")
+    monkeypatch.setattr(publish, "staging_report", lambda rows: failing)
+    with pytest.raises(publish.StagingError, match="made_to_fail"):
+        publish.publish_release(spark, odd, output=out)
+    assert current_version(spark, f"{out}/target_rankings") == before
