@@ -58,50 +58,24 @@ def fit_factors(
     return als.fit(coded), diseases, targets
 
 
-def predict_pairs(model: ALSModel, diseases: DataFrame, targets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Predicted score for each (disease_id, target_id); NULL when either side was not seen in training."""
-    coded = pairs.join(diseases, "disease_id", "left").join(targets, "target_id", "left")
-    known = coded.where(F.col("d").isNotNull() & F.col("t").isNotNull())
-    scored = model.transform(known).select("disease_id", "target_id", F.col("prediction").cast("double").alias("predicted_score"))
-    return pairs.join(scored, ["disease_id", "target_id"], "left")
+def predict_unobserved(scores: DataFrame, rank: int = 8, reg: float = 0.003, max_iter: int = 12) -> DataFrame:
+    """Predicted scores, from 0 to 1, of all diseases and targets that occur in ``scores`` but not together.
 
-
-def fit_biases(scores: DataFrame, shrink: float = 20.0) -> tuple[float, DataFrame, DataFrame]:
-    """Baseline predictor: global mean plus shrunken disease and target offsets.
-
-    b_d = sum(score - mean) / (n_d + shrink); b_t = sum(score - mean - b_d) / (n_t + shrink).
-    Both are plain aggregations with map-side combining.
+    ``scores`` has one row ``(disease_id, target_id, score)`` per pair. The factors are fitted to the deviations
+    from the mean. Each target lists the diseases that it lacks, so only missing pairs are made.
     """
-    mean = scores.agg(F.avg("score")).first()[0]
-    bd = scores.groupBy("disease_id").agg((F.sum(F.col("score") - F.lit(mean)) / (F.count(F.lit(1)) + F.lit(shrink))).alias("b_d"))
-    bt = (
-        scores.join(bd, "disease_id")
-        .groupBy("target_id")
-        .agg((F.sum(F.col("score") - F.lit(mean) - F.col("b_d")) / (F.count(F.lit(1)) + F.lit(shrink))).alias("b_t"))
+    mean = scores.agg(F.avg("score")).first()[0] or 0.0
+    model, diseases, targets = fit_factors(
+        scores.withColumn("score", F.col("score") - mean), rank=rank, reg=reg, max_iter=max_iter, nonnegative=False
     )
-    return mean, bd, bt
-
-
-def predict_unobserved(train: DataFrame, pairs: DataFrame, rank: int = 10, reg: float = 0.1, max_iter: int = 10) -> DataFrame:
-    """Predicted score for each (disease_id, target_id) of ``pairs`` from the ``train`` scores.
-
-    prediction = mean + b_d + b_t + factor term, the factors fitted by ALS on the residuals of
-    the baseline; a side unseen in training contributes 0, and the result is clipped to [0, 1].
-    """
-    mean, bd, bt = fit_biases(train)
-    resid = train.join(bd, "disease_id").join(bt, "target_id").select(
-        "disease_id", "target_id", (F.col("score") - F.lit(mean) - F.col("b_d") - F.col("b_t")).alias("resid")
-    )
-    model, diseases, targets = fit_factors(resid, rank=rank, reg=reg, max_iter=max_iter, rating="resid", nonnegative=False)
-    factor = predict_pairs(model, diseases, targets, pairs)
-    raw = (
-        F.lit(mean)
-        + F.coalesce(F.col("b_d"), F.lit(0.0))
-        + F.coalesce(F.col("b_t"), F.lit(0.0))
-        + F.coalesce(F.nanvl(F.col("predicted_score"), F.lit(0.0)), F.lit(0.0))
-    )
-    joined = factor.join(bd, "disease_id", "left").join(bt, "target_id", "left")
-    return joined.select("disease_id", "target_id", F.least(F.greatest(raw, F.lit(0.0)), F.lit(1.0)).alias("predicted_score"))
+    coded = scores.join(diseases, "disease_id").join(targets, "target_id")
+    every = F.sequence(F.lit(0), F.lit(diseases.count() - 1))
+    missing = coded.groupBy("t", "target_id").agg(F.array_except(every, F.collect_set("d")).alias("missing"))
+    of_target = missing.join(model.itemFactors.select(F.col("id").alias("t"), F.col("features").alias("y")), "t")
+    of_disease = diseases.join(model.userFactors.select(F.col("id").alias("d"), F.col("features").alias("x")), "d")
+    pairs = of_target.select("target_id", "y", F.explode("missing").alias("d")).join(of_disease, "d")
+    score = sum((F.col("x")[i].cast("double") * F.col("y")[i] for i in range(rank)), F.lit(mean))
+    return pairs.select("disease_id", "target_id", F.least(F.greatest(score, F.lit(0.0)), F.lit(1.0)).alias("predicted_score"))
 
 
 def cluster_profiles(model: ALSModel, diseases: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:

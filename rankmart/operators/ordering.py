@@ -22,15 +22,15 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def exclusive_running_sum(
+def exclusive_running_sums(
     df: DataFrame,
     group_cols: Sequence[str],
     order: Sequence[Column],
-    value: str,
-    out: str,
+    sums: dict[str, str],
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the rows of the same group that come strictly before.
+    """For each ``out: value`` of ``sums``, add the sum of ``value`` over the rows of the same group that come
+    strictly before.
 
     ``order`` must be a total order within each group (no two rows share all sort keys); callers
     aggregate ties away first. Work is spread by range partitioning, so a hot group is split.
@@ -46,17 +46,24 @@ def exclusive_running_sum(
         .checkpoint(eager=True)
     )
     before = Window.partitionBy("_part", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(before), F.lit(0)))
-    totals = ranged.groupBy("_part", *group_cols).agg(F.sum(value).alias("_total"))
+    local = ranged.withColumns({f"_local_{out}": F.coalesce(F.sum(value).over(before), F.lit(0)) for out, value in sums.items()})
+    totals = ranged.groupBy("_part", *group_cols).agg(*[F.sum(value).alias(f"_total_{out}") for out, value in sums.items()])
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0))).drop("_total")
+    offsets = totals.select("_part", *group_cols, *[F.coalesce(F.sum(f"_total_{out}").over(earlier), F.lit(0)).alias(f"_offset_{out}") for out in sums])
     return (
         local.join(offsets, ["_part", *group_cols])
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_part", "_local", "_offset")
+        .withColumns({out: (F.col(f"_offset_{out}") + F.col(f"_local_{out}")).cast("long") for out in sums})
+        .drop("_part", *[f"_{kind}_{out}" for kind in ("local", "offset") for out in sums])
     )
 
 
+def exclusive_running_sum(
+    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], value: str, out: str, num_partitions: int | None = None
+) -> DataFrame:
+    """``exclusive_running_sums`` of a single value."""
+    return exclusive_running_sums(df, group_cols, order, {out: value}, num_partitions)
+
+
 def with_row_index(df: DataFrame, order: Sequence[Column], out: str = "row_index", group_cols: Sequence[str] = ()) -> DataFrame:
     """Add a 0-based position of each row in ``order`` (within ``group_cols`` when given).
 

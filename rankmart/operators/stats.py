@@ -4,11 +4,11 @@ of all rows is reduced to one partial state per task before any shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankmart.functions.scalar import width_bucket
-from rankmart.operators.ordering import exclusive_running_sum
+from rankmart.operators.ordering import exclusive_running_sum, exclusive_running_sums
 
 #: Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -87,3 +87,48 @@ def explode_timeseries(df: DataFrame, keep: list[str]) -> DataFrame:
         F.col("p.associationScore").alias("score"),
         F.col("p.novelty").alias("novelty"),
     )
+
+
+def distribution_shift(counts: DataFrame, group_cols: list[str], value_col: str, now_col: str, before_col: str) -> DataFrame:
+    """How far two distributions of a value lie apart, per group: the greatest difference between their
+    shares of values up to any point (the two-sample Kolmogorov-Smirnov distance).
+
+    ``counts`` has one row per group and distinct value, with its number of occurrences in either
+    distribution. Output: ``(*group_cols, n_now, n_before, shift)``, for groups with values in both. Running
+    counts are range-partitioned, so a group may hold most of the rows.
+    """
+    totals = counts.groupBy(*group_cols).agg(F.sum(now_col).alias("n_now"), F.sum(before_col).alias("n_before")).where("n_now > 0 and n_before > 0")
+    running = exclusive_running_sums(counts, group_cols, [F.col(value_col).asc()], {"_now": now_col, "_before": before_col})
+    gap = F.abs((F.col("_now") + F.col(now_col)) / F.col("n_now") - (F.col("_before") + F.col(before_col)) / F.col("n_before"))
+    return running.join(totals, group_cols).groupBy(*group_cols, "n_now", "n_before").agg(F.max(gap).alias("shift"))
+
+
+def hypergeometric_tail(overlap: Column, drawn: Column, marked: Column, total: Column) -> Column:
+    """Probability that ``drawn`` items, taken at random from ``total`` without replacement, include at least
+    ``overlap`` (1 or more) of the ``marked`` ones.
+
+    The first term is a product of ``drawn`` ratios, summed as logarithms; each further term follows from the
+    one before it.
+    """
+
+    def double(c: Column) -> Column:
+        return c.cast("double")
+
+    k, n, m, t = (double(c) for c in (overlap, drawn, marked, total))
+
+    def factor(i: Column) -> Column:
+        # Draw i (from 0): the first k hit marked items, in any of n-over-k orders, the others miss.
+        hit = (m - i) * (n - i) / (i + 1)
+        return F.ln(F.when(i < k, hit).otherwise(t - m - i + k) / (t - i))
+
+    first = F.aggregate(F.sequence(F.lit(0).cast("long"), drawn - 1), F.lit(0.0), lambda s, i: s + factor(double(i)))
+
+    def step(s: Column, i: Column) -> Column:
+        i = double(i)
+        term = s["term"] * (m - i) * (n - i) / ((i + 1) * (t - m - n + i + 1))
+        return F.struct(term.alias("term"), (s["sum"] + term).alias("sum"))
+
+    last = F.least(drawn, marked)
+    more = F.when(last > overlap, F.sequence(overlap, last - 1)).otherwise(F.array().cast("array<bigint>"))
+    ratio = F.aggregate(more, F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum")), step, lambda s: s["sum"])
+    return F.least(F.lit(1.0), F.exp(first) * ratio)

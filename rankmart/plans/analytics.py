@@ -10,6 +10,7 @@ from rankmart.functions.scalar import haversine_distance
 from rankmart.operators import graph, learn, ranking, stats
 from rankmart.plans import CURRENT_RELEASE
 from rankmart.plans.mart import rank_targets
+from rankmart.session import stored
 from rankmart.sources.tables import read_associations, read_table
 
 SCORE_HISTOGRAM_BY_DISEASE_SQL = """
@@ -133,25 +134,15 @@ def disease_target_pagerank(spark: SparkSession, data_dir: str, release: str = C
     return graph.bipartite_pagerank(qualifying_edges(spark, data_dir, release), tol=tol)
 
 
-def predict_missing_associations(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE) -> DataFrame:
-    """Scores predicted for disease-target pairs that earlier releases had and ``release`` lacks.
+def panel_scores(panel: DataFrame) -> DataFrame:
+    """One observed score per pair of a screening panel: the mean of those of its scores that lie from 0 to 1."""
+    valid = panel.where(F.col("associationScore").between(0.0, 1.0))
+    return valid.groupBy(F.col("diseaseId").alias("disease_id"), F.col("targetId").alias("target_id")).agg(F.avg("associationScore").alias("score"))
 
-    The model learns from the pair scores of ``release``. ``last_score`` is the best score in the
-    newest release that still had the pair (NULL if it had none), to compare the prediction with.
-    """
-    key = ["disease_id", "target_id"]
-    pair = [F.col("diseaseId").alias("disease_id"), F.col("targetId").alias("target_id")]
-    current = read_associations(spark, data_dir, release)
-    score = F.nanvl("associationScore", F.lit(None).cast("double"))
-    earlier = (
-        read_associations(spark, data_dir)
-        .where((F.col("release") < release) & F.col("diseaseId").isNotNull() & F.col("targetId").isNotNull())
-        .groupBy(*pair, "release").agg(F.max(score).alias("score"))
-        .groupBy(*key).agg(F.max_by("score", "release").alias("last_score"))
-    )
-    missing = earlier.join(current.select(*pair), key, "left_anti")
-    predicted = learn.predict_unobserved(learn.pair_scores(current), missing.select(*key))
-    return predicted.join(missing, key)
+
+def predict_missing_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores predicted for the pairs that the screening panel has not covered, to choose what to screen next."""
+    return learn.predict_unobserved(stored(panel_scores(read_table(spark, data_dir, "panel_scores")), "panel"))
 
 
 def cluster_diseases(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE, k: int = 8) -> DataFrame:

@@ -3,16 +3,18 @@ mentioned target against the mart of the disease the question was about."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankmart.functions.answers import answer_lines, parse_answers, targets
 from rankmart.functions.scalar import round_half_away
 from rankmart.operators.phrases import longest_phrase
+from rankmart.operators.stats import hypergeometric_tail
 from rankmart.plans.lookups import MART_CTE_SQL
-from rankmart.plans.mart import TARGET_RANKINGS_SQL, mart_plan
-from rankmart.sources.tables import read_table
-
+from rankmart.plans.mart import TARGET_RANKINGS_SQL, mart_plan, qualifying_rows
+from rankmart.plans.trends import release_calendar, top_k_per_release
+from rankmart.session import stored
+from rankmart.sources.tables import read_associations, read_table
 
 #: DuckDB statements of the answer queries. DuckDB's regular expressions are ASCII by default,
 #: so the Unicode classes are spelled out: digits are \p{Nd}, word characters [\p{L}\p{N}_], and
@@ -101,6 +103,59 @@ from asked a left join named n on a.answer_id = n.answer_id
 left join lists l on l.disease_id = coalesce(a.disease_id, n.disease_id)
 """
 
+#: DuckDB statement of the answers that newer releases made outdated.
+FIND_OUTDATED_ANSWERS_SQL = r"""
+with about as (select answer_id, disease_id from (""" + ANSWER_STORED_QUESTIONS_SQL + r""")),
+dated as (
+    select answer_id, (select r.release from releases r where r.published_at <= a.asked_at order by r.published_at desc, r.release desc limit 1) as asked_release
+    from agent_answers a
+), ranked as (
+    select release, diseaseId as disease_id, targetId as target_id, rank() over (partition by release, diseaseId order by associationScore desc) as r
+    from associations where associationScore > 0.1 and evidenceCount > 2
+), tops as (
+    select release, disease_id, list(distinct target_id) as targets from ranked where r <= 10 group by all
+), sides as (
+    select answer_id, about.disease_id, asked_release, coalesce(o.targets, []) as old, coalesce(n.targets, []) as new
+    from about join dated using (answer_id)
+    left join tops o on o.disease_id = about.disease_id and o.release = asked_release
+    left join tops n on n.disease_id = about.disease_id and n.release = (select release from releases order by published_at desc, release desc limit 1)
+), moved as (
+    select *, list_sort(list_filter(new, lambda x: not list_contains(old, x))) as targets_entered,
+           list_sort(list_filter(old, lambda x: not list_contains(new, x))) as targets_left from sides
+)
+select answer_id, disease_id, asked_release, targets_entered, targets_left, len(targets_entered) + len(targets_left) > 0 as outdated from moved
+"""
+
+#: DuckDB statement of the diseases that the targets of an answer hit more often than chance would.
+ENRICHED_DISEASES_SQL = r"""
+with pairs as (
+    select distinct diseaseId as disease_id, targetId as target_id from associations
+    where release = '26.03' and associationScore > 0.1 and evidenceCount > 2
+), totals as (
+    select count(distinct target_id) as t, count(distinct disease_id) as d from pairs
+), sizes as (
+    select disease_id, count(*) as m from pairs group by 1
+), named as (
+    select distinct answer_id, ensembl_id as target_id from (""" + EXTRACT_ANSWER_TARGETS_SQL + r""")
+    where ensembl_id in (select target_id from pairs)
+), sets as (
+    select answer_id, count(*) as n from named group by 1
+), hits as (
+    select answer_id, disease_id, count(*) as k from named join pairs using (target_id) group by all
+), tested as (
+    select answer_id, disease_id, k, n, m, d, least(1.0, list_sum(list_transform(range(k, least(n, m) + 1), lambda i:
+        case when n - i > t - m then 0 else exp(
+            lgamma(m + 1) - lgamma(i + 1) - lgamma(m - i + 1) + lgamma(t - m + 1) - lgamma(n - i + 1) - lgamma(greatest(t - m - n + i, 0) + 1)
+            - lgamma(t + 1) + lgamma(n + 1) + lgamma(t - n + 1)) end))) as p
+    from hits join sets using (answer_id) join sizes using (disease_id), totals
+), ratios as (
+    select *, p * d / count(*) over (partition by answer_id order by p) as ratio from tested
+)
+select answer_id, disease_id, k as overlap, n as set_size, m as disease_size, p as p_value,
+       least(1.0, min(ratio) over (partition by answer_id order by p desc)) as q_value
+from ratios
+"""
+
 
 def parse_agent_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per answer: summary line, numbered targets and remaining notes."""
@@ -172,18 +227,25 @@ def top_target_lists(mart: DataFrame, top_n: int = 10) -> DataFrame:
     return top.groupBy("disease_id").agg(ordered["target"].alias("targets"))
 
 
-def answer_questions(questions: DataFrame, mart: DataFrame, top_n: int = 10) -> DataFrame:
-    """The top targets of the disease that each question ``(answer_id, question, disease_id)`` is about.
+def question_diseases(questions: DataFrame, mart: DataFrame) -> DataFrame:
+    """The disease that each question ``(answer_id, question, disease_id)`` is about, as ``(answer_id, disease_id)``.
 
-    A question without a ``disease_id`` is about the mart disease with the longest name in it. Output, one
-    row per question: ``(answer_id, disease_id, targets)``; without a disease, or without mart rows of it,
-    the list is empty.
+    A question without a ``disease_id`` is about the mart disease with the longest name in it, if any.
     """
     names = mart.select(F.col("disease_id").alias("named"), "disease_name").distinct()
     open_questions = questions.where(F.col("disease_id").isNull())
     named = longest_phrase(open_questions, names, "question", "disease_name", "named")
     told = open_questions.join(named, "question", "left").select("answer_id", F.col("named").alias("disease_id"))
-    about = questions.where(F.col("disease_id").isNotNull()).select("answer_id", "disease_id").unionByName(told)
+    return questions.where(F.col("disease_id").isNotNull()).select("answer_id", "disease_id").unionByName(told)
+
+
+def answer_questions(questions: DataFrame, mart: DataFrame, top_n: int = 10) -> DataFrame:
+    """The top targets of the disease that each question ``(answer_id, question, disease_id)`` is about.
+
+    Output, one row per question: ``(answer_id, disease_id, targets)``; without a disease, or without mart rows
+    of it, the list is empty.
+    """
+    about = question_diseases(questions, mart)
     lists = top_target_lists(mart, top_n)
     return about.join(lists, "disease_id", "left").select("answer_id", "disease_id", F.coalesce("targets", F.array().cast(lists.schema["targets"].dataType)).alias("targets"))
 
@@ -191,3 +253,70 @@ def answer_questions(questions: DataFrame, mart: DataFrame, top_n: int = 10) ->
 def answer_stored_questions(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """Run the ranking tool over all stored questions at once."""
     return answer_questions(read_table(spark, data_dir, "agent_answers"), mart_plan(spark, data_dir), top_n)
+
+
+def outdated_answers(answers: DataFrame, about: DataFrame, rankings: DataFrame, releases: DataFrame) -> DataFrame:
+    """Compare the top targets when each question was asked with those of the last release.
+
+    ``about`` names the disease of each ``answer_id``; ``rankings`` holds the top rows of every release. The
+    release of a question is the last one published by then; before the first one, nothing was ranked. Without
+    a disease both lists are empty.
+    """
+    dated = answers.select("answer_id", "asked_at", release_calendar(releases).scalar().alias("calendar"))
+    known = F.filter("calendar", lambda r: r["published_at"] <= F.col("asked_at"))
+    dated = dated.select("answer_id", *[F.try_element_at(c, F.lit(-1))["release"].alias(name) for c, name in ((known, "asked_release"), (F.col("calendar"), "last_release"))])
+    tops = rankings.groupBy("disease_id", "release").agg(F.collect_set("target_id").alias("targets"))
+    # One row per disease, with the targets of each release: questions of all dates find it by one join.
+    tops = tops.groupBy("disease_id").agg(F.map_from_entries(F.collect_list(F.struct("release", "targets"))).alias("tops"))
+    both = about.join(dated, "answer_id").join(tops, "disease_id", "left")
+
+    def top(release: str) -> Column:
+        return F.coalesce(F.col("tops")[F.col(release)], F.array().cast("array<string>"))
+
+    both = both.withColumns({"old": top("asked_release"), "new": top("last_release")})
+    both = both.withColumns({"targets_entered": F.array_sort(F.array_except("new", "old")), "targets_left": F.array_sort(F.array_except("old", "new"))})
+    moved = (F.size("targets_entered") > 0) | (F.size("targets_left") > 0)
+    return both.select("answer_id", "disease_id", "asked_release", "targets_entered", "targets_left", moved.alias("outdated"))
+
+
+def find_outdated_answers(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
+    """Find stored answers whose disease has other top targets by now."""
+    answers = read_table(spark, data_dir, "agent_answers")
+    about = question_diseases(answers, mart_plan(spark, data_dir))
+    return outdated_answers(answers, about, top_k_per_release(read_associations(spark, data_dir), top_n), read_table(spark, data_dir, "releases"))
+
+
+def enrichment(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Diseases that share more targets with a set than chance would give it.
+
+    ``sets`` has distinct rows ``(set_id, target_id)``, ``pairs`` distinct rows ``(disease_id, target_id)``; targets
+    of no disease are left out of the sets. Output, for each set and disease with a common target: their sizes
+    and ``overlap``, ``p_value`` (hypergeometric) and ``q_value`` (false discovery rate over all diseases).
+    """
+    sizes = pairs.groupBy("disease_id").agg(F.count(F.lit(1)).alias("disease_size"))
+    targets = pairs.select("target_id").distinct()
+    n_targets, n_diseases = targets.agg(F.count(F.lit(1))).scalar(), sizes.agg(F.count(F.lit(1))).scalar()
+    known = sets.join(targets, "target_id", "left_semi")
+    hits = known.join(pairs, "target_id").groupBy("set_id", "disease_id").agg(F.count(F.lit(1)).alias("overlap"))
+    hits = hits.join(known.groupBy("set_id").agg(F.count(F.lit(1)).alias("set_size")), "set_id").join(sizes, "disease_id")
+    # Few combinations of the three numbers occur, so each probability is computed once.
+    numbers = ["overlap", "set_size", "disease_size"]
+    chances = hits.select(*numbers).distinct().withColumn("total", n_targets)
+    chances = chances.select(*numbers, hypergeometric_tail(F.col("overlap"), F.col("set_size"), F.col("disease_size"), F.col("total")).alias("p_value"))
+    by_chance = Window.partitionBy("set_id").orderBy("p_value")
+    ratio = F.col("p_value") * n_diseases / F.count(F.lit(1)).over(by_chance.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    tested = hits.join(chances, numbers).withColumn("ratio", ratio)
+    q_value = F.least(F.lit(1.0), F.min("ratio").over(by_chance.rangeBetween(Window.currentRow, Window.unboundedFollowing)))
+    return tested.select("set_id", "disease_id", *numbers, "p_value", q_value.alias("q_value"))
+
+
+def enriched_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the diseases that stand out in the target set of each stored answer.
+
+    Answers that name the same targets share one test.
+    """
+    pairs = stored(qualifying_rows(spark, data_dir).select("disease_id", "target_id").distinct(), "pairs")
+    named = answer_targets(read_table(spark, data_dir, "agent_answers")).where("ensembl_id <> ''")
+    per_answer = stored(named.groupBy("answer_id").agg(F.array_sort(F.collect_set("ensembl_id")).alias("set_id")), "sets")
+    sets = per_answer.select("set_id").distinct().select("set_id", F.explode("set_id").alias("target_id"))
+    return per_answer.join(enrichment(sets, pairs), "set_id").drop("set_id")

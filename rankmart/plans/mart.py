@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankmart.operators import checks, lookups, ranking
+from rankmart.operators.phrases import words
 from rankmart.plans import CURRENT_RELEASE
 from rankmart.session import work_path
 from rankmart.sources.tables import read_associations, read_table
@@ -68,6 +69,27 @@ from r
 #: DuckDB statement of the row count.
 ROW_COUNT_SQL = "select count(*) as total_rows from associations"
 
+#: DuckDB statement of the ranking of diseases merged by name.
+MERGE_SYNONYMOUS_DISEASES_SQL = r"""
+with kept as (
+    select diseaseId as disease_id, targetId as target_id, max(associationScore) as s from associations
+    where release = '26.03' and associationScore > 0.1 and evidenceCount > 2 and not isnan(associationScore) group by 1, 2
+), named as (
+    select disease_id, array_to_string(list_transform(regexp_extract_all(coalesce(disease_name, ''), '[\p{L}\p{M}\p{Nd}]+'), lambda x: lower(x)), ' ') as name
+    from (select distinct disease_id from kept) left join disease_names using (disease_id)
+), keyed as (
+    select disease_id, case when name = '' then '#' || disease_id else name end as name from named
+), merged as (
+    select name, min(disease_id) as disease_id, list(disease_id order by disease_id) as member_ids from keyed group by name
+), scores as (
+    select name, target_id, max(s) as association_score, count(*) as n_members from kept join keyed using (disease_id) group by all
+), ranked as (
+    select *, rank() over (partition by name order by association_score desc) as rank_within_disease from scores
+)
+select disease_id, member_ids, target_id, association_score, n_members, rank_within_disease
+from ranked join merged using (name) where rank_within_disease <= 20
+"""
+
 
 def mart_plan(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE, k: int = ranking.TOP_K) -> DataFrame:
     """The mart as a lazy plan over the folder's tables (not written)."""
@@ -75,6 +97,11 @@ def mart_plan(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE
     return ranking.build_mart(raw, read_table(spark, data_dir, "gene_symbols"), read_table(spark, data_dir, "disease_names"), k)
 
 
+def qualifying_rows(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE) -> DataFrame:
+    """The staged rows of one release that pass the evidence filter: those that are ranked."""
+    return ranking.filter_evidence(ranking.stage_associations(read_associations(spark, data_dir, release), keep_release=False))
+
+
 def top_ranking(spark: SparkSession, data_dir: str, release: str = CURRENT_RELEASE, k: int = ranking.TOP_K) -> DataFrame:
     """The mart's rows without names: for jobs that need IDs and ranks only."""
     staged = ranking.stage_associations(read_associations(spark, data_dir, release), keep_release=False)
@@ -157,3 +184,29 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total number of staged association rows, all releases."""
     return lookups.row_count(read_associations(spark, data_dir).select("release"))
+
+
+def merged_ranking(rows: DataFrame, disease_names: DataFrame, k: int = ranking.TOP_K) -> DataFrame:
+    """Rank the targets of diseases merged by name: those whose names have the same words in the same order.
+
+    Case, punctuation and spacing don't matter. A disease without a name, or with one that has no word, stays on
+    its own. A merged disease has the smallest of its members' IDs, and of their scores for a target the largest.
+    """
+    scores = rows.where(~F.isnan("association_score")).groupBy("disease_id", "target_id").agg(F.max("association_score").alias("association_score"))
+    names = disease_names.select("disease_id", words("disease_name").alias("name"))
+    single = F.col("name").isNull() | (F.size("name") == 0)
+    # No word contains a sign, so a marked ID is never taken for a name.
+    named = rows.where(~F.isnan("association_score")).select("disease_id").distinct().join(names, "disease_id", "left")
+    named = named.select("disease_id", F.when(single, F.array(F.concat(F.lit("#"), "disease_id"))).otherwise(F.col("name")).alias("name"))
+    groups = named.groupBy("name").agg(F.array_sort(F.collect_set("disease_id")).alias("member_ids"))
+    members = groups.select(F.col("member_ids")[0].alias("merged_id"), F.explode("member_ids").alias("disease_id"))
+    merged = scores.join(members, "disease_id").groupBy(F.col("merged_id").alias("disease_id"), "target_id").agg(
+        F.max("association_score").alias("association_score"), F.count(F.lit(1)).alias("n_members")
+    )
+    top = ranking.top_k_per_disease(merged, k).join(groups.withColumn("disease_id", F.col("member_ids")[0]), "disease_id")
+    return top.select("disease_id", "member_ids", "target_id", "association_score", "n_members", "rank_within_disease")
+
+
+def merge_synonymous_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the top targets of diseases that several ontologies list under different IDs."""
+    return merged_ranking(qualifying_rows(spark, data_dir), read_table(spark, data_dir, "disease_names"))

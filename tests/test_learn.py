@@ -22,7 +22,7 @@ def _planted(spark, seed=1):
 
 def test_held_out_predictions_beat_the_mean(spark):
     train, held, _ = _planted(spark)
-    pred = learn.predict_unobserved(train, held.select("disease_id", "target_id"), rank=4, reg=0.01, max_iter=15)
+    pred = learn.predict_unobserved(train, rank=4, reg=0.01, max_iter=15)
     joined = pred.join(held, ["disease_id", "target_id"]).toPandas()
     mean = train.agg(F.avg("score")).first()[0]
     rmse = float(np.sqrt(((joined.predicted_score - joined.score) ** 2).mean()))
@@ -41,13 +41,27 @@ def test_clusters_recover_planted_groups(spark):
     assert agree in (0, 40)
 
 
-def test_predicted_pairs_are_missing_now(spark, sf001):
+def test_panel_predictions_cover_exactly_the_missing_pairs(spark, sf001):
     from rankmart.plans import analytics
-    from rankmart.sources.tables import read_associations
+    from rankmart.sources.tables import read_table
 
-    rows = read_associations(spark, sf001).select("diseaseId", "targetId", "release").distinct().collect()
-    now = {(r[0], r[1]) for r in rows if r[2] == "26.03"}
-    before = {(r[0], r[1]) for r in rows if r[2] < "26.03" and r[0] and r[1]}
+    rows = read_table(spark, sf001, "panel_scores").collect()
+    seen = {(r.diseaseId, r.targetId) for r in rows if r.associationScore is not None and 0 <= r.associationScore <= 1}
+    every = {(d, t) for d in {d for d, _ in seen} for t in {t for _, t in seen}}
     got = analytics.predict_missing_associations(spark, sf001).collect()
-    assert len(got) == len(before - now) > 0 and {(r.disease_id, r.target_id) for r in got} == before - now
+    assert len(got) == len(every - seen) and {(r.disease_id, r.target_id) for r in got} == every - seen
     assert all(0 <= r.predicted_score <= 1 for r in got)
+
+
+def test_withheld_panel_scores_are_predicted(spark, data_root):
+    from rankmart.plans import analytics
+    from rankmart.sources.tables import read_table
+
+    for folder in ("sf0.001", "sf0.01"):
+        scores = analytics.panel_scores(read_table(spark, f"{data_root}/{folder}", "panel_scores"))
+        withheld = F.pmod(F.xxhash64("disease_id", "target_id"), F.lit(10)) == 0
+        train = scores.where(~withheld)
+        both = learn.predict_unobserved(train).join(scores.where(withheld), ["disease_id", "target_id"]).toPandas()
+        mean = train.agg(F.avg("score")).first()[0]
+        assert len(both) > 200
+        assert ((both.predicted_score - both.score) ** 2).mean() ** 0.5 < 0.35 * ((mean - both.score) ** 2).mean() ** 0.5
