@@ -42,30 +42,43 @@ def far_apart(vectors: np.ndarray, count: int) -> np.ndarray:
     return vectors[chosen]
 
 
+def _cover(vectors: np.ndarray, group: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, float]]:
+    """Split a group into parts: each takes the first vector left as its centre, and all left within the radius.
+    Yields the parts, centre first, and the distance of their farthest vector."""
+    own, left = vectors[group], np.ones(len(group), bool)
+    for begin in range(0, len(group), 256):
+        others = np.flatnonzero(left)
+        centres = others[np.searchsorted(others, begin) : np.searchsorted(others, begin + 256)]
+        apart = np.sqrt(np.maximum(0, 2 - 2 * (own[centres] @ own[others].T)))
+        for centre, distance in zip(centres, apart):
+            if left[centre]:
+                near = (distance <= radius) & left[others]
+                near[np.searchsorted(others, centre)] = False
+                part = others[near]
+                left[part] = left[centre] = False
+                yield group[np.append(centre, part)], distance[near].max(initial=0)
+
+
 def build_tree(vectors: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-    """An order of the vectors, and the levels of their tree: each node's centre, covering radius and
-    first child, with one more entry at the end. The children of the last level are vectors."""
+    """An order of the vectors, and the levels of their tree: each node's centre (its place in that order), covering
+    radius and first child, with one more entry at the end. The children of the last level are vectors."""
     groups = [np.arange(len(vectors))]
     levels = []
     for radius in RADII:
-        parts, centres, covers, first = [], [], [], [0]
+        parts, covers, first = [], [], [0]
         for group in groups:
-            left = group
-            while len(left):
-                # The parent's centre comes first in its group, so levels are nested.
-                distance = np.sqrt(np.maximum(0, 2 - 2 * (vectors[left] @ vectors[left[0]])))
-                distance[0] = 0
-                near = distance <= radius
-                parts.append(left[near])
-                centres.append(left[0])
-                covers.append(distance[near].max())
-                left = left[~near]
+            # The parent's centre comes first in its group, so levels are nested.
+            for part, cover in [(group, 0.0)] if len(group) == 1 else _cover(vectors, group, radius):
+                parts.append(part)
+                covers.append(cover)
             first.append(len(parts))
-        levels.append([np.array(centres), np.array(covers), first])
+        levels.append(([part[0] for part in parts], covers, first))
         groups = parts
-    ends = np.concatenate(([0], np.cumsum([len(g) for g in groups])))
+    order = np.concatenate(groups)
+    place = np.argsort(order)
+    ends = np.cumsum([0, *map(len, groups)])
     below = [np.array(level[2]) for level in levels[1:]] + [ends]
-    return np.concatenate(groups), [(c, r, b) for (c, r, _), b in zip(levels, below)]
+    return order, [(place[c], np.array(r), b) for (c, r, _), b in zip(levels, below)]
 
 
 def _expand(i: np.ndarray, j: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,32 +89,62 @@ def _expand(i: np.ndarray, j: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple
     return a[i][pair] + at // nb[pair], b[j][pair] + at % nb[pair]
 
 
+def _near(left: tuple, right: tuple, i: np.ndarray, j: np.ndarray, level: int, reach: float) -> np.ndarray:
+    """Which pairs of nodes (i, j) of a level may hold vectors within reach of each other."""
+    (x, x_levels), (y, y_levels) = left, right
+    keep = [np.zeros(0, bool)]
+    for at in range(0, len(i), 100_000):
+        s = slice(at, at + 100_000)
+        distance = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("nd,nd->n", x[x_levels[level][0][i[s]]], y[y_levels[level][0][j[s]]])))
+        keep.append(distance <= x_levels[level][1][i[s]] + y_levels[level][1][j[s]] + reach)
+    return np.concatenate(keep)
+
+
+def _top_pairs(left: tuple, right: tuple, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of top nodes that may meet, with a margin for single precision. Nodes that hold a single vector are
+    compared together, with one bound for all."""
+    sides = []
+    for vectors, levels in (left, right):
+        order = np.argsort(levels[0][1], kind="stable")
+        sides.append((order, levels[0][1][order], vectors[levels[0][0][order]].astype(np.float32)))
+    (x_order, x_cover, x), (y_order, y_cover, y) = sides
+    for a in range(0, len(x), 512):
+        for b in range(0, len(y), 1024):
+            r, s = x_cover[a : a + 512], y_cover[b : b + 1024]
+            bound = np.array(reach) if r[-1] + s[-1] == 0 else r[:, None] + s + reach
+            at = np.flatnonzero(x[a : a + 512] @ y[b : b + 1024].T >= (1 - np.minimum(bound, 2) ** 2 / 2 - 1e-5).astype(np.float32))
+            i, j = np.divmod(at, len(s))
+            yield x_order[a + i], y_order[b + j]
+
+
 def linked_pairs(left: tuple, right: tuple, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Descend two trees, each given as (vectors, order, levels); yields pairs of linked vectors."""
-    (x, x_order, x_levels), (y, y_order, y_levels) = left, right
+    """Descend two trees, each given as (vectors in tree order, levels); yields pairs of linked vectors."""
+    (x, x_levels), (y, y_levels) = left, right
     reach = math.sqrt(2 - 2 * cosine) + _SLACK
-    tops = np.arange(len(x_levels[0][0]))
-    for begin in range(0, len(tops), 1024):
-        rows = tops[begin : begin + 1024]
-        near = np.sqrt(np.maximum(0, 2 - 2 * (x[x_levels[0][0][rows]] @ y[y_levels[0][0]].T)))
-        i, j = np.nonzero(near <= x_levels[0][1][rows][:, None] + y_levels[0][1] + reach)
-        i = rows[i]
+    x_ends, y_ends = x_levels[-1][2], y_levels[-1][2]
+    found, size = [], 0
+    for i, j in _top_pairs(left, right, reach):
         for level in range(1, len(x_levels)):
             i, j = _expand(i, j, x_levels[level - 1][2], y_levels[level - 1][2])
-            keep = []
-            for at in range(0, len(i), 100_000):
-                s = slice(at, at + 100_000)
-                distance = np.sqrt(np.maximum(0, 2 - 2 * np.einsum("nd,nd->n", x[x_levels[level][0][i[s]]], y[y_levels[level][0][j[s]]])))
-                keep.append(distance <= x_levels[level][1][i[s]] + y_levels[level][1][j[s]] + reach)
-            keep = np.concatenate([*keep, np.zeros(0, bool)])
-            i, j = i[keep], j[keep]
-        # The vectors of surviving leaves: together where they are dense, else pair by pair.
-        for node in np.unique(i):
-            other = j[i == node]
-            own = x_order[x_levels[-1][2][node] : x_levels[-1][2][node + 1]]
-            across = np.concatenate([y_order[y_levels[-1][2][k] : y_levels[-1][2][k + 1]] for k in other])
-            a, b = np.nonzero(x[own] @ y[across].T >= cosine)
-            yield own[a], across[b]
+            near = _near(left, right, i, j, level, reach)
+            i, j = i[near], j[near]
+        # The vectors of surviving leaves: those of small ones pair by pair, large ones as a whole.
+        large = (x_ends[i + 1] - x_ends[i]) * (y_ends[j + 1] - y_ends[j]) > 64
+        a, b = _expand(i[~large], j[~large], x_ends, y_ends)
+        for at in range(0, len(a), 100_000):
+            s = slice(at, at + 100_000)
+            linked = np.einsum("nd,nd->n", x[a[s]], y[b[s]]) >= cosine
+            found.append((a[s][linked], b[s][linked]))
+            size += len(found[-1][0])
+        for n, m in zip(i[large], j[large]):
+            a, b = np.nonzero(x[x_ends[n] : x_ends[n + 1]] @ y[y_ends[m] : y_ends[m + 1]].T >= cosine)
+            found.append((a + x_ends[n], b + y_ends[m]))
+            size += len(a)
+            if size > 1_000_000:
+                yield tuple(map(np.concatenate, zip(*found)))
+                found, size = [], 0
+    if found:
+        yield tuple(map(np.concatenate, zip(*found)))
 
 
 def join_up(low: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -119,9 +162,24 @@ def join_up(low: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low = to[low]
 
 
+_BLOCK = "block string, ids binary, vectors binary, centres array<binary>, covers array<binary>, children array<binary>"
+
+
+def _block(key: tuple, table: pa.Table) -> pa.Table:
+    """One row with the vectors of a block, in the order of their tree, and the tree."""
+    ids, v = table.column("vec_id").to_numpy(), table.column("v").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+    order, levels = build_tree(v)
+    centres, covers, children = ([[x.astype(kind).tobytes() for x in part]] for part, kind in zip(zip(*levels), (np.int64, np.float64, np.int64)))
+    many = pa.list_(pa.binary())
+    return pa.table({
+        "block": ["/".join(str(k.as_py()) for k in key)], "ids": pa.array([ids[order].tobytes()], pa.binary()), "vectors": pa.array([v[order].tobytes()], pa.binary()),
+        "centres": pa.array(centres, many), "covers": pa.array(covers, many), "children": pa.array(children, many),
+    })
+
+
 def _tree(row: dict) -> tuple:
-    x = np.frombuffer(row["vectors"], np.float64).reshape(len(row["ids"]) // 8, -1)
-    return x, *build_tree(x)
+    levels = [tuple(np.frombuffer(x, kind) for x, kind in zip(level, (np.int64, np.float64, np.int64))) for level in zip(row["centres"], row["covers"], row["children"])]
+    return np.frombuffer(row["vectors"], np.float64).reshape(len(row["ids"]) // 8, -1), levels
 
 
 def _compare(cosine: float):
@@ -204,16 +262,12 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFram
     pairs = spark.createDataFrame(meeting, "d int, x int, y int, nx int, ny int")
     pairs = pairs.withColumn("px", F.explode(F.sequence(F.lit(1), "nx"))).withColumn("py", F.explode(F.sequence(F.lit(1), "ny"))).where("x < y or px <= py")
 
-    def bundle(key: tuple, table: pa.Table) -> pa.Table:
-        ids, v = table.column("vec_id").to_numpy(), table.column("v").combine_chunks().flatten().to_numpy()
-        return pa.table({"block": pa.array(["/".join(str(k.as_py()) for k in key)]), "ids": pa.array([ids.tobytes()], pa.binary()), "vectors": pa.array([v.tobytes()], pa.binary())})
-
     parts = spark.createDataFrame([(c["d"], c["cell"], c["parts"]) for c in cells], "d int, cell int, parts int")
     dealt = placed.join(parts, ["d", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int") + 1)
-    blocks = keep(dealt.select("d", "cell", "part", "vec_id", "v").groupBy("d", "cell", "part").applyInArrow(bundle, "block string, ids binary, vectors binary"), "blocks")
+    blocks = keep(dealt.select("d", "cell", "part", "vec_id", "v").groupBy("d", "cell", "part").applyInArrow(_block, _BLOCK), "blocks")
 
     def side(name: str) -> DataFrame:
-        return blocks.select(F.col("block").alias(f"{name}_block"), F.struct("block", "ids", "vectors").alias(name))
+        return blocks.select(F.col("block").alias(f"{name}_block"), F.struct("*").alias(name))
 
     named = pairs.select(F.concat_ws("/", "d", "x", "px").alias("one_block"), F.concat_ws("/", "d", "y", "py").alias("other_block"))
     both = named.join(side("one"), "one_block").join(side("other"), "other_block").select("one", "other")
