@@ -121,54 +121,84 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """A number of bins that no packing can go below.
+
+    For every length up to half a bin: longer items than half need a bin each, and what shorter ones, down to that
+    length, leave over after filling the bins that could take them needs more.
+    """
+    counts = np.bincount(np.array(lengths, np.int64), minlength=capacity + 1)
+    number, total = np.append(0, np.cumsum(counts)), np.append(0, np.cumsum(counts * np.arange(capacity + 1)))
+    least = np.arange(capacity // 2 + 1)
+    half, beyond = capacity // 2 + 1, capacity - least + 1
+    # Bins of items from half a bin on that have room for the given length, and what is left for the shorter ones.
+    partly = number[beyond] - number[half]
+    room = partly * capacity - (total[beyond] - total[half])
+    rest = total[half] - total[least]
+    return int((number[-1] - number[half] + np.maximum(0, -(-(rest - room) // capacity))).max())
+
+
+def _offers(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest sum of one or two of the sizes that is at most n, for each n up to the capacity; and one of the
+    sizes that make up each sum. A bin has few different sizes, so all of their pairs are tried."""
+    kinds, counts = np.unique(sizes, return_counts=True)
+    one, two = np.triu_indices(len(kinds))
+    pairs = (one < two) | (counts[one] > 1)
+    part = np.zeros(capacity + 1, np.int64)
+    sums = kinds[one[pairs]] + kinds[two[pairs]]
+    part[sums[sums <= capacity]] = kinds[one[pairs]][sums <= capacity]
+    part[kinds] = kinds
+    return np.maximum.accumulate(np.where(part > 0, np.arange(capacity + 1), 0)), part
+
+
 def empty_bins(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Empty underfull bins one after the other by exchanges with fuller ones, while that succeeds.
+    """Empty underfull bins by exchanges with fuller ones, until no exchange helps.
 
-    An exchange gives a fuller bin one item, or two, for one shorter item of its own or for none. The
-    fewest bins that can hold everything end the search early.
+    An exchange gives a fuller bin one item, or two, for one shorter item of its own or for none. Bins take
+    turns, the emptiest first, and each makes the largest exchanges it can. The fewest bins that can hold everything
+    end the search early.
     """
     size = np.array(lengths, dtype=np.int64)
-    least = -(-int(size.sum()) // capacity)
-    bins = sorted(([*b] for b in bins), key=lambda b: int(size[b].sum()), reverse=True)
-    while len(bins) > least:
-        source, rest = [*bins[-1]], [[*b] for b in bins[:-1]]
-        fill = np.array([size[b].sum() for b in rest])
-        # Items that a fuller bin could give back, and one empty item (-1) for plain moves.
-        item = np.array([i for b in rest for i in (*b, -1)])
-        home = np.repeat(np.arange(len(rest)), [len(b) + 1 for b in rest])
-        weight = np.where(item >= 0, size[item], 0)
-        while source:
-            own = sorted(source, key=lengths.__getitem__, reverse=True)
-            offers = [(i,) for i in own] + [(i, j) for n, i in enumerate(own[:12]) for j in own[n + 1 : 12]]
-            best = (0, None, None)
-            room = capacity - fill[home]
-            for offer in offers:
-                gain = int(size[list(offer)].sum()) - weight
-                gain = np.where((gain <= room) & (fill[home] + gain > size[source].sum() - gain), gain, 0)
-                at = int(gain.argmax())
-                if gain[at] > best[0]:
-                    best = (int(gain[at]), offer, at)
-            gain, offer, at = best
-            if not gain:
+    least = fewest_bins(lengths, capacity)
+    if len(bins) <= least:
+        return bins
+    home = np.zeros(len(size), np.int64)
+    for number, items in enumerate(bins):
+        home[items] = number
+    fill = np.bincount(home, size, len(bins)).astype(np.int64)
+    alive, changed = len(bins), True
+    while changed and alive > least:
+        changed = False
+        for source in np.argsort(fill, kind="stable"):
+            if alive == least or fill[source] == capacity:
                 break
-            to, back = int(home[at]), int(item[at])
-            source = [i for i in source if i not in offer] + ([back] if back >= 0 else [])
-            rest[to] = [i for i in rest[to] if i != back] + list(offer)
-            fill[to] += gain
-            # The first item given takes the place of the one that left; a second one gets a new place.
-            moved = list(offer)
-            if back >= 0:
-                item[at], weight[at] = moved[0], size[moved[0]]
-                moved = moved[1:]
-            item, home = np.append(item, moved), np.append(home, [to] * len(moved))
-            weight = np.append(weight, size[moved] if moved else [])
-            weight = weight.astype(np.int64)
-            item = item.astype(np.int64)
-            home = home.astype(np.int64)
-        if source:
-            break
-        bins = sorted(rest, key=lambda b: int(size[b].sum()), reverse=True)
-    return bins
+            while fill[source]:
+                own = np.flatnonzero(home == source)
+                best, part = _offers(size[own], capacity)
+                fuller = fill >= fill[source]
+                fuller[source] = False
+                room = np.where(fuller, capacity - fill, 0)
+                moved = best[room]
+                # What a bin could take in place of one of its items.
+                swapped = np.where(room[home] > 0, best[np.minimum(size + room[home], capacity)] - size, 0)
+                to, back = int(moved.argmax()), int(swapped.argmax())
+                gain = int(max(moved[to], swapped[back]))
+                if gain <= 0:
+                    break
+                total = gain
+                if moved[to] < gain:
+                    to, total = int(home[back]), gain + int(size[back])
+                    home[back] = source
+                for length in (int(part[total]), total - int(part[total])):
+                    if length:
+                        given = own[(size[own] == length) & (home[own] == source)][0]
+                        home[given] = to
+                fill[source] -= gain
+                fill[to] += gain
+                changed = True
+            alive -= int(fill[source] == 0 and changed)
+    order = np.argsort(home, kind="stable")
+    return [x.tolist() for x in np.split(order, np.flatnonzero(np.diff(home[order])) + 1)]
 
 
 def pack(pieces: DataFrame, documents: int, capacity: int = SEQUENCE_TOKENS, group: int = GROUP) -> DataFrame:
