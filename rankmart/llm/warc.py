@@ -38,7 +38,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
 
     Of records with equal payloads of at least SHARED_BYTES bytes, that with the smallest
     ``page_id`` is a response and the others revisit it; shorter ones are all responses. A NULL html
-    is an empty payload. Records end with an empty line each, which makes an archive a text file
+    is an empty payload; a page without an id is a response that no other refers to. Records end with an empty line each, which makes an archive a text file
     with that separator.
     """
     html = F.coalesce("html", F.lit(""))
@@ -59,7 +59,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", captured_at),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
@@ -90,10 +90,11 @@ def parse_record(data: bytes, start: int = 0) -> tuple[dict[str, str], bytes, in
 def describe(fields: dict[str, str], content: bytes) -> dict:
     """An index line for a record; digest and size of a stored payload are taken from its bytes."""
     head, _, payload = content.partition(_END.encode())
-    number = re.compile(r"<urn:page:(-?\d+)>")
+    number = re.compile(r"<urn:page:(-?\d*)>")
+    page = number.match(fields["WARC-Record-ID"])[1]
     revisit = fields["WARC-Type"] == "revisit"
     return {
-        "page_id": int(number.match(fields["WARC-Record-ID"])[1]),
+        "page_id": int(page) if page else None,
         "payload_bytes": int(re.search(rb"Content-Length: (\d+)", head)[1]) if revisit else len(payload),
         "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest(),
         "record_type": fields["WARC-Type"],
