@@ -21,18 +21,37 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmart.session import work_path
+from rankmart.session import stored, work_path
 from rankmart.sources.tables import read_table
 
 #: Payloads below this many bytes are always stored.
 SHARED_BYTES = 100
 #: Records per archive file, which bounds the memory that reading one takes, and lines per index block.
 FILE_RECORDS, BLOCK_LINES = 4000, 3000
+#: Bits of the table that tells pages with a payload of their own from those that may share one.
+SHARED_BITS = 1 << 26
 
 _END = "\r\n\r\n"
 _LINES = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
+def with_first_capture(pages: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add ``first``, the first page with the same payload, from the table ``shared`` (``digest``, ``first``); NULL
+    where it has none.
+
+    Every machine gets a table of bits, on which the digests of shared payloads fall. Only pages whose digest falls
+    on one of them are joined; all others, with their whole html, stay where they are.
+    """
+    at = F.pmod(F.xxhash64("digest"), F.lit(SHARED_BITS))
+    bits = shared.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    place = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = pages.withColumn("bucket", F.bitmap_bucket_number(at)).join(F.broadcast(bits), "bucket", "left")
+    marked = marked.withColumn("met", F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))).drop("bucket", "bits")
+    alone = marked.where("NOT met").withColumn("first", F.lit(None).cast(shared.schema["first"].dataType))
+    return alone.unionByName(marked.where("met").join(shared, "digest", "left")).drop("met")
+
+
 def write_archive(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00:00:00Z") -> None:
     """Write one WARC record per row of ``pages`` (``page_id``, ``url``, ``html``) under ``path``.
 
@@ -44,7 +63,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).alias("size"), F.sha2(html.cast("binary"), 256).alias("digest"))
     shared = pages.where(F.col("size") >= SHARED_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-    pages = pages.join(shared.where("first < last").select("digest", "first"), "digest", "left")
+    pages = with_first_capture(pages, stored(shared.where("first < last").select("digest", "first"), "shared-payloads"))
     revisit = F.coalesce(F.col("first") < F.col("page_id"), F.lit(False))
 
     def line(name: str, value: Column | str) -> Column:
