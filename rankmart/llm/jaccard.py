@@ -18,7 +18,7 @@ Documents that share a signature are candidates. Their sizes, and a parity sketc
 below how many shingles only one of them has, rule most pairs out; the rest is verified on whole
 shingle sets. A group of many near copies is not expanded into all its pairs: its members are first
 compared with a few pivots of the group, and only pairs that are still in different components are
-compared afterwards. The components are therefore those of all linked pairs.
+compared afterwards, once and not for every signature that they share. The components are therefore those of all linked pairs.
 """
 
 from __future__ import annotations
@@ -51,6 +51,8 @@ SKETCH_BITS = 512
 LARGE_SET, LARGE_BITS = 400, 8192
 #: Signatures of each node that bring it together with pivots, and pivots per signature and turn.
 SAMPLES, PIVOTS = 4, 4
+#: Signatures of each node, those that most nodes have, by which pairs are told that meet several times.
+LEADING = 8
 
 
 @dataclass(frozen=True)
@@ -199,6 +201,23 @@ def _shingle_rows(width: int):
     return run
 
 
+def pairs_across(placed: DataFrame, facts: DataFrame, may_link: Column) -> DataFrame:
+    """Pairs (``one``, ``other``) of nodes of different components that have a signature in common.
+
+    ``placed`` has a row per ``signature`` and ``node``, with the node's ``component`` and the ``size`` of the
+    signature's group; ``facts`` has what is known of each node as ``set``. Near copies share most of their
+    signatures. They are paired only under the first that is leading for both, the largest group first; pairs
+    without one may come back once for each signature that they share.
+    """
+    rank = F.struct((-F.col("size")).alias("order"), F.col("signature").alias("signature"))
+    leading = placed.groupBy("node").agg(F.slice(F.array_sort(F.collect_list(rank)), 1, LEADING).alias("leading"))
+    before = F.transform(F.filter("leading", lambda s: s < rank), lambda s: s["signature"])
+    one = placed.join(leading, "node").join(facts, "node").select("signature", "component", F.col("set").alias("one"), before.alias("before"))
+    other = one.select("signature", F.col("one").alias("other"), F.col("component").alias("beyond"), F.col("before").alias("earlier"))
+    apart = F.col("component") < F.col("beyond")
+    return one.join(other, "signature").where(apart & may_link & ~F.arrays_overlap("before", "earlier")).select("one", "other")
+
+
 def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Group documents by links of Jaccard similarity: ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -292,10 +311,9 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
 
     # All pairs that share a signature and are still in different components.
     placed = with_component(groups)
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("signature"), "signature").join(facts, "node").select("signature", "component", F.col("set").alias("one"))
-    other = placed.select("signature", F.col("one").alias("other"), F.col("component").alias("beyond"))
-    rest = verified(placed.join(other, "signature").where((F.col("component") < F.col("beyond")) & may_link("one", "other")), turn + 1)
+    mixed = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
+    placed = keep(placed.join(mixed.select("signature", "size"), "signature"), "placed")
+    rest = verified(pairs_across(placed, facts, may_link("one", "other")), turn + 1)
     if not rest.isEmpty():
         label = joined_up(label, rest)
     return members.join(label, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
