@@ -286,8 +286,7 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
         """Components with new links: each old one is a star around its label."""
         return connected_components(label.toDF("x", "y").unionByName(new), "x", "y")
 
-    links = verified(with_sets(held.where("size = 2").select(F.col("low").alias("x"), F.col("node").alias("y"))), 0)
-    label = keep(connected_components(links, "x", "y"), "label0")
+    label = held.select("node", F.col("low").alias("component")).where(F.lit(False))  # no links are known yet
 
     def with_component(nodes: DataFrame) -> DataFrame:
         return nodes.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -295,14 +294,17 @@ def near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFra
     # Near copies have most signatures in common, so a few of each node bring together most of a group.
     picked = [F.min_by("signature", F.xxhash64("signature", F.lit(k))) for k in range(SAMPLES)]
     few = keep(groups.groupBy("node").agg(F.array_distinct(F.array(*picked)).alias("s")).select("node", F.explode("s").alias("signature")), "few")
-    turn, gained, total = 0, 0, links.count()
+    turn, gained, total = 0, 0, 0
     while turn == 0 or gained > total / 20:
         turn += 1
         chosen = [F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn * PIVOTS + k))) for k in range(PIVOTS)]
         placed = with_component(few)
         pivots = placed.groupBy("signature").agg(F.array_distinct(F.array(*chosen)).alias("pivots"))
         pairs = placed.join(pivots, "signature").select("node", "component", F.explode("pivots").alias("p")).where("component != p.component")
-        new = verified(with_sets(pairs.select(F.col("node").alias("x"), F.col("p.node").alias("y"))), turn)
+        pairs = pairs.select(F.col("node").alias("x"), F.col("p.node").alias("y"))
+        if turn == 1:  # groups of two are compared along with the first pivots
+            pairs = pairs.unionByName(held.where("size = 2").select(F.col("low").alias("x"), F.col("node").alias("y")))
+        new = verified(with_sets(pairs), turn)
         gained = new.count()
         log.info("near duplicates, turn %d: %d links more", turn, gained)
         if gained:
